@@ -136,14 +136,13 @@ def read_pair_lines(spark: SparkSession, path: str, group: str = "book_id") -> D
 def parse_adjacency_lines(df: DataFrame, keys: Sequence[str], line: str = "line") -> DataFrame:
     """Classify and parse adjacency lines.
 
-    Returns ``keys, src, items (array<struct<id,weight,weight_text>>), reason``
+    Returns ``keys, src, items (array<struct<id, weight, weight_text>>), reason``
     where ``reason`` is null for a valid line, else the first that applies:
     ``empty`` (only white space), ``no_bracket`` (no '[' or no final ']'),
     ``bad_item`` (an item without a comma or with a weight that is not a number).
     The source is the text before the first '[', trimmed.
     """
-    text = F.col(line)
-    open_at = F.instr(text, "[")
+    text = F.col("_line")
     inner = F.regexp_extract(text, r"^[^\[]*\[(.*)\]\z", 1)
     raw_items = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, r"\|", -1))
     items = F.transform(
@@ -157,16 +156,19 @@ def parse_adjacency_lines(df: DataFrame, keys: Sequence[str], line: str = "line"
     )
     reason = (
         F.when(trim_space(text) == "", F.lit("empty"))
-        .when((open_at == 0) | ~text.endswith("]"), F.lit("no_bracket"))
-        .when(~F.forall("items", lambda i: i["ok"]), F.lit("bad_item"))
+        .when((F.instr(text, "[") == 0) | ~text.endswith("]"), F.lit("no_bracket"))
+        .when(~F.forall("_items", lambda i: i["ok"]), F.lit("bad_item"))
     )
     return (
-        df.select(*keys, text.alias("_line"))
-        .withColumn("items", items)
+        df.select(*keys, F.col(line).alias("_line"))
+        .withColumn("_items", items)
         .select(
             *keys,
-            trim_space(F.substring_index(F.col("_line"), "[", 1)).alias("src"),
-            F.transform("items", lambda i: F.struct(i["id"].alias("id"), i["weight"].alias("weight"), i["weight_text"].alias("weight_text"))).alias("items"),
+            trim_space(F.substring_index(text, "[", 1)).alias("src"),
+            F.transform(
+                "_items",
+                lambda i: F.struct(i["id"].alias("id"), i["weight"].alias("weight"), i["weight_text"].alias("weight_text")),
+            ).alias("items"),
             reason.alias("reason"),
         )
     )
