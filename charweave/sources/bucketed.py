@@ -1,0 +1,64 @@
+"""Tables keyed by a group column, updated by replacing whole hash buckets.
+
+Rows are written partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  An
+update recomputes the rows of the touched keys, keeps the other rows of the
+touched buckets as they are, and swaps in only those bucket folders with
+dynamic partition overwrite; untouched buckets are never rewritten.  A fixed
+bucket count keeps the number of folders bounded however many keys (books)
+there are.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from charweave.session import cut_lineage
+
+BUCKETS_CONF = "charweave.table.buckets"
+DEFAULT_BUCKETS = 64
+BUCKET = "bucket"
+
+
+def bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def write_bucketed(df: DataFrame, path: str, key: str = "book_id") -> None:
+    """First write of a table (fails if the folder already holds one)."""
+    n = bucket_count(df.sparkSession)
+    df.withColumn(BUCKET, bucket_of(F.col(key), n)).write.partitionBy(BUCKET).parquet(path)
+
+
+def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).drop(BUCKET)
+
+
+def replace_keys(spark: SparkSession, path: str, fresh: DataFrame, touched: DataFrame, key: str = "book_id") -> None:
+    """Replace all rows of the keys in ``touched`` (one column ``key``) by ``fresh``.
+
+    ``fresh`` holds the complete new rows of those keys (possibly none for a
+    key, which then disappears).  Only the buckets of touched keys are
+    rewritten.
+    """
+    n = bucket_count(spark)
+    touched_b = touched.select(key).distinct().withColumn(BUCKET, bucket_of(F.col(key), n))
+    current = spark.read.parquet(path)
+    kept = current.join(touched_b.select(BUCKET).distinct(), BUCKET, "left_semi").join(
+        touched_b.select(key), key, "left_anti"
+    )
+    cols = [c for c in current.columns if c != BUCKET]
+    new_rows = fresh.select(*cols).withColumn(BUCKET, bucket_of(F.col(key), n))
+    # Materialise before the swap: the new content must not be read from the
+    # folders that the overwrite replaces.
+    replacement = cut_lineage(kept.select(*cols, BUCKET).unionByName(new_rows))
+    (
+        replacement.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
