@@ -62,3 +62,65 @@ def replace_keys(spark: SparkSession, path: str, fresh: DataFrame, touched: Data
         .partitionBy(BUCKET)
         .parquet(path)
     )
+
+
+APPLIED = "applied_batch"
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a committed dataset is at ``path`` (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(marker))
+
+
+def add_into(
+    spark: SparkSession,
+    path: str,
+    delta: DataFrame,
+    keys: list[str],
+    sums: list[str],
+    batch_id: int,
+    key: str = "book_id",
+) -> None:
+    """Upsert: add ``delta``'s ``sums`` into the rows with the same ``keys``,
+    inserting new keys.  Exactly once per ``batch_id``.
+
+    Each rewritten bucket records the batch that last changed it; a bucket
+    already at ``batch_id`` or later is skipped, so replaying a batch after a
+    stop (even half-way through the swap) adds nothing twice.
+    """
+    n = bucket_count(spark)
+    delta = delta.select(*keys, *sums).withColumn(BUCKET, bucket_of(F.col(key), n))
+    if not table_exists(spark, path):
+        delta.withColumn(APPLIED, F.lit(batch_id).cast("long")).write.partitionBy(BUCKET).parquet(path)
+        return
+    current = spark.read.parquet(path)
+    touched = delta.select(BUCKET).distinct()
+    done = (
+        current.join(touched, BUCKET, "left_semi")
+        .groupBy(BUCKET)
+        .agg(F.max(APPLIED).alias("last"))
+        .where(F.col("last") >= batch_id)
+        .select(BUCKET)
+    )
+    pending = touched.join(done, BUCKET, "left_anti")
+    merged = (
+        current.drop(APPLIED)
+        .join(pending, BUCKET, "left_semi")
+        .unionByName(delta.join(pending, BUCKET, "left_semi"))
+        .groupBy(BUCKET, *keys)
+        .agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+        .withColumn(APPLIED, F.lit(batch_id).cast("long"))
+    )
+    merged = cut_lineage(merged)
+    if merged.isEmpty():
+        return
+    (
+        merged.select(*keys, *sums, APPLIED, BUCKET)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET)
+        .parquet(path)
+    )
