@@ -184,9 +184,14 @@ def chapter_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def utc_day(ts):
+    """Calendar day of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per UTC load day, book and character."""
-    days = paragraphs(spark, data_dir).select("line_id", F.to_date(F.col("loaded_at")).alias("day"))
+    days = paragraphs(spark, data_dir).select("line_id", utc_day(F.col("loaded_at")).alias("day"))
     return (
         mentions(spark, data_dir)
         .join(days, "line_id")

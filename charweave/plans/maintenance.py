@@ -25,7 +25,10 @@ LATE_BLOCK = 1_000_000
 
 
 def _ts(cutoff: dt.datetime):
-    return F.lit(cutoff.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").cast("timestamp")
+    """The instant ``cutoff`` as a timestamp literal, independent of the session time zone."""
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (cutoff.astimezone(dt.timezone.utc) - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 # ---------------------------------------------------------------- load checks
