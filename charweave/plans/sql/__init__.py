@@ -1,15 +1,17 @@
-"""DuckDB statements that state what some queries return, one ``<query>.sql`` file each.
+"""DuckDB statements that state what some queries return.
 
 They are independent descriptions of the results, used to test the Spark plans
-over the same input tables registered as views under their table names.
+over the same input tables registered as views under their table names.  Only
+queries whose result SQL can state exactly have a statement.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-HERE = Path(__file__).parent
+from charweave.plans.sql import baskets, books, maintenance, saved
 
 
 def statements() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
+    out: dict[str, str] = {}
+    for module in (books, saved, baskets, maintenance):
+        out.update(module.STATEMENTS)
+    return out
