@@ -53,14 +53,23 @@ def find_hits(lines: DataFrame, index: DataFrame) -> DataFrame:
     Rows of repeated line copies give repeated hits; :func:`accept_hits`
     removes them.
     """
-    exploded = lines.select(*PARAGRAPH, tokens(F.col("text")).alias("toks")).select(
-        *PARAGRAPH, "toks", F.posexplode("toks").alias("pos", "token")
+    # Each token row carries only the two tokens after it, so a row's size does
+    # not grow with the length of its line.
+    toks = F.col("toks")
+    windows = F.transform(
+        toks,
+        lambda t, i: F.struct(t.alias("token"), F.get(toks, i + 1).alias("next1"), F.get(toks, i + 2).alias("next2")),
+    )
+    exploded = (
+        lines.select(*PARAGRAPH, tokens(F.col("text")).alias("toks"))
+        .select(*PARAGRAPH, F.posexplode(windows).alias("pos", "t"))
+        .select(*PARAGRAPH, "pos", "t.token", "t.next1", "t.next2")
     )
     probe = broadcast_if_small(index.withColumnRenamed("first", "token"))
     joined = exploded.join(probe, ["book_id", "token"])
-    follows = (
-        (F.col("len") < 2) | (F.get("toks", F.col("pos") + 1) == F.col("w2"))
-    ) & ((F.col("len") < 3) | (F.get("toks", F.col("pos") + 2) == F.col("w3")))
+    follows = ((F.col("len") < 2) | (F.col("next1") == F.col("w2"))) & (
+        (F.col("len") < 3) | (F.col("next2") == F.col("w3"))
+    )
     return joined.where(follows).select(
         *PARAGRAPH,
         F.struct(

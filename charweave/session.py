@@ -39,9 +39,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and drop its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` in the shared checkpoint folder and read it back.
+
+    The result survives executor loss and has no lineage.  It is written as a
+    Parquet table rather than with ``DataFrame.checkpoint`` because a
+    checkpointed plan keeps the size estimate of the plan it replaced: in an
+    iterative job every round's join would multiply that estimate again, and
+    after a few dozen rounds planning alone takes longer than the work.  A
+    table read back is estimated from its files.
+    """
+    spark = df.sparkSession
+    path = _join(checkpoint_dir(spark), "charweave-tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -1,0 +1,106 @@
+"""Each query with a reference statement returns the same rows as DuckDB running
+that statement over the same tables (smallest scale)."""
+
+import math
+import os
+from collections import Counter
+
+import duckdb
+import pytest
+
+from charweave.plans import baskets, books, maintenance, saved
+from charweave.plans.sql import statements
+from charweave.plans.sql.books import DISTINCT_CHARACTERS
+
+TABLES = [
+    "books", "text_lines", "name_entries", "mention_lines", "adjacency_lines", "rank_state_lines",
+    "label_state_lines", "lineitem",
+]
+
+QUERIES = {
+    "scan_paragraphs": books.scan_paragraphs,
+    "scan_dictionary": books.scan_dictionary,
+    "classify_names": books.classify_names,
+    "alias_candidates": books.alias_candidates,
+    "dictionary_report": books.dictionary_report,
+    "tokenize": books.tokenize,
+    "extract_mentions_job": books.extract_mentions_job,
+    "match_full_names": books.match_full_names,
+    "resolve_unique_aliases": books.resolve_unique_aliases,
+    "resolve_ambiguous_aliases": books.resolve_ambiguous_aliases,
+    "dropped_aliases": books.dropped_aliases,
+    "book_mention_totals": books.book_mention_totals,
+    "chapter_mentions": books.chapter_mentions,
+    "daily_mentions": books.daily_mentions,
+    "mention_density_by_book": books.mention_density_by_book,
+    "mentions_round_trip": books.mentions_round_trip,
+    "paragraph_pairs": books.paragraph_pairs,
+    "graph_build_job": books.graph_build_job,
+    "out_strength": books.out_strength,
+    "pagerank_init": books.pagerank_init,
+    "book_communities_job": books.book_communities_job,
+    "label_history": books.label_history,
+    "community_sizes": books.community_sizes,
+    "read_mention_lines": saved.read_mention_lines,
+    "cooccurrence_job": saved.cooccurrence_job,
+    "normalize_edges": saved.normalize_edges,
+    "pairs_round_trip": saved.pairs_round_trip,
+    "validate_adjacency_lines": saved.validate_adjacency_lines,
+    "read_adjacency_lines": saved.read_adjacency_lines,
+    "lpa_init": saved.lpa_init,
+    "basket_pairs": baskets.basket_pairs,
+    "basket_edges": baskets.basket_edges,
+    "basket_communities_job": baskets.basket_communities_job,
+    "basket_community_sizes": baskets.basket_community_sizes,
+    "quarantine_text_lines": maintenance.quarantine_text_lines,
+    "late_lines": maintenance.late_lines,
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 12)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None) - v.utcoffset()
+    return v
+
+
+@pytest.fixture(scope="module")
+def small_dir(data_root):
+    return os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def con(small_dir):
+    c = duckdb.connect()
+    c.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(small_dir, t + '.parquet')}')")
+    return c
+
+
+def test_every_statement_has_a_query():
+    assert set(statements()) - {"name_list_refresh", "streaming_mention_totals", "pair_counts_upsert",
+                                "streaming_pair_counts", "corpus_refresh_job"} <= set(QUERIES)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_equals_statement(spark, con, small_dir, name):
+    df = QUERIES[name](spark, small_dir)
+    cur = con.execute(statements()[name])
+    assert [d[0] for d in cur.description] == df.columns
+    want = Counter(tuple(_norm(v) for v in r) for r in cur.fetchall())
+    got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    assert got == want
+
+
+def test_distinct_characters_estimate_within_five_percent(spark, con, small_dir):
+    exact = dict(con.execute(DISTINCT_CHARACTERS).fetchall())
+    got = {r.collection: r.characters for r in books.approx_distinct_characters(spark, small_dir).collect()}
+    assert got.keys() == exact.keys()
+    for k, n in exact.items():
+        assert abs(got[k] - n) <= 0.05 * n
