@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from charweave.functions.text import tokens
 from charweave.operators.lexicon import alias_candidates, classify_names, clean_names, match_index
-from charweave.session import broadcast_if_small
+from charweave.session import broadcast_if_small, cut_lineage, spread_narrow_input
 
 PARAGRAPH = ["line_id", "book_id"]
 HIT_FIELDS = ["pos", "prio", "len", "kind", "word", "entity", "candidates", "n_candidates"]
@@ -56,12 +56,12 @@ def find_hits(lines: DataFrame, index: DataFrame) -> DataFrame:
     # Each token row carries only the two tokens after it, so a row's size does
     # not grow with the length of its line.
     toks = F.col("toks")
-    windows = F.transform(
-        toks,
-        lambda t, i: F.struct(t.alias("token"), F.get(toks, i + 1).alias("next1"), F.get(toks, i + 2).alias("next2")),
+    windows = F.arrays_zip(
+        toks.alias("token"), F.slice(toks, 2, F.size(toks)).alias("next1"), F.slice(toks, 3, F.size(toks)).alias("next2")
     )
     exploded = (
-        lines.select(*PARAGRAPH, tokens(F.col("text")).alias("toks"))
+        spread_narrow_input(lines.select(*PARAGRAPH, "text"), "line_id")
+        .select(*PARAGRAPH, tokens(F.col("text")).alias("toks"))
         .select(*PARAGRAPH, F.posexplode(windows).alias("pos", "t"))
         .select(*PARAGRAPH, "pos", "t.token", "t.next1", "t.next2")
     )
@@ -132,8 +132,12 @@ def accept_hits(hits: DataFrame) -> DataFrame:
 
 
 def find_matches(lines: DataFrame, entries: DataFrame) -> DataFrame:
-    """``text_lines``-like rows and raw name entries -> accepted matches."""
-    return accept_hits(find_hits(lines, build_index(entries)))
+    """``text_lines``-like rows and raw name entries -> accepted matches.
+
+    The dictionary index is materialised once, so measuring it for the
+    broadcast decision and probing it do not build it twice.
+    """
+    return accept_hits(find_hits(lines, cut_lineage(build_index(entries))))
 
 
 def mention_counts(matches: DataFrame) -> DataFrame:

@@ -99,3 +99,18 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     if estimated_bytes(df) <= limit:
         return F.broadcast(df)
     return df
+
+
+def spread_narrow_input(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the
+    cluster has task slots.
+
+    A scan yields one task per file split, and a small file of long rows (a
+    corpus of lines) can give far fewer splits than slots, which leaves CPU-bound
+    per-row work on a few tasks.  A large input already has enough splits and
+    is left alone, so the shuffle is only paid where the input is small.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots, *keys)
+    return df
