@@ -34,9 +34,32 @@ def clean_piece(piece: Column) -> Column:
     return F.regexp_replace(piece, NOT_NAME_CHAR, "")
 
 
+# Marks a piece that cleaning empties; it cannot equal a dictionary word.
+EMPTIED = "\u0001"
+# Characters that cleaning deletes: neither a name character nor a separator.
+DELETED_CHAR = r'[^A-Za-z\-\s.,"?!]'
+# A whole piece of deleted characters: preceded and followed by a separator or an end.
+DELETED_PIECE = r'(?<![^\s.,"?!])[^A-Za-z\-\s.,"?!]+(?![^\s.,"?!])'
+DELETED_UNMARKED = r'[^A-Za-z\-\s.,"?!\x01]'
+
+
+def match_tokens(text: Column) -> Column:
+    """Cleaned tokens of ``text`` in order, a piece emptied by cleaning given as
+    :data:`EMPTIED`.
+
+    Cleans the whole text with two regular expressions before splitting, rather
+    than each piece after it: pieces made only of deleted characters are first
+    replaced by the marker (so they keep their position), then every other
+    deleted character is removed.
+    """
+    unmarked = F.regexp_replace(text, EMPTIED, "#")
+    marked = F.regexp_replace(unmarked, DELETED_PIECE, EMPTIED)
+    return raw_pieces(F.regexp_replace(marked, DELETED_UNMARKED, ""))
+
+
 def tokens(text: Column) -> Column:
-    """Cleaned tokens of ``text`` in order, emptied pieces kept in place."""
-    return F.transform(raw_pieces(text), clean_piece)
+    """Cleaned tokens of ``text`` in order, emptied pieces kept in place as ''."""
+    return F.transform(match_tokens(text), lambda t: F.when(t == EMPTIED, F.lit("")).otherwise(t))
 
 
 def name_words(name: Column) -> Column:

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from charweave.functions.text import tokens
+from charweave.functions.text import match_tokens, tokens
 from charweave.operators.lexicon import alias_candidates, classify_names, clean_names, match_index
 from charweave.session import broadcast_if_small, cut_lineage, spread_narrow_input
 
@@ -61,7 +61,7 @@ def find_hits(lines: DataFrame, index: DataFrame) -> DataFrame:
     )
     exploded = (
         spread_narrow_input(lines.select(*PARAGRAPH, "text"), "line_id")
-        .select(*PARAGRAPH, tokens(F.col("text")).alias("toks"))
+        .select(*PARAGRAPH, match_tokens(F.col("text")).alias("toks"))
         .select(*PARAGRAPH, F.posexplode(windows).alias("pos", "t"))
         .select(*PARAGRAPH, "pos", "t.token", "t.next1", "t.next2")
     )

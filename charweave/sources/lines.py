@@ -39,6 +39,31 @@ from charweave.functions.parsing import (
 EDGE = "struct<id:string,weight:double>"
 
 
+def write_grouped_lines(lines: DataFrame, path: str, group: str, key: str, text: bool = False) -> None:
+    """Write ``group, key, value`` lines clustered by ``group``.
+
+    Rows are range-partitioned on ``(group, key)``: each task writes a
+    contiguous run of groups, small groups share a task and a very large group
+    spreads over several, so the number of files stays close to the number of
+    tasks.  By default the lines go to a Parquet table ``group, line`` (the
+    shape of the saved-state input tables), whose files readers can prune by
+    group; with ``text`` they go to plain text files in one folder per group.
+    """
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = lines.repartitionByRange(parts, group, key).sortWithinPartitions(group, key)
+    if text:
+        clustered.select(group, "value").write.partitionBy(group).text(path)
+    else:
+        clustered.select(F.col(group), F.col("value").alias("line")).write.parquet(path)
+
+
+def read_grouped_lines(spark: SparkSession, path: str, group: str, text: bool = False) -> DataFrame:
+    """Read what :func:`write_grouped_lines` wrote -> ``group, line``."""
+    if text:
+        return spark.read.text(path).select(F.col(group).cast("long").alias(group), F.col("value").alias("line"))
+    return spark.read.parquet(path).select(group, "line")
+
+
 # ---------------------------------------------------------------- mention lists
 
 
@@ -109,10 +134,11 @@ def format_pair(src: Column, dst: Column, cnt: Column) -> Column:
 
 
 def write_pair_lines(pairs: DataFrame, path: str, group: str = "book_id") -> None:
-    """Write ``group, src, dst, cnt`` as ``<src,dst>⇥cnt`` lines, one folder per group value."""
-    pairs.select(F.col(group), format_pair(F.col("src"), F.col("dst"), F.col("cnt")).alias("value")).write.partitionBy(
-        group
-    ).text(path)
+    """Write ``group, src, dst, cnt`` as ``<src,dst>⇥cnt`` text lines, one folder per group value."""
+    lines = pairs.select(
+        F.col(group), F.col("src").alias("_key"), format_pair(F.col("src"), F.col("dst"), F.col("cnt")).alias("value")
+    )
+    write_grouped_lines(lines, path, group, "_key", text=True)
 
 
 def parse_pair_lines(df: DataFrame, keys: Sequence[str], line: str = "value") -> DataFrame:
@@ -197,12 +223,12 @@ def format_weighted_list(items: Column, item_sep: str, pair_sep: str = ",", trai
     return F.array_join(formatted, "" if trailing else item_sep)
 
 
-def write_adjacency_lines(adjacency: DataFrame, path: str, group: str) -> None:
-    """``group, src, neighbors`` -> ``src⇥[dst,w|dst,w]`` lines, a folder per group value."""
+def write_adjacency_lines(adjacency: DataFrame, path: str, group: str, text: bool = False) -> None:
+    """``group, src, neighbors`` -> ``src⇥[dst,w|dst,w]`` lines (see :func:`write_grouped_lines`)."""
     value = F.concat(
         F.col("src"), F.lit("\t["), format_weighted_list(F.col("neighbors"), "|"), F.lit("]")
     )
-    adjacency.select(F.col(group), value.alias("value")).write.partitionBy(group).text(path)
+    write_grouped_lines(adjacency.select(F.col(group), F.col("src").alias("_key"), value.alias("value")), path, group, "_key", text)
 
 
 # ---------------------------------------------------------------- rank state
@@ -238,16 +264,14 @@ def format_rank_state(vertex: Column, rank: Column, n: Column, neighbors: Column
     )
 
 
-def write_rank_state(state: DataFrame, path: str, group: str) -> None:
-    """``group, vertex, rank, n_vertices, neighbors`` -> rank-state lines, a folder per group value."""
-    state.select(
-        F.col(group), format_rank_state(F.col("vertex"), F.col("rank"), F.col("n_vertices"), F.col("neighbors")).alias("value")
-    ).write.partitionBy(group).text(path)
+def write_rank_state(state: DataFrame, path: str, group: str, text: bool = False) -> None:
+    """``group, vertex, rank, n_vertices, neighbors`` -> rank-state lines (see :func:`write_grouped_lines`)."""
+    value = format_rank_state(F.col("vertex"), F.col("rank"), F.col("n_vertices"), F.col("neighbors"))
+    write_grouped_lines(state.select(F.col(group), F.col("vertex").alias("_key"), value.alias("value")), path, group, "_key", text)
 
 
-def read_rank_state(spark: SparkSession, path: str, group: str) -> DataFrame:
-    raw = spark.read.text(path).withColumn(group, F.col(group).cast("long"))
-    return parse_rank_state(raw, [group], "value")
+def read_rank_state(spark: SparkSession, path: str, group: str, text: bool = False) -> DataFrame:
+    return parse_rank_state(read_grouped_lines(spark, path, group, text), [group])
 
 
 # ---------------------------------------------------------------- labelled graph
@@ -291,16 +315,14 @@ def format_label_state(vertex: Column, label: Column, incoming: Column) -> Colum
     )
 
 
-def write_label_state(state: DataFrame, path: str, group: str) -> None:
-    """``group, vertex, label, incoming`` -> labelled-graph lines, a folder per group value."""
-    state.select(
-        F.col(group), format_label_state(F.col("vertex"), F.col("label"), F.col("incoming")).alias("value")
-    ).write.partitionBy(group).text(path)
+def write_label_state(state: DataFrame, path: str, group: str, text: bool = False) -> None:
+    """``group, vertex, label, incoming`` -> labelled-graph lines (see :func:`write_grouped_lines`)."""
+    value = format_label_state(F.col("vertex"), F.col("label"), F.col("incoming"))
+    write_grouped_lines(state.select(F.col(group), F.col("vertex").alias("_key"), value.alias("value")), path, group, "_key", text)
 
 
-def read_label_state(spark: SparkSession, path: str, group: str) -> DataFrame:
-    raw = spark.read.text(path).withColumn(group, F.col(group).cast("long"))
-    return parse_label_state(raw, [group], "value")
+def read_label_state(spark: SparkSession, path: str, group: str, text: bool = False) -> DataFrame:
+    return parse_label_state(read_grouped_lines(spark, path, group, text), [group])
 
 
 # ---------------------------------------------------------------- ranking

@@ -78,7 +78,7 @@ def test_adjacency_lines_round_trip(spark, scratch_dir):
     rows = [(1, "Pip", [("A", 0.25), ("B", 0.75)]), (1, "A", [("Pip", 1.0)]), (2, "Zoë", [("Ÿ", 1.0 / 7)])]
     df = spark.createDataFrame(rows, f"graph_id long, src string, neighbors {EDGE_LIST}")
     path = _fresh(scratch_dir, "adjacency")
-    LN.write_adjacency_lines(df, path, "graph_id")
+    LN.write_adjacency_lines(df, path, "graph_id", text=True)
     raw = spark.read.text(path).select(F.col("graph_id").cast("long"), F.col("value").alias("line"))
     assert "Pip\t[A,0.2500000000000000|B,0.7500000000000000]" in [r.line for r in raw.collect()]
     edges = LN.adjacency_edges(LN.parse_adjacency_lines(raw, ["graph_id"]), ["graph_id"]).collect()
@@ -87,23 +87,25 @@ def test_adjacency_lines_round_trip(spark, scratch_dir):
     assert got[(2, "Zoë", "Ÿ")] == pytest.approx(1.0 / 7, abs=1e-16)
 
 
-def test_rank_state_round_trip(spark, scratch_dir):
+@pytest.mark.parametrize("text", [False, True])
+def test_rank_state_round_trip(spark, scratch_dir, text):
     rows = [(3, "Pip", 0.125, 8, [("A", 0.25), ("B", 0.75)]), (3, "A", 6.25e-4, 8, [])]
     df = spark.createDataFrame(rows, f"graph_id long, vertex string, rank double, n_vertices long, neighbors {EDGE_LIST}")
     path = _fresh(scratch_dir, "rank_state")
-    LN.write_rank_state(df, path, "graph_id")
-    back = {r.vertex: r for r in LN.read_rank_state(spark, path, "graph_id").collect()}
+    LN.write_rank_state(df, path, "graph_id", text)
+    back = {r.vertex: r for r in LN.read_rank_state(spark, path, "graph_id", text).collect()}
     assert back["Pip"].rank == 0.125 and back["Pip"].n_vertices == 8
     assert [(i.id, i.weight) for i in back["Pip"].neighbors] == [("A", 0.25), ("B", 0.75)]
     assert back["A"].rank == 6.25e-4 and back["A"].neighbors == []
 
 
-def test_label_state_round_trip(spark, scratch_dir):
+@pytest.mark.parametrize("text", [False, True])
+def test_label_state_round_trip(spark, scratch_dir, text):
     rows = [(1, "Pip", "A", [("A", 0.5), ("B", 0.2)]), (1, "Lone", "Lone", [])]
     df = spark.createDataFrame(rows, f"graph_id long, vertex string, label string, incoming {EDGE_LIST}")
     path = _fresh(scratch_dir, "labels")
-    LN.write_label_state(df, path, "graph_id")
-    back = {r.vertex: r for r in LN.read_label_state(spark, path, "graph_id").collect()}
+    LN.write_label_state(df, path, "graph_id", text)
+    back = {r.vertex: r for r in LN.read_label_state(spark, path, "graph_id", text).collect()}
     assert back["Pip"].label == "A"
     assert [(i.id, i.weight) for i in back["Pip"].incoming] == [("A", 0.5), ("B", 0.2)]
     assert back["Lone"].label == "Lone" and back["Lone"].incoming == []

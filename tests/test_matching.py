@@ -32,6 +32,14 @@ def test_tokens_follow_the_examples(spark):
     assert got[9].k == ["a", "b"]
 
 
+def test_tokens_of_random_text_match_the_model(spark):
+    rng = random.Random(1)
+    alphabet = ["Ada", "b", "-", " ", "  ", ".", ",", '"', "?", "!", "\t", "\r", "\x0b", "4", "'", ";", "é", "\x01", "…", "#"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(500)]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", tokens(F.col("t")).alias("k")).collect()
+    assert {r.t: r.k for r in got} == {t: models.tokens(t) for t in texts}
+
+
 def test_classification_and_candidates(spark):
     entries = [
         (1, "Ada Stone"), (1, " Ada  Stone "), (1, "Ada"), (1, "Stone"), (1, "Ben Stone"), (1, "Pip"),
