@@ -68,11 +68,12 @@ validated AS (
 ),
 items AS (
   SELECT graph_id, src, regexp_extract(item, '^(.*),([^,]*)$', 1) AS dst,
-         CAST(regexp_extract(item, '^(.*),([^,]*)$', 2) AS DOUBLE) AS weight
+         CAST(regexp_extract(item, '^(.*),([^,]*)$', 2) AS DOUBLE) AS weight,
+         CAST(regexp_extract(item, '^(.*),([^,]*)$', 2) AS DECIMAL(28,16)) AS weight_dec
   FROM (SELECT graph_id, src, unnest(raw) AS item FROM validated WHERE reason IS NULL)
 ),
 edges AS (
-  SELECT graph_id, src, dst, sum(weight) AS weight FROM items GROUP BY 1, 2, 3
+  SELECT graph_id, src, dst, sum(weight) AS weight, sum(weight_dec) AS weight_dec FROM items GROUP BY 1, 2, 3
 ),
 vertices AS (
   SELECT graph_id, src AS vertex FROM validated WHERE reason IS NULL
@@ -89,7 +90,127 @@ SELECT graph_id, src, dst, weight FROM edges"""
 LPA_INIT = f"""WITH {ADJACENCY}
 SELECT graph_id, vertex, vertex AS label FROM vertices"""
 
+# Saved rank state: 'name<TAB>;rank;N;dst,weight,dst,weight,'.
+RANK_STATE = rf"""
+rank_state AS (
+  SELECT rec_id, graph_id, round,
+         regexp_extract(line, '^([^\t]*)\t;([^;]*);([^;]*);(.*)$', 1) AS vertex,
+         regexp_extract(line, '^([^\t]*)\t;([^;]*);([^;]*);(.*)$', 2) AS rank_text,
+         regexp_extract(line, '^([^\t]*)\t;([^;]*);([^;]*);(.*)$', 3) AS n_text,
+         list_filter(string_split(regexp_extract(line, '^([^\t]*)\t;([^;]*);([^;]*);(.*)$', 4), ','), lambda s: s <> '') AS rest
+  FROM rank_state_lines
+),
+parsed_rank_state AS (
+  SELECT rec_id, graph_id, round, vertex,
+         CASE WHEN regexp_matches(rank_text, '{NUMBER}') THEN CAST(rank_text AS DOUBLE) END AS rank,
+         CASE WHEN regexp_full_match(n_text, '[0-9]+') THEN TRY_CAST(n_text AS BIGINT) END AS n_vertices,
+         list_transform(range(0, len(rest) // 2), lambda k: {{
+             'id': rest[2 * k + 1],
+             'weight': CASE WHEN regexp_matches(rest[2 * k + 2], '{NUMBER}') THEN CAST(rest[2 * k + 2] AS DOUBLE) END}})
+           AS neighbors
+  FROM rank_state
+)"""
+
+READ_RANK_STATE = f"""WITH {RANK_STATE}
+SELECT rec_id, graph_id, round, vertex, rank, n_vertices, neighbors FROM parsed_rank_state"""
+
+RANKING_SINK = f"""WITH {RANK_STATE}
+SELECT graph_id, vertex, rank, row_number() OVER (PARTITION BY graph_id ORDER BY rank DESC, vertex) AS pos
+FROM parsed_rank_state"""
+
+# Saved labelled graph: 'name[label]<TAB>src,weight;src,weight;' listing incoming edges.
+LABEL_STATE = r"""
+label_heads AS (
+  SELECT rec_id, graph_id, round, split_part(line, chr(9), 1) AS head,
+         CASE WHEN contains(line, chr(9)) THEN regexp_extract(line, '^[^\t]*\t(.*)$', 1) ELSE '' END AS rest
+  FROM label_state_lines
+),
+label_state AS (
+  SELECT rec_id, graph_id, round,
+         regexp_extract(head, '^(.*)\[([^\[]*)\]$', 1) AS vertex,
+         regexp_extract(head, '^(.*)\[([^\[]*)\]$', 2) AS label,
+         list_transform(list_filter(string_split(rest, ';'), lambda s: s <> ''), lambda x: {
+             'id': regexp_extract(x, '^(.*),([^,]*)$', 1),
+             'weight': regexp_extract(x, '^(.*),([^,]*)$', 2)}) AS items
+  FROM label_heads
+),
+state_items AS (
+  SELECT graph_id, vertex AS dst, unnest(items) AS item FROM label_state
+),
+state_edges AS (
+  SELECT graph_id, item.id AS src, dst, sum(CAST(item.weight AS DECIMAL(28,16))) AS weight_dec
+  FROM state_items GROUP BY 1, 2, 3
+),
+state_start AS (
+  SELECT graph_id, vertex AS id, label FROM label_state
+  UNION ALL
+  SELECT DISTINCT e.graph_id, e.src, e.src FROM state_edges e
+  WHERE NOT EXISTS (SELECT 1 FROM label_state s WHERE s.graph_id = e.graph_id AND s.vertex = e.src)
+),
+saved_round AS (SELECT graph_id, max(round) AS round FROM label_state GROUP BY graph_id)"""
+
+
+
+def label_rounds(start: str, edges: str, weight: str, rounds: int) -> str:
+    """CTEs ``l1 .. l{rounds}``: synchronous label propagation per ``graph_id`` from
+    labels ``{start}(graph_id, id, label)`` over ``{edges}(graph_id, src, dst, {weight})``.
+    Highest summed weight wins, ties to the smallest label, no votes keeps the label."""
+    steps = [f"l0 AS MATERIALIZED (SELECT graph_id, id, label FROM {start})"]
+    for r in range(1, rounds + 1):
+        steps.append(
+            f"""l{r} AS MATERIALIZED (
+  SELECT p.graph_id, p.id, coalesce(b.label, p.label) AS label
+  FROM l{r - 1} p LEFT JOIN (
+    SELECT graph_id, id, label FROM (
+      SELECT e.graph_id, e.src AS id, l.label, sum(e.{weight}) AS score
+      FROM {edges} e JOIN l{r - 1} l ON l.graph_id = e.graph_id AND l.id = e.dst
+      GROUP BY 1, 2, 3)
+    QUALIFY row_number() OVER (PARTITION BY graph_id, id ORDER BY score DESC, label) = 1
+  ) b ON b.graph_id = p.graph_id AND b.id = p.id
+)"""
+        )
+    return ",\n".join(steps)
+
+
+READ_LABEL_STATE = f"""WITH {LABEL_STATE}
+SELECT rec_id, graph_id, round, vertex, label,
+       list_transform(items, lambda i: {{'id': i.id,
+           'weight': CASE WHEN regexp_matches(i.weight, '{NUMBER}') THEN CAST(i.weight AS DOUBLE) END}}) AS incoming
+FROM label_state"""
+
+LPA_VOTES = f"""WITH {LABEL_STATE}
+SELECT e.graph_id, e.src AS vertex, l.label, CAST(sum(e.weight_dec) AS DECIMAL(28,16)) AS score
+FROM state_edges e JOIN state_start l ON l.graph_id = e.graph_id AND l.id = e.dst
+GROUP BY 1, 2, 3"""
+
+LPA_STEP = f"""WITH {LABEL_STATE},
+{label_rounds("state_start", "state_edges", "weight_dec", 1)}
+SELECT l.graph_id, l.id AS vertex, l.label, CAST(r.round + 1 AS INTEGER) AS round
+FROM l1 l JOIN saved_round r USING (graph_id)"""
+
+LABEL_PROPAGATION_RESUME_JOB = f"""WITH {LABEL_STATE},
+{label_rounds("state_start", "state_edges", "weight_dec", 3)}
+SELECT l.graph_id, l.id AS vertex, l.label, CAST(r.round + 3 AS INTEGER) AS round
+FROM l3 l JOIN saved_round r USING (graph_id)"""
+
+LABEL_PROPAGATION_JOB = f"""WITH {ADJACENCY},
+start AS (SELECT graph_id, vertex AS id, vertex AS label FROM vertices),
+{label_rounds("start", "edges", "weight_dec", 5)}
+SELECT graph_id, id AS vertex, label FROM l5"""
+
+TRANSPOSE_GRAPH = f"""WITH {ADJACENCY}
+SELECT graph_id, dst AS vertex, list_sort(list({{'id': src, 'weight': weight}})) AS incoming
+FROM edges GROUP BY graph_id, dst"""
+
 STATEMENTS = {
+    "read_rank_state": READ_RANK_STATE,
+    "ranking_sink": RANKING_SINK,
+    "read_label_state": READ_LABEL_STATE,
+    "lpa_votes": LPA_VOTES,
+    "lpa_step": LPA_STEP,
+    "label_propagation_resume_job": LABEL_PROPAGATION_RESUME_JOB,
+    "label_propagation_job": LABEL_PROPAGATION_JOB,
+    "transpose_graph": TRANSPOSE_GRAPH,
     "read_mention_lines": READ_MENTION_LINES,
     "cooccurrence_job": COOCCURRENCE_JOB,
     "normalize_edges": NORMALIZE_EDGES,

@@ -60,6 +60,8 @@ QUERIES = {
 def _norm(v):
     if isinstance(v, float):
         return "nan" if math.isnan(v) else round(v, 12)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
