@@ -268,6 +268,24 @@ COMMUNITY_SIZES = f"""{EDGES},
 {_label_rounds(5)}
 SELECT book_id, label, count(*)::BIGINT AS size, list_sort(list(id)) AS members FROM l5 GROUP BY book_id, label"""
 
+ADJACENCY_LISTS = f"""{EDGES}
+SELECT book_id, src, list_sort(list({{'id': dst, 'weight': weight}})) AS neighbors, CAST(count(*) AS INTEGER) AS n_neighbors
+FROM edges GROUP BY book_id, src"""
+
+LABELLED_GRAPH = f"""{EDGES},
+{_label_rounds(5)},
+incoming AS (
+  SELECT book_id, dst AS entity, list_sort(list({{'id': src, 'weight': weight}})) AS incoming FROM edges GROUP BY 1, 2
+)
+SELECT l.book_id, l.id AS entity, l.label,
+       coalesce(i.incoming, []::STRUCT(id VARCHAR, weight DOUBLE)[]) AS incoming
+FROM l5 l LEFT JOIN incoming i ON i.book_id = l.book_id AND i.entity = l.id"""
+
+MENTION_MAPS = f"""{MATCHES}
+SELECT line_id, book_id, map_from_entries(list({{'k': entity, 'v': n}})) AS mentions,
+       CAST(count(*) AS INTEGER) AS size, sum(n)::BIGINT AS total
+FROM mentions GROUP BY line_id, book_id"""
+
 NAME_LIST_REFRESH = EXTRACT_MENTIONS_JOB
 
 STREAMING_MENTION_TOTALS = BOOK_MENTION_TOTALS
@@ -305,6 +323,9 @@ STATEMENTS = {
     "book_communities_job": BOOK_COMMUNITIES_JOB,
     "label_history": LABEL_HISTORY,
     "community_sizes": COMMUNITY_SIZES,
+    "adjacency_lists": ADJACENCY_LISTS,
+    "labelled_graph": LABELLED_GRAPH,
+    "mention_maps": MENTION_MAPS,
     "name_list_refresh": NAME_LIST_REFRESH,
     "streaming_mention_totals": STREAMING_MENTION_TOTALS,
     "pair_counts_upsert": PAIR_COUNTS,
