@@ -55,12 +55,22 @@ def best_labels(votes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def lpa_step(edges: DataFrame, labels: DataFrame, group: Sequence[str] = (), weight: str = "weight") -> DataFrame:
-    """One synchronous round; every vertex of ``labels`` is kept."""
+def lpa_step(
+    edges: DataFrame,
+    labels: DataFrame,
+    group: Sequence[str] = (),
+    weight: str = "weight",
+    previous: str | None = None,
+) -> DataFrame:
+    """One synchronous round; every vertex of ``labels`` is kept.  With
+    ``previous``, the input label is kept beside the new one under that name."""
     keys = list(group)
     best = best_labels(label_votes(edges, labels, keys, weight), keys)
     return labels.join(best, [*keys, "id"], "left").select(
-        *keys, "id", F.coalesce(F.col("new_label"), F.col("label")).alias("label")
+        *keys,
+        "id",
+        F.coalesce(F.col("new_label"), F.col("label")).alias("label"),
+        *([F.col("label").alias(previous)] if previous else []),
     )
 
 
@@ -121,10 +131,10 @@ def lpa_until_stable(
     t = 0
     while t < max_rounds:
         t += 1
-        nxt = lpa_step(edge_cols, active, keys, weight)
-        changed = nxt.join(active.select(*keys, "id", F.col("label").alias("prev")), [*keys, "id"]).withColumn(
+        changed = lpa_step(edge_cols, active, keys, weight, previous="prev").withColumn(
             "moved", (F.col("label") != F.col("prev")).cast("int")
         )
+        nxt = changed.drop("prev", "moved")
         if keys:
             status = changed.groupBy(*keys).agg((F.max("moved") == 0).alias("stable"))
             nxt = cut_lineage(nxt.join(status, keys))

@@ -50,10 +50,15 @@ def initial_ranks(vertices: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 
 def pagerank_step(
-    edges: DataFrame, ranks: DataFrame, group: Sequence[str] = (), damping: float = DAMPING
+    edges: DataFrame,
+    ranks: DataFrame,
+    group: Sequence[str] = (),
+    damping: float = DAMPING,
+    previous: str | None = None,
 ) -> DataFrame:
     """One synchronous round over ``edges (group, src, dst, weight)`` and
-    ``ranks (group, id, rank, n_vertices)``; every vertex of ``ranks`` is kept."""
+    ``ranks (group, id, rank, n_vertices)``; every vertex of ``ranks`` is kept.
+    With ``previous``, the input rank is kept beside the new one under that name."""
     keys = list(group)
     sent = edges.join(ranks.select(*keys, F.col("id").alias("src"), "rank"), [*keys, "src"]).select(
         *keys, F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("part")
@@ -67,6 +72,7 @@ def pagerank_step(
             + F.lit(damping) * F.coalesce(F.col("received"), F.lit(0.0))
         ).alias("rank"),
         "n_vertices",
+        *([F.col("rank").alias(previous)] if previous else []),
     )
 
 
@@ -137,10 +143,10 @@ def pagerank_until_converged(
     t = 0
     while t < max_rounds:
         t += 1
-        nxt = pagerank_step(edge_cols, active, keys, damping)
-        moved = nxt.join(active.select(*keys, "id", F.col("rank").alias("prev")), [*keys, "id"]).withColumn(
+        moved = pagerank_step(edge_cols, active, keys, damping, previous="prev").withColumn(
             "delta", F.abs(F.col("rank") - F.col("prev"))
         )
+        nxt = moved.drop("prev", "delta")
         if keys:
             status = moved.groupBy(*keys).agg((F.max("delta") <= tolerance).alias("stable"))
             nxt = cut_lineage(nxt.join(status, keys))

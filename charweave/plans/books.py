@@ -280,6 +280,22 @@ def graph_build_job(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return spark.read.parquet(target)
 
 
+def adjacency_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each book's weighted graph as ``Src⇥[Dst,w|Dst,w]`` text lines with
+    16-decimal weights (one folder per book) and read the edges back.
+
+    This is the saved-graph format that :func:`charweave.plans.saved.pagerank_job`
+    and the other saved-graph jobs read, so a graph built here can be ranked or
+    partitioned by them.  Weights come back rounded to 16 decimals.
+    """
+    target = new_run_dir(spark, "adjacency_round_trip", out_dir) + "/adjacency"
+    adjacency = G.adjacency_lists(edges(spark, data_dir), BOOK)
+    LN.write_adjacency_lines(adjacency, target, "book_id", text=True)
+    lines = LN.read_grouped_lines(spark, target, "book_id", text=True)
+    parsed = LN.parse_adjacency_lines(lines, BOOK)
+    return LN.adjacency_edges(parsed, BOOK).select("book_id", "src", "dst", "weight")
+
+
 def paragraph_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.paragraph_pairs(mentions(spark, data_dir), PARAGRAPH, BOOK).select(
         "line_id", "book_id", "src", "dst", "cnt"

@@ -117,3 +117,48 @@ def test_two_vertices_swap_labels(spark):
     for k, want in [(1, {"a": "b", "b": "a"}), (2, {"a": "a", "b": "b"})]:
         got = {r.id: r.label for r in label_propagation(edge_df, k, weight="cnt").collect()}
         assert got == want
+
+
+def test_iteration_until_stable_stops_each_graph_at_its_own_round(spark):
+    from charweave.operators.communities import lpa_until_stable
+    from charweave.operators.pagerank import pagerank_until_converged
+
+    rng = random.Random(4)
+    graphs = {}
+    for g in range(3):
+        verts = [f"g{g}v{i}" for i in range(6 + 3 * g)]
+        edges = {}
+        for u in verts:
+            for v in rng.sample(verts, 2):
+                if v != u:
+                    edges[(u, v)] = rng.randint(1, 5)
+        totals = {u: sum(c for (a, _), c in edges.items() if a == u) for u in verts}
+        graphs[g] = (sorted({x for e in edges for x in e}), edges, {k: c / totals[k[0]] for k, c in edges.items()})
+    graphs[3] = (["a", "b"], {("a", "b"): 1, ("b", "a"): 1}, {("a", "b"): 1.0, ("b", "a"): 1.0})  # oscillates
+    rows = [(g, u, v, c, w[(u, v)]) for g, (_, e, w) in graphs.items() for (u, v), c in e.items()]
+    edge_df = spark.createDataFrame(rows, "g long, src string, dst string, cnt long, weight double")
+
+    ranks = {(r.g, r.id): (r.rank, r.rounds) for r in pagerank_until_converged(edge_df, ["g"]).collect()}
+    labels = {(r.g, r.id): (r.label, r.rounds) for r in lpa_until_stable(edge_df, ["g"], weight="cnt").collect()}
+    for g, (verts, counts, weights) in graphs.items():
+        t, prev = 0, models.pagerank(weights, verts, 0)
+        while t < 100:
+            t += 1
+            cur = models.pagerank(weights, verts, 1, start=prev)
+            moved = max(abs(cur[v] - prev[v]) for v in verts)
+            prev = cur
+            if moved <= 1e-10:
+                break
+        for v in verts:
+            assert ranks[(g, v)][1] == t
+            assert ranks[(g, v)][0] == pytest.approx(prev[v], abs=1e-12)
+        t, cur = 0, {v: v for v in verts}
+        while t < 50:
+            t += 1
+            nxt = models.label_propagation(counts, verts, 1, start=cur)
+            changed = nxt != cur
+            cur = nxt
+            if not changed:
+                break
+        assert all(labels[(g, v)] == (cur[v], t) for v in verts)
+    assert labels[(3, "a")][1] == 50

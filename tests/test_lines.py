@@ -109,3 +109,13 @@ def test_label_state_round_trip(spark, scratch_dir, text):
     assert back["Pip"].label == "A"
     assert [(i.id, i.weight) for i in back["Pip"].incoming] == [("A", 0.5), ("B", 0.2)]
     assert back["Lone"].label == "Lone" and back["Lone"].incoming == []
+
+
+def test_book_graph_survives_the_adjacency_format(spark, data_root, scratch_dir):
+    from charweave.plans import books
+
+    small = os.path.join(data_root, "sf0.001")
+    original = {(r.book_id, r.src, r.dst): r.weight for r in books.edges(spark, small).collect()}
+    back = {(r.book_id, r.src, r.dst): r.weight for r in books.adjacency_round_trip(spark, small, scratch_dir).collect()}
+    assert back.keys() == original.keys()
+    assert all(abs(back[k] - w) <= 1e-16 for k, w in original.items())
