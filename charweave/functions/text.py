@@ -36,10 +36,10 @@ def clean_piece(piece: Column) -> Column:
 
 # Marks a piece that cleaning empties; it cannot equal a dictionary word.
 EMPTIED = "\u0001"
-# Characters that cleaning deletes: neither a name character nor a separator.
-DELETED_CHAR = r'[^A-Za-z\-\s.,"?!]'
-# A whole piece of deleted characters: preceded and followed by a separator or an end.
+# A whole piece of characters that cleaning deletes (neither a name character nor
+# a separator), preceded and followed by a separator or an end of the text.
 DELETED_PIECE = r'(?<![^\s.,"?!])[^A-Za-z\-\s.,"?!]+(?![^\s.,"?!])'
+# A deleted character other than the marker.
 DELETED_UNMARKED = r'[^A-Za-z\-\s.,"?!\x01]'
 
 
@@ -52,6 +52,7 @@ def match_tokens(text: Column) -> Column:
     replaced by the marker (so they keep their position), then every other
     deleted character is removed.
     """
+    # A marker already in the text is an ordinary deleted character.
     unmarked = F.regexp_replace(text, EMPTIED, "#")
     marked = F.regexp_replace(unmarked, DELETED_PIECE, EMPTIED)
     return raw_pieces(F.regexp_replace(marked, DELETED_UNMARKED, ""))

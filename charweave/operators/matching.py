@@ -33,7 +33,6 @@ from charweave.operators.lexicon import alias_candidates, classify_names, clean_
 from charweave.session import broadcast_if_small, cut_lineage, spread_narrow_input
 
 PARAGRAPH = ["line_id", "book_id"]
-HIT_FIELDS = ["pos", "prio", "len", "kind", "word", "entity", "candidates", "n_candidates"]
 
 
 def build_index(entries: DataFrame) -> DataFrame:
