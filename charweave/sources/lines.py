@@ -330,9 +330,15 @@ def read_label_state(spark: SparkSession, path: str, group: str, text: bool = Fa
 
 def write_ranking(ranks: DataFrame, path: str, group: str) -> None:
     """Write ``group, vertex, rank, pos`` as ``name⇥rank`` lines: one file per
-    group value, lines in ``pos`` order."""
+    group value, lines in ``pos`` order.
+
+    The partition count is given explicitly so that adaptive execution keeps
+    the groups spread over that many tasks instead of merging small ones into
+    a single task that would create every group's file in turn.
+    """
+    parts = int(ranks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        ranks.repartition(F.col(group))
+        ranks.repartition(parts, F.col(group))
         .sortWithinPartitions(group, "pos")
         .select(F.col(group), F.concat(F.col("vertex"), F.lit("\t"), F.col("rank").cast("string")).alias("value"))
         .write.partitionBy(group)
