@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from charweave.plans import baskets, books, maintenance, saved
-from charweave.plans.sql import statements
+from charweave.plans.sql import ranking, statements
 from charweave.plans.sql.books import DISTINCT_CHARACTERS
 
 TABLES = [
@@ -117,3 +117,23 @@ def test_distinct_characters_estimate_within_five_percent(spark, con, small_dir)
     assert got.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(got[k] - n) <= 0.05 * n
+
+
+RANKING_QUERIES = {
+    "book_ranking_job": books.book_ranking_job,
+    "top_characters": books.top_characters,
+    "pagerank_history": books.pagerank_history,
+    "pagerank_job": saved.pagerank_job,
+    "basket_ranking_job": baskets.basket_ranking_job,
+    "basket_rank_history": baskets.basket_rank_history,
+}
+
+
+@pytest.mark.parametrize("name", sorted(RANKING_QUERIES))
+def test_ranking_query_equals_statement_after_rounding(spark, con, small_dir, name):
+    df = RANKING_QUERIES[name](spark, small_dir)
+    cur = con.execute(ranking.STATEMENTS[name])
+    assert [d[0] for d in cur.description] == df.columns
+    want = Counter(tuple(_norm(v) for v in r) for r in cur.fetchall())
+    got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
+    assert got == want
