@@ -336,6 +336,37 @@ def book_ranking_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(target)
 
 
+def book_pagerank_resume(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, first: int = 2, more: int = 3
+) -> DataFrame:
+    """Rank each book's graph for ``first`` rounds, save the state as rank-state
+    lines (``Name⇥;rank;N;Dst,w,``) with the graph, read it back and run ``more``
+    rounds from it: a run stopped after any round resumes from its files.
+
+    Returns ``book_id, entity, rank, round``; the ranks equal ``first + more``
+    uninterrupted rounds up to the 16-decimal rounding of the saved weights.
+    """
+    path = new_run_dir(spark, "book_pagerank_resume", out_dir) + "/rank_state"
+    edge_df = cut_lineage(edges(spark, data_dir))
+    ranks = ranks_from_edges(edge_df, rounds=first)
+    neighbors = G.adjacency_lists(edge_df, BOOK).select("book_id", F.col("src").alias("id"), "neighbors")
+    state = ranks.join(neighbors, ["book_id", "id"], "left").select(
+        "book_id",
+        F.col("id").alias("vertex"),
+        "rank",
+        "n_vertices",
+        F.coalesce("neighbors", F.array().cast("array<struct<id:string,weight:double>>")).alias("neighbors"),
+    )
+    LN.write_rank_state(state, path, "book_id")
+    saved_state = cut_lineage(LN.read_rank_state(spark, path, "book_id"))
+    saved_edges = saved_state.select("book_id", F.col("vertex").alias("src"), F.explode("neighbors").alias("e")).select(
+        "book_id", "src", F.col("e.id").alias("dst"), F.col("e.weight").alias("weight")
+    )
+    start = saved_state.select("book_id", F.col("vertex").alias("id"), "rank", "n_vertices")
+    resumed = pagerank(saved_edges, more, BOOK, initial=start)
+    return resumed.select("book_id", F.col("id").alias("entity"), "rank", F.lit(first + more).alias("round"))
+
+
 def top_characters(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     ranking = ranking_from_edges(cut_lineage(edges(spark, data_dir)))
     return ranking.where(F.col("pos") <= k).select("book_id", "pos", "entity", "rank")

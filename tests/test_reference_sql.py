@@ -122,6 +122,7 @@ def test_distinct_characters_estimate_within_five_percent(spark, con, small_dir)
 RANKING_QUERIES = {
     "book_ranking_job": books.book_ranking_job,
     "top_characters": books.top_characters,
+    "book_pagerank_resume": books.book_pagerank_resume,
     "pagerank_history": books.pagerank_history,
     "pagerank_job": saved.pagerank_job,
     "basket_ranking_job": baskets.basket_ranking_job,
