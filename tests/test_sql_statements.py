@@ -1,4 +1,4 @@
-"""Each query with a reference statement returns the same rows as DuckDB running
+"""Each query with a SQL statement returns the same rows as DuckDB running
 that statement over the same tables (smallest scale)."""
 
 import math
