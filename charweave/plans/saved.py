@@ -232,6 +232,19 @@ def label_propagation_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     return labels.select(*GRAPH, F.col("id").alias("vertex"), "label")
 
 
+def saved_graph_community_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of each saved graph after five rounds of label propagation
+    (as in :func:`label_propagation_job`): ``graph_id, label, size, smallest``
+    with the member count and the smallest member name.  Members are counted,
+    not listed, because one community of a large graph can hold most of it."""
+    edges, vertices, _ = saved_graph(spark, data_dir)
+    edges = cut_lineage(edges)
+    labels = label_propagation(edges, ROUNDS, GRAPH, weight="weight_dec", vertices=vertices)
+    return labels.groupBy(*GRAPH, "label").agg(
+        F.count(F.lit(1)).alias("size"), F.min("id").alias("smallest")
+    )
+
+
 def lpa_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, vertices, _ = saved_graph(spark, data_dir)
     edges = cut_lineage(edges)

@@ -198,6 +198,11 @@ start AS (SELECT graph_id, vertex AS id, vertex AS label FROM vertices),
 {label_rounds("start", "edges", "weight_dec", 5)}
 SELECT graph_id, id AS vertex, label FROM l5"""
 
+SAVED_GRAPH_COMMUNITY_SIZES = f"""WITH {ADJACENCY},
+start AS (SELECT graph_id, vertex AS id, vertex AS label FROM vertices),
+{label_rounds("start", "edges", "weight_dec", 5)}
+SELECT graph_id, label, count(*)::BIGINT AS size, min(id) AS smallest FROM l5 GROUP BY graph_id, label"""
+
 TRANSPOSE_GRAPH = f"""WITH {ADJACENCY}
 SELECT graph_id, dst AS vertex, list_sort(list({{'id': src, 'weight': weight}})) AS incoming
 FROM edges GROUP BY graph_id, dst"""
@@ -211,6 +216,7 @@ STATEMENTS = {
     "label_propagation_resume_job": LABEL_PROPAGATION_RESUME_JOB,
     "label_propagation_job": LABEL_PROPAGATION_JOB,
     "transpose_graph": TRANSPOSE_GRAPH,
+    "saved_graph_community_sizes": SAVED_GRAPH_COMMUNITY_SIZES,
     "read_mention_lines": READ_MENTION_LINES,
     "cooccurrence_job": COOCCURRENCE_JOB,
     "normalize_edges": NORMALIZE_EDGES,

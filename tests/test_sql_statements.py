@@ -53,6 +53,7 @@ QUERIES = {
     "label_propagation_resume_job": saved.label_propagation_resume_job,
     "label_propagation_job": saved.label_propagation_job,
     "transpose_graph": saved.transpose_graph,
+    "saved_graph_community_sizes": saved.saved_graph_community_sizes,
     "cooccurrence_job": saved.cooccurrence_job,
     "normalize_edges": saved.normalize_edges,
     "pairs_round_trip": saved.pairs_round_trip,
