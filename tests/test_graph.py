@@ -162,3 +162,20 @@ def test_iteration_until_stable_stops_each_graph_at_its_own_round(spark):
                 break
         assert all(labels[(g, v)] == (cur[v], t) for v in verts)
     assert labels[(3, "a")][1] == 50
+
+
+def test_many_rounds_keep_planning_cheap(spark):
+    # Each round cuts lineage; the optimizer's size estimate must not compound
+    # from round to round, or planning forty rounds would take minutes.
+    import time
+
+    edges = {("a", "b"): 0.5, ("a", "c"): 0.5, ("b", "a"): 1.0, ("c", "a"): 0.25, ("c", "b"): 0.75}
+    edge_df = spark.createDataFrame([(u, v, w) for (u, v), w in edges.items()], "src string, dst string, weight double")
+    start = time.time()
+    got = {r.id: r.rank for r in pagerank(edge_df, 40).collect()}
+    assert time.time() - start < 240
+    expected = models.pagerank(edges, ["a", "b", "c"], 40)
+    assert got.keys() == expected.keys()
+    for v, r in expected.items():
+        assert got[v] == pytest.approx(r, abs=1e-14)
+    assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
