@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 from charweave.sources.tables import read_table
 
+# For trying things out only: whoever knows the key can undo the pseudonyms.
+EXAMPLE_KEY = b"charweave"
 ROUNDS = 10
 FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
@@ -197,7 +199,7 @@ def pseudonymise_documents(docs: DataFrame, key: bytes, text_col: str = "text")
     )
 
 
-def private_documents(spark: SparkSession, data_dir: str, key: bytes = b"charweave") -> DataFrame:
-    """All documents with pseudonyms in place of personal data.  Use a secret key of your own."""
+def private_documents(spark: SparkSession, data_dir: str, key: bytes = EXAMPLE_KEY) -> DataFrame:
+    """All documents with pseudonyms in place of personal data."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return pseudonymise_documents(docs, key)
