@@ -28,12 +28,12 @@ STEP = 0.005
 GOOD = 0.7
 STATISTICS = {
     "length": "ln(1 + n_words)",
-    "word_length": "word_chars / n_words",
-    "symbols": "n_symbols / n_words",
-    "capitals": "n_capitals / word_chars",
-    "lines": "n_lines / n_words",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols": "try_divide(n_symbols, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
+    "lines": "try_divide(n_lines, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
 }
 
 

@@ -22,11 +22,11 @@ SPACES = " \t\n\x0b\x0c\r"
 MIN_WORDS = 50
 # Each rule's ratio, as a function of the counts.
 RULES = {
-    "symbols": "n_symbols / n_words",
-    "capitals": "n_capitals / word_chars",
-    "word_length": "word_chars / n_words",
-    "repeated_lines": "n_dup_lines / n_lines",
-    "repeated_words": "n_repeat_words / n_words",
+    "symbols": "try_divide(n_symbols, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)",
+    "word_length": "try_divide(word_chars, n_words)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)",
+    "repeated_words": "try_divide(n_repeat_words, n_words)",
 }
 # Ratios are compared in steps of 1/100, up to 100.
 STEPS, TOP_STEP = 100, 10_000
