@@ -13,21 +13,20 @@ neighbours again and again, which is not the highest sum.
 from __future__ import annotations
 
 import os
-import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from charweave.llm.vocabulary import TokenLists, WordNumbers, slices
+from charweave.llm.vocabulary import TokenLists, WordCache
 from charweave.sources.tables import read_table
 
 SPACE = "▁"
-WORD = re.compile(r" +[^ ]*")
+ROWS = 256
 BASE = np.uint64(0x9E3779B97F4A7C15)
 # Longer words are cut where no piece can span before they are encoded.
 LONG_WORD = 64
@@ -214,39 +213,45 @@ def decode(ids: np.ndarray, model: PieceModel) -> str:
     return b"".join(map(model.piece_bytes.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
 
-class Encoder:
-    """Encodes texts and remembers the words it has seen."""
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """The first space of every run of spaces: no piece has a space behind another character."""
+    return (data == 32) & np.append(True, data[:-1] != 32)
+
+
+class Encoder(WordCache):
+    """Encodes texts, each different word once."""
 
     def __init__(self, model: PieceModel):
-        self.model, self.words, self.tokens = model, WordNumbers(), TokenLists()
+        super().__init__(word_starts, lambda words: encode_words([w.replace(" ", SPACE) for w in words], model))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self.words.known > self.words.max_words:
-            self.words.clear()
-            self.tokens = TokenLists()
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         # Every text that is not empty starts with a space.
-        numbers = [self.words.numbers(WORD.findall(" " + t if t else "")) for t in texts]
-        if new := self.words.new_words():
-            self.tokens.append(*encode_words([w.replace(" ", SPACE) for w in new], self.model))
-        return [self.tokens.of(n) for n in numbers]
+        return super().encode([" " + t if t else "" for t in texts])
 
 
-def piece_ids(text: Column, model: PieceModel) -> Column:
-    """A struct of ``piece_ids`` and ``decoded``, the text they stand for.
+def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``piece_ids`` and ``decoded``, the text that these stand for.
 
     The ids equal SentencePiece's for models without normalisation rules that put a
     space before each text.  Null and empty texts have no ids and decode to an empty text.
+    Columns that already have one of these names are replaced.
     """
+    kept = [c for c in docs.columns if c.lower() not in ("piece_ids", "decoded")]
+    schema = T.StructType([*docs.select(kept).schema, *T.StructType.fromDDL("piece_ids array<int>, decoded string")])
 
-    @F.pandas_udf("piece_ids array<int>, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(model)
         for batch in batches:
-            ids = [i for texts in slices(batch.fillna("").tolist()) for i in encoder.encode(texts)]
-            decoded = [decode(i.tolist(), model) for i in ids]
-            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "decoded": pd.Series(decoded, dtype=object)})
+            # Few rows at a time, as texts, ids and decoded texts are held together.
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                ids = encoder.encode([t or "" for t in rows[text_col].to_pylist()])
+                offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(offsets, np.concatenate(ids).astype(np.int32))
+                decoded = pa.array([decode(i.tolist(), model) for i in ids], pa.string())
+                yield pa.RecordBatch.from_arrays([*rows.select(kept).columns, lists, decoded], names=[*kept, "piece_ids", "decoded"])
 
-    return encode(text)
+    return docs.mapInArrow(encode, schema)
 
 
 def model_path(path: str | None = None) -> str:
@@ -258,4 +263,4 @@ def encoded_documents(spark: SparkSession, data_dir: str, path: str | None = Non
     """Piece ids of every document, and the text decoded from them."""
     model = PieceModel.load(model_path(path))
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", piece_ids(F.col("text"), model).alias("p")).select("doc_id", "p.piece_ids", "p.decoded")
+    return encode_texts(docs.select("doc_id", "text"), model).drop("text")

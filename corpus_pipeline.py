@@ -53,9 +53,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with ``piece_ids`` and ``decoded``."""
-    model = pieces.PieceModel.load(pieces.model_path())
-    done = docs.withColumn("_pieces", pieces.piece_ids(F.col("text"), model))
-    return done.withColumns({"piece_ids": F.col("_pieces.piece_ids"), "decoded": F.col("_pieces.decoded")}).drop("_pieces")
+    return pieces.encode_texts(docs, pieces.PieceModel.load(pieces.model_path()))
 
 
 STAGES = [

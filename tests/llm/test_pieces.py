@@ -5,7 +5,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from charweave.llm.pieces import Encoder, PieceModel, decode, encode_words, model_path, piece_ids
+from charweave.llm.pieces import Encoder, PieceModel, decode, encode_texts, encode_words, model_path
 
 ODD = ["", " ", "  a", "a  b   c ", "x\n\ty", "日本語テキスト🙂 é", "<s> <0x0A> </s>", "a" * 300, "ab" * 200 + " " * 40 + "z", "\x00  q"]
 
@@ -42,6 +42,7 @@ def test_viterbi_finds_the_best_sum():
 
 def test_documents(spark, model):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD, None])], "doc_id long, text string")
-    rows = docs.select(piece_ids(F.col("text"), model).alias("p")).collect()
-    assert [r["p"]["decoded"] for r in rows] == [*ODD, ""] and rows[-1]["p"]["piece_ids"] == []
-    assert docs.limit(0).select(piece_ids(F.col("text"), model)).count() == 0
+    rows = encode_texts(docs.withColumn("decoded", F.lit(1)), model).collect()
+    assert [r["decoded"] for r in rows] == [*ODD, ""] and [r["doc_id"] for r in rows] == list(range(len(ODD) + 1))
+    assert rows[-1]["piece_ids"] == [] and rows[2]["piece_ids"] == Encoder(model).encode([ODD[2]])[0].tolist()
+    assert encode_texts(docs.limit(0), model).count() == 0
