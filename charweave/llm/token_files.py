@@ -3,16 +3,17 @@
 Ids are written with a canonical Huffman code made from their counts over the whole
 corpus, with a limited code length so that one table decodes it.  A file is a Parquet
 table of blocks.  Each block holds whole documents and can be decoded alone; it notes
-the bit offset of every 512th id, from where decoding can start too.
+the bit offset of every 128th id, from where decoding can start too.
 """
 
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from charweave.llm.vocabulary import TokenLists, WordNumbers, slices
+from charweave.llm.vocabulary import WordCache, slices
 from charweave.session import cut_lineage, new_run_dir
 from charweave.sources.tables import read_table
 
 MAX_BITS = 20
-CHECKPOINT = 512
+CHECKPOINT = 128
 BLOCK_IDS = 1 << 17
 END_ID = 0
-WORD_START = re.compile(r"(?= \S)")
 BLOCK_SCHEMA = (
     "file int, first long, doc_ids array<long>, lengths array<int>, sizes array<int>, offsets array<int>, data binary"
 )
@@ -113,40 +113,74 @@ class Code:
         return out
 
 
-class WordTokenizer:
-    """Encodes texts with a byte-level BPE tokenizer, each different word once.
+def _bytes(*groups: bytes) -> np.ndarray:
+    found = np.zeros(256, bool)
+    found[np.frombuffer(b"".join(groups), np.uint8)] = True
+    return found
 
-    Such a tokenizer never joins text across a space that follows anything and precedes a
-    character that is not white space, so texts are cut there.
+
+WHITE_SPACE = _bytes(b" \t\n\x0b\x0c\r")
+LETTERS = _bytes(bytes(range(65, 91)), bytes(range(97, 123)))
+# ASCII punctuation without the apostrophe, which can begin an English ending such as 's.
+PUNCTUATION = _bytes(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')
+# First bytes of characters that may be white space beyond ASCII.
+MAYBE_SPACE = _bytes(b"\xc2\xe1\xe2\xe3")
+
+
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 text across which a byte-level BPE tokenizer never joins anything.
+
+    These are the last space before a word, punctuation after a letter, and a letter after
+    a single line end.  There are more such places, but these suffice to find most words again.
     """
+    before = np.concatenate([np.zeros(2, np.uint8), data])[:-2], np.concatenate([np.zeros(1, np.uint8), data])[:-1]
+    after = np.append(data[1:], np.uint8(32))
+    letter = LETTERS[before[1]] | ((before[0] == 0xC3) & (before[1] != 0x97) & (before[1] != 0xB7))
+    line = (before[1] == 10) & ~WHITE_SPACE[before[0]] & ~MAYBE_SPACE[before[0]] & (before[0] < 0x80)
+    return ((data == 32) & ~WHITE_SPACE[after] & ~MAYBE_SPACE[after]) | (PUNCTUATION[data] & letter) | (LETTERS[data] & line)
+
+
+class WordTokenizer(WordCache):
+    """Encodes texts with a byte-level BPE tokenizer, each different word once."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         # The strings of special tokens are ordinary text in a document.
         self.tokenizer.encode_special_tokens = True
-        self.words, self.tokens = WordNumbers(), TokenLists()
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if self.words.known > self.words.max_words:
-            self.words.clear()
-            self.tokens = TokenLists()
-        numbers = [self.words.numbers(WORD_START.split(t)) for t in texts]
-        new = self.words.new_words()
-        for start in range(0, len(new), 50_000):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new[start : start + 50_000], add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.tokens.append(np.fromiter((i for ids in found for i in ids), np.int32, lengths.sum()), lengths)
-        return [self.tokens.of(n) for n in numbers]
+        self.to_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        super().__init__(word_starts, self.new_words)
+
+    def new_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A word of letters only needs the tokenizer's model; others go through all its steps."""
+        found: list = [None] * len(words)
+        plain = [i for i, w in enumerate(words) if w.removeprefix(" ").isalpha()]
+        if plain:
+            # The tokenizer's own letters for bytes; a line end becomes the one between the words.
+            line_end = self.to_letters.pre_tokenize_str("\n")[0][0]
+            letters = self.to_letters.pre_tokenize_str("\n".join([words[i] for i in plain]))[0][0].split(line_end)
+            model = self.tokenizer.model
+            for i, word in zip(plain, letters, strict=True):
+                found[i] = [t.id for t in model.tokenize(word)]
+        other = [i for i, ids in enumerate(found) if ids is None]
+        for i, encoding in zip(other, self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False), strict=True):
+            found[i] = encoding.ids
+        return np.array(list(chain.from_iterable(found)), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python process, which keeps its words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(definition)
 
 
 def encode_ids(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``width`` (bytes of each id) and ``ids``, the text's token ids and the end id."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = WordTokenizer(definition)
+        tokenizer = shared_tokenizer(definition)
         for batch in batches:
             texts, at = [t or "" for t in batch["text"].to_pylist()], 0
             for some in slices(texts):
