@@ -8,41 +8,32 @@ vertices linked only to each other swap labels every round; that is the
 synchronous rule, not an error.
 
 Scores must be summed exactly for ties to be found: pass integer counts, or
-decimal weights (see :func:`decimal_weight`), never raw doubles.
+decimal weights (see :func:`charweave.functions.parsing.to_exact_decimal`),
+never raw doubles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from charweave.operators.graph import graph_vertices
-from charweave.session import cut_lineage
-
-EXACT_WEIGHT = "decimal(28,16)"
-
-
-def decimal_weight(weight: Column) -> Column:
-    """Exact weight for voting; strings are parsed directly, without a double."""
-    return weight.cast(EXACT_WEIGHT)
+from charweave.operators.rounds import LaidOutEdges, lay_out, run_rounds, run_until_still
 
 
 def initial_labels(vertices: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     return vertices.select(*group, "id", F.col("id").alias("label"))
 
 
-def label_votes(edges: DataFrame, labels: DataFrame, group: Sequence[str] = (), weight: str = "weight") -> DataFrame:
-    """``group, id, label, score``: the summed weight of u's out-edges into
-    neighbours carrying each label."""
-    keys = list(group)
+def label_votes(edges: LaidOutEdges, labels: DataFrame) -> DataFrame:
+    """``group, id, label, score``: the summed ``weight`` of u's out-edges into
+    neighbours carrying each label.  The edges are laid out by ``dst``."""
     return (
-        edges.select(*keys, "src", "dst", F.col(weight).alias("_w"))
-        .join(labels.select(*keys, F.col("id").alias("dst"), "label"), [*keys, "dst"])
-        .groupBy(*keys, F.col("src").alias("id"), "label")
-        .agg(F.sum("_w").alias("score"))
+        edges.join(labels.select(*edges.keys, "id", "label"))
+        .groupBy(*edges.keys, F.col("src").alias("id"), "label")
+        .agg(F.sum("weight").alias("score"))
     )
 
 
@@ -55,17 +46,11 @@ def best_labels(votes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def lpa_step(
-    edges: DataFrame,
-    labels: DataFrame,
-    group: Sequence[str] = (),
-    weight: str = "weight",
-    previous: str | None = None,
-) -> DataFrame:
+def lpa_step(edges: LaidOutEdges, labels: DataFrame, previous: str | None = None) -> DataFrame:
     """One synchronous round; every vertex of ``labels`` is kept.  With
     ``previous``, the input label is kept beside the new one under that name."""
-    keys = list(group)
-    best = best_labels(label_votes(edges, labels, keys, weight), keys)
+    keys = edges.keys
+    best = best_labels(label_votes(edges, labels), keys)
     return labels.join(best, [*keys, "id"], "left").select(
         *keys,
         "id",
@@ -74,6 +59,11 @@ def lpa_step(
     )
 
 
+def voting_edges(edges: DataFrame, group: Sequence[str] = (), weight: str = "weight") -> LaidOutEdges:
+    """``group, src, dst, weight`` laid out for :func:`lpa_step`."""
+    return lay_out(edges.select(*group, "src", "dst", F.col(weight).alias("weight")), group, "dst")
+
+
 def label_propagation(
     edges: DataFrame,
     iterations: int,
@@ -89,26 +79,13 @@ def label_propagation(
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
     keys = list(group)
-    edge_cols = edges.select(*keys, "src", "dst", weight)
-    edge_cols = edge_cols.repartition(*keys, "dst") if keys else edge_cols.repartition("dst")
-    edge_cols = edge_cols.persist(StorageLevel.MEMORY_AND_DISK)
+    laid = voting_edges(edges, keys, weight)
     if initial is None:
-        verts = vertices if vertices is not None else graph_vertices(edge_cols, keys)
-        labels = initial_labels(verts, keys)
+        labels = initial_labels(vertices if vertices is not None else graph_vertices(edges, keys), keys)
     else:
         labels = initial.select(*keys, "id", "label")
-    labels = cut_lineage(labels)
-    rounds = [labels.withColumn("round", F.lit(start_round))] if history else []
-    for i in range(iterations):
-        labels = cut_lineage(lpa_step(edge_cols, labels, keys, weight))
-        if history:
-            rounds.append(labels.withColumn("round", F.lit(start_round + i + 1)))
-    edge_cols.unpersist()
-    if history:
-        out = rounds[0]
-        for r in rounds[1:]:
-            out = out.unionByName(r)
-        return out
+    labels = run_rounds(labels, iterations, lambda l: lpa_step(laid, l), history, start_round)
+    laid.release()
     return labels
 
 
@@ -123,32 +100,10 @@ def lpa_until_stable(
 
     Returns ``group, id, label, rounds`` with the rounds run for the graph.
     """
-    keys = list(group)
-    edge_cols = edges.select(*keys, "src", "dst", weight).persist(StorageLevel.MEMORY_AND_DISK)
-    verts = vertices if vertices is not None else graph_vertices(edge_cols, keys)
-    active = cut_lineage(initial_labels(verts, keys))
-    done: list[DataFrame] = []
-    t = 0
-    while t < max_rounds:
-        t += 1
-        changed = lpa_step(edge_cols, active, keys, weight, previous="prev").withColumn(
-            "moved", (F.col("label") != F.col("prev")).cast("int")
-        )
-        nxt = changed.drop("prev", "moved")
-        if keys:
-            status = changed.groupBy(*keys).agg((F.max("moved") == 0).alias("stable"))
-            nxt = cut_lineage(nxt.join(status, keys))
-        else:
-            stable = changed.agg((F.max("moved") == 0).alias("s")).first()["s"]
-            nxt = cut_lineage(nxt.withColumn("stable", F.lit(bool(stable))))
-        done.append(nxt.where("stable").drop("stable").withColumn("rounds", F.lit(t)))
-        active = nxt.where(~F.col("stable")).drop("stable")
-        if active.isEmpty():
-            break
-    if not active.isEmpty():
-        done.append(active.withColumn("rounds", F.lit(t)))
-    edge_cols.unpersist()
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+
+    def step(laid: LaidOutEdges, labels: DataFrame) -> DataFrame:
+        return lpa_step(laid, labels, previous="before").withColumn("moving", F.col("label") != F.col("before"))
+
+    start = initial_labels(vertices if vertices is not None else graph_vertices(edges, group), group)
+    plain = edges.select(*group, "src", "dst", F.col(weight).alias("weight"))
+    return run_until_still(plain, "dst", start, group, step, max_rounds)

@@ -11,8 +11,8 @@ Plan, chosen so that the text itself is never shuffled:
 
 1. Per text row (narrow): tokenise, ``posexplode``, and join every token to the
    dictionary index on ``(book_id, first word)``.  The index is broadcast after
-   a size check; beyond the limit the planner uses a shuffle join.  Multi-word
-   entries are confirmed by looking the following tokens up in the same row.
+   a size check.  Beyond the limit only tokens that begin some entry go through a
+   shuffle join.  Multi-word entries are confirmed by the following tokens.
 2. Only the resulting *hits* are shuffled, grouped by paragraph.  Collecting
    them as a set also removes the hits of repeated copies of a line.
 3. Per paragraph, a fold over the hits sorted by (position, priority) applies
@@ -25,12 +25,12 @@ corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from charweave.functions.text import match_tokens, tokens
 from charweave.operators.lexicon import alias_candidates, classify_names, clean_names, match_index
-from charweave.session import broadcast_if_small, cut_lineage, spread_narrow_input
+from charweave.session import broadcast_limit, cut_lineage, estimated_bytes, spread_rows
 
 PARAGRAPH = ["line_id", "book_id"]
 
@@ -59,12 +59,16 @@ def find_hits(lines: DataFrame, index: DataFrame) -> DataFrame:
         toks.alias("token"), F.slice(toks, 2, F.size(toks)).alias("next1"), F.slice(toks, 3, F.size(toks)).alias("next2")
     )
     exploded = (
-        spread_narrow_input(lines.select(*PARAGRAPH, "text"), "line_id")
+        spread_rows(lines.select(*PARAGRAPH, "text"), "line_id")
         .select(*PARAGRAPH, match_tokens(F.col("text")).alias("toks"))
         .select(*PARAGRAPH, F.posexplode(windows).alias("pos", "t"))
         .select(*PARAGRAPH, "pos", "t.token", "t.next1", "t.next2")
     )
-    probe = broadcast_if_small(index.withColumnRenamed("first", "token"))
+    probe = index.withColumnRenamed("first", "token")
+    if estimated_bytes(probe) <= broadcast_limit(lines.sparkSession):
+        probe = F.broadcast(probe)
+    else:
+        exploded = _that_begin_entries(exploded, probe)
     joined = exploded.join(probe, ["book_id", "token"])
     follows = ((F.col("len") < 2) | (F.col("next1") == F.col("w2"))) & (
         (F.col("len") < 3) | (F.col("next2") == F.col("w3"))
@@ -84,17 +88,51 @@ def find_hits(lines: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _greedy_scan(hits):
-    """Keep the hits a left-to-right scan accepts; ``hits`` sorted by (pos, prio)."""
-    start = F.struct(F.lit(0).alias("next_free"), F.filter(hits, lambda h: F.lit(False)).alias("kept"))
+def _that_begin_entries(found: DataFrame, index: DataFrame) -> DataFrame:
+    """Tokens that are the first word of an entry of any book, without moving the others.
 
-    def step(state, h):
+    The different first words of all lists are far fewer than the entries; if even they are
+    too many to broadcast, all tokens are kept.
+    """
+    words = index.select("token").distinct()
+    if estimated_bytes(words) > broadcast_limit(found.sparkSession):
+        return found
+    return found.join(F.broadcast(words), "token", "left_semi")
+
+
+# Hits that can overlap a later one: at most three entries match at each of the three positions before its end.
+OVERLAPPING = 9
+
+
+def _run_starts(hits: Column) -> Column:
+    """Places in ``hits`` (sorted by position) of hits that no earlier one reaches into."""
+
+    def free(i: Column) -> Column:
+        near = F.slice(hits, F.greatest(i - OVERLAPPING, F.lit(0)) + 1, F.least(i, F.lit(OVERLAPPING)))
+        return ~F.exists(near, lambda h: h["pos"] + h["len"] > F.get(hits, i)["pos"])
+
+    return F.filter(F.sequence(F.lit(0), F.size(hits) - 1), free)
+
+
+def _greedy_scan(hits: Column, starts: Column) -> Column:
+    """Keep the hits a left-to-right scan accepts; ``hits`` sorted by (pos, prio).
+
+    Every run of overlapping hits is scanned by itself, so a long line costs no more per
+    hit than a short one.
+    """
+
+    def step(state: Column, h: Column) -> Column:
         return F.when(
             h["pos"] >= state["next_free"],
             F.struct((h["pos"] + h["len"]).alias("next_free"), F.concat(state["kept"], F.array(h)).alias("kept")),
         ).otherwise(state)
 
-    return F.aggregate(hits, start, step, lambda state: state["kept"])
+    def scan(start: Column, j: Column) -> Column:
+        run = F.slice(hits, start + 1, F.coalesce(F.get(starts, j + 1), F.size(hits)) - start)
+        empty = F.struct(F.lit(0).alias("next_free"), F.slice(hits, 1, 0).alias("kept"))
+        return F.aggregate(run, empty, step, lambda state: state["kept"])
+
+    return F.flatten(F.transform(starts, scan))
 
 
 def accept_hits(hits: DataFrame) -> DataFrame:
@@ -106,7 +144,8 @@ def accept_hits(hits: DataFrame) -> DataFrame:
     credited in the paragraph.
     """
     per_paragraph = hits.groupBy(*PARAGRAPH).agg(F.array_sort(F.collect_set("hit")).alias("hits"))
-    scanned = per_paragraph.select(*PARAGRAPH, _greedy_scan(F.col("hits")).alias("kept"))
+    runs = per_paragraph.withColumn("starts", _run_starts(F.col("hits")))
+    scanned = runs.select(*PARAGRAPH, _greedy_scan(F.col("hits"), F.col("starts")).alias("kept"))
     with_present = scanned.withColumn(
         "credited",
         F.array_distinct(F.transform(F.filter("kept", lambda h: h["entity"].isNotNull()), lambda h: h["entity"])),

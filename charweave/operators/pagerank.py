@@ -6,21 +6,21 @@ nothing, so its mass is lost; a vertex with no incoming edge gets ``(1-d)/N``.
 There is no convergence test in :func:`pagerank`: it runs exactly K rounds.
 
 Every round is one join of the edges with the current ranks on the source and
-one partial-then-final aggregation on the destination; ranks are checkpointed
+one partial-then-final aggregation on the destination; ranks are written
 each round so the plan does not grow and a lost executor does not replay
-earlier rounds.  The edge table is persisted and reused by every round.
+earlier rounds.  The edges are partitioned and persisted once for all rounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from charweave.operators.graph import graph_vertices
-from charweave.session import cut_lineage
+from charweave.operators.rounds import LaidOutEdges, lay_out, run_rounds, run_until_still
+from charweave.session import broadcast_if_small, cut_lineage
 
 DAMPING = 0.85
 
@@ -39,7 +39,9 @@ def with_vertex_counts(vertices: DataFrame, group: Sequence[str]) -> DataFrame:
     if not group:
         n = vertices.count()
         return vertices.withColumn("n_vertices", F.lit(n).cast("long"))
-    return vertices.join(vertex_counts(vertices, group), list(group))
+    vertices = cut_lineage(vertices)
+    # One row per graph: broadcast, the vertices of a large graph stay spread over their tasks.
+    return vertices.join(broadcast_if_small(vertex_counts(vertices, group)), list(group))
 
 
 def initial_ranks(vertices: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -50,17 +52,13 @@ def initial_ranks(vertices: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 
 
 def pagerank_step(
-    edges: DataFrame,
-    ranks: DataFrame,
-    group: Sequence[str] = (),
-    damping: float = DAMPING,
-    previous: str | None = None,
+    edges: LaidOutEdges, ranks: DataFrame, damping: float = DAMPING, previous: str | None = None
 ) -> DataFrame:
-    """One synchronous round over ``edges (group, src, dst, weight)`` and
+    """One synchronous round over edges laid out by ``src`` with a ``weight``, and
     ``ranks (group, id, rank, n_vertices)``; every vertex of ``ranks`` is kept.
     With ``previous``, the input rank is kept beside the new one under that name."""
-    keys = list(group)
-    sent = edges.join(ranks.select(*keys, F.col("id").alias("src"), "rank"), [*keys, "src"]).select(
+    keys = edges.keys
+    sent = edges.join(ranks.select(*keys, "id", "rank")).select(
         *keys, F.col("dst").alias("id"), (F.col("rank") * F.col("weight")).alias("part")
     )
     received = sent.groupBy(*keys, "id").agg(F.sum("part").alias("received"))
@@ -76,6 +74,10 @@ def pagerank_step(
     )
 
 
+def _weighted(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return edges.select(*keys, "src", "dst", F.col("weight").cast("double").alias("weight"))
+
+
 def pagerank(
     edges: DataFrame,
     iterations: int,
@@ -96,26 +98,13 @@ def pagerank(
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
     keys = list(group)
-    edge_cols = edges.select(*keys, "src", "dst", F.col("weight").cast("double").alias("weight"))
-    edge_cols = edge_cols.repartition(*keys, "src") if keys else edge_cols.repartition("src")
-    edge_cols = edge_cols.persist(StorageLevel.MEMORY_AND_DISK)
+    laid = lay_out(_weighted(edges, keys), keys, "src")
     if initial is None:
-        verts = vertices if vertices is not None else graph_vertices(edge_cols, keys)
-        ranks = initial_ranks(verts, keys)
+        ranks = initial_ranks(vertices if vertices is not None else graph_vertices(edges, keys), keys)
     else:
         ranks = initial.select(*keys, "id", F.col("rank").cast("double"), F.col("n_vertices").cast("long"))
-    ranks = cut_lineage(ranks)
-    rounds = [ranks.withColumn("round", F.lit(start_round))] if history else []
-    for i in range(iterations):
-        ranks = cut_lineage(pagerank_step(edge_cols, ranks, keys, damping))
-        if history:
-            rounds.append(ranks.withColumn("round", F.lit(start_round + i + 1)))
-    edge_cols.unpersist()
-    if history:
-        out = rounds[0]
-        for r in rounds[1:]:
-            out = out.unionByName(r)
-        return out
+    ranks = run_rounds(ranks, iterations, lambda r: pagerank_step(laid, r, damping), history, start_round)
+    laid.release()
     return ranks
 
 
@@ -130,40 +119,16 @@ def pagerank_until_converged(
     """Iterate each graph until no rank moves by more than ``tolerance``.
 
     A graph stops after the first round t in which every vertex moved by at
-    most ``tolerance``, or after ``max_rounds``.  Finished graphs leave the
-    working set, so later rounds only touch graphs still moving.  Returns
+    most ``tolerance``, or after ``max_rounds``.  Returns
     ``group, id, rank, n_vertices, rounds``.
     """
-    keys = list(group)
-    edge_cols = edges.select(*keys, "src", "dst", F.col("weight").cast("double").alias("weight"))
-    edge_cols = edge_cols.persist(StorageLevel.MEMORY_AND_DISK)
-    verts = vertices if vertices is not None else graph_vertices(edge_cols, keys)
-    active = cut_lineage(initial_ranks(verts, keys))
-    done: list[DataFrame] = []
-    t = 0
-    while t < max_rounds:
-        t += 1
-        moved = pagerank_step(edge_cols, active, keys, damping, previous="prev").withColumn(
-            "delta", F.abs(F.col("rank") - F.col("prev"))
-        )
-        nxt = moved.drop("prev", "delta")
-        if keys:
-            status = moved.groupBy(*keys).agg((F.max("delta") <= tolerance).alias("stable"))
-            nxt = cut_lineage(nxt.join(status, keys))
-        else:
-            stable = moved.agg((F.max("delta") <= tolerance).alias("s")).first()["s"]
-            nxt = cut_lineage(nxt.withColumn("stable", F.lit(bool(stable))))
-        finished = nxt.where("stable").drop("stable").withColumn("rounds", F.lit(t))
-        done.append(finished)
-        active = nxt.where(~F.col("stable")).drop("stable")
-        if active.isEmpty():
-            break
-    if not active.isEmpty():
-        done.append(active.withColumn("rounds", F.lit(t)))
-    out = done[0]
-    for d in done[1:]:
-        out = out.unionByName(d)
-    return out
+
+    def step(laid: LaidOutEdges, ranks: DataFrame) -> DataFrame:
+        moved = pagerank_step(laid, ranks, damping, previous="before")
+        return moved.withColumn("moving", F.abs(F.col("rank") - F.col("before")) > tolerance)
+
+    start = initial_ranks(vertices if vertices is not None else graph_vertices(edges, group), group)
+    return run_until_still(_weighted(edges, group), "src", start, group, step, max_rounds)
 
 
 def rank_sort_keys(rank: str = "rank", vertex: str = "id"):

@@ -17,6 +17,7 @@ from charweave.operators import matching as M
 from charweave.operators.communities import label_propagation
 from charweave.operators.ordering import positions
 from charweave.operators.pagerank import initial_ranks, pagerank, rank_sort_keys
+from charweave.operators.repeats import without_repeats
 from charweave.session import cut_lineage, new_run_dir
 from charweave.sources import lines as LN
 from charweave.sources.tables import read_books, read_name_entries, read_text_lines
@@ -31,17 +32,20 @@ ROUNDS = 5
 def paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct ``line_id`` with non-null text, text unchanged.
 
-    Copies of a line are exact, so the partial aggregation keeps any one of
-    them; the exchange moves at most one row per line and map task.
+    Only the texts of lines that were loaded more than once are shuffled.
     """
     return (
-        read_text_lines(spark, data_dir)
+        without_repeats(read_text_lines(spark, data_dir), "line_id")
         .where(F.col("text").isNotNull())
-        .dropDuplicates(["line_id"])
         .select("line_id", "book_id", "file_path", "line_no", "text", "loaded_at")
     )
 
 
+def line_columns(spark: SparkSession, data_dir: str, *columns) -> DataFrame:
+    """``line_id`` and other short columns of every distinct line; the text is not read."""
+    return read_text_lines(spark, data_dir).select("line_id", *columns).dropDuplicates(["line_id"])
+
+
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trimmed names per book with their words."""
     return LX.clean_names(read_name_entries(spark, data_dir))
@@ -175,7 +179,7 @@ def totals_from_mentions(mention_df: DataFrame) -> DataFrame:
 
 def chapter_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per chapter file; ``first_line`` is the earliest line mentioning the character."""
-    files = paragraphs(spark, data_dir).select("line_id", "file_path", "line_no")
+    files = line_columns(spark, data_dir, "file_path", "line_no")
     return (
         mentions(spark, data_dir)
         .join(files, "line_id")
@@ -191,7 +195,7 @@ def utc_day(ts):
 
 def daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mentions per UTC load day, book and character."""
-    days = paragraphs(spark, data_dir).select("line_id", utc_day(F.col("loaded_at")).alias("day"))
+    days = line_columns(spark, data_dir, utc_day(F.col("loaded_at")).alias("day"))
     return (
         mentions(spark, data_dir)
         .join(days, "line_id")
@@ -202,7 +206,9 @@ def daily_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mention_density_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per book: paragraphs, those with a mention, words, mentions, mentions per 1000 words."""
-    paras = paragraphs(spark, data_dir).select("line_id", "book_id", F.size(raw_pieces(F.col("text"))).alias("words"))
+    # Words are counted before copies of a line are dropped, so that no text moves.
+    lines = read_text_lines(spark, data_dir).where(F.col("text").isNotNull())
+    paras = lines.select("line_id", "book_id", F.size(raw_pieces(F.col("text"))).alias("words")).dropDuplicates(["line_id"])
     per_line = mentions(spark, data_dir).groupBy("line_id").agg(F.sum("n").alias("m"))
     return (
         paras.join(per_line, "line_id", "left")
@@ -221,7 +227,7 @@ def approx_distinct_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct (book, character) pairs mentioned per collection (HyperLogLog++,
     about 1% relative error)."""
     shelves = read_books(spark, data_dir).select("book_id", "collection")
-    characters = mentions(spark, data_dir).select("book_id", "entity").distinct()
+    characters = mentions(spark, data_dir).select("book_id", "entity")
     return (
         characters.join(shelves, "book_id", "left")
         .groupBy("collection")
@@ -229,45 +235,22 @@ def approx_distinct_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_top_characters(
-    spark: SparkSession, data_dir: str, k: int = 100, depth: int = 5, width: int = 1 << 16
-) -> DataFrame:
+def approx_top_characters(spark: SparkSession, data_dir: str, k: int = 100, tracked: int = 10_000) -> DataFrame:
     """Estimate the ``k`` most mentioned characters (book, name) of the corpus.
 
-    A count-min sketch of ``depth`` x ``width`` cells is built from every
-    mention with a grouped sum (its size is fixed, whatever the corpus size),
-    then each distinct character reads its estimate back as the minimum of its
-    cells through a broadcast of the sketch.  Estimates never undercount and
-    overcount by at most ``e * total / width`` with probability
-    ``1 - exp(-depth)``.  Output: ``book_id, entity, estimate`` for the top ``k``
-    estimates, ties by book and name.
+    A sketch keeps ``tracked`` candidates with their counts while the mentions pass by, and
+    sketches of different tasks are merged, so memory does not grow with the number of
+    characters.  Counts are off by at most about ``3.5 / tracked`` of all mentions.
+    Output: ``book_id, entity, estimate``.
     """
-    keyed = mentions(spark, data_dir).select(
-        "book_id",
-        "entity",
-        "n",
-        F.concat_ws("\u0001", F.col("book_id").cast("string"), F.col("entity")).alias("key"),
-    )
-    cells = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-
-    def bucket():
-        return F.pmod(F.xxhash64(F.col("key"), F.col("row")), F.lit(width)).alias("bucket")
-
-    sketch = (
-        keyed.select("key", "n", cells)
-        .select("row", bucket(), "n")
-        .groupBy("row", "bucket")
-        .agg(F.sum("n").alias("cell"))
-    )
-    characters = keyed.select("book_id", "entity", "key").distinct()
-    estimates = (
-        characters.select("book_id", "entity", "key", cells)
-        .select("book_id", "entity", "row", bucket())
-        .join(F.broadcast(sketch), ["row", "bucket"])
-        .groupBy("book_id", "entity")
-        .agg(F.min("cell").cast("long").alias("estimate"))
+    credited = matches(spark, data_dir).where(F.col("entity").isNotNull())
+    named = credited.select(F.concat_ws("\u0001", F.col("book_id").cast("string"), F.col("entity")).alias("name"))
+    top = named.agg(F.expr(f"approx_top_k(name, {k}, {tracked})").alias("top")).select(F.explode("top").alias("t"))
+    return top.select(
+        F.substring_index("t.item", "\u0001", 1).cast("long").alias("book_id"),
+        F.substring_index("t.item", "\u0001", -1).alias("entity"),
+        F.col("t.count").alias("estimate"),
     )
-    return estimates.orderBy(F.desc("estimate"), "book_id", "entity").limit(k)
 
 
 # ---------------------------------------------------------------- graph
@@ -393,7 +376,7 @@ def labelled_graph_from_edges(edge_df: DataFrame, labels: DataFrame) -> DataFram
 
 def book_communities_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five rounds of label propagation per book; the labelled graph (label plus
-    incoming edges per character) is written as text, one folder per book."""
+    incoming edges per character) is written as a table of lines."""
     run = new_run_dir(spark, "book_communities_job", out_dir)
     edge_df = cut_lineage(edges(spark, data_dir))
     labels = cut_lineage(book_labels(edge_df))

@@ -1,8 +1,8 @@
 """Load checks and incremental maintenance of the written tables.
 
-The incremental jobs recompute whole books from all of their rows and swap the
-results into bucketed tables (:mod:`charweave.sources.bucketed`), so running a
-refresh twice, or again after a stop, gives the same tables as running it once.
+The incremental jobs write to versioned tables (:mod:`charweave.sources.versioned`),
+so running a refresh twice, or again after a stop, gives the same tables as running
+it once.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from charweave.operators import graph as G
 from charweave.operators.matching import find_matches, mention_counts
+from charweave.operators.repeats import without_repeats
 from charweave.plans import books as B
 from charweave.session import broadcast_if_small, cut_lineage, new_run_dir
-from charweave.sources.bucketed import read_bucketed, replace_keys, write_bucketed
 from charweave.sources.tables import read_books, read_name_entries, read_text_lines
+from charweave.sources.versioned import VersionedTables
 
 # Default cut-off between the stored state and the rows that arrive later.
 CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -41,13 +42,11 @@ def line_status(spark: SparkSession, data_dir: str) -> DataFrame:
     ``blank_text`` (empty or only white space), else ``ok``.
     """
     lines = read_text_lines(spark, data_dir)
-    per_line = lines.groupBy("line_id").agg(
-        F.first("book_id").alias("book_id"),
-        F.first("file_path").alias("file_path"),
-        F.first("line_no").alias("line_no"),
-        F.first("text").alias("text"),
-        F.first("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("copies"),
+    copies = cut_lineage(lines.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1"))
+    per_line = (
+        without_repeats(lines, "line_id")
+        .join(broadcast_if_small(copies), "line_id", "left")
+        .withColumn("copies", F.coalesce("copies", F.lit(1)).cast("long"))
     )
     known = broadcast_if_small(read_books(spark, data_dir).select("book_id").distinct().withColumn("known", F.lit(True)))
     status = (
@@ -116,39 +115,39 @@ def _pair_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
 class PairCountTable:
     """A per-book pair-count table kept current by upserts.
 
-    ``merged_lines`` records every line whose counts are in the table, so
-    merging the same lines again adds nothing.
+    ``merged_lines`` records every line whose counts are in the table.  It is published
+    together with the counts, so merging the same lines again adds nothing, even after
+    a stop.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self.counts_path = path + "/pair_counts"
-        self.ledger_path = path + "/merged_lines"
+    COUNTS = "book_id long, src string, dst string, cnt long"
+    LINES = "book_id long, line_id long"
 
-    def create(self, lines: DataFrame, entries: DataFrame) -> None:
-        write_bucketed(_pair_counts(lines, entries), self.counts_path)
-        lines.select("line_id").distinct().write.parquet(self.ledger_path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.tables = VersionedTables(spark, path)
 
     def merge(self, lines: DataFrame, entries: DataFrame) -> None:
         """Add the counts of the lines not merged yet; insert new pairs."""
-        ledger = self.spark.read.parquet(self.ledger_path)
-        new_lines = cut_lineage(lines.join(ledger, "line_id", "left_anti"))
-        if new_lines.isEmpty():
+        merged = self.tables.read("merged_lines", self.LINES)
+        new_lines = cut_lineage(lines.select("line_id", "book_id", "text").join(merged, ["book_id", "line_id"], "left_anti"))
+        books = new_lines.select("book_id").distinct()
+        if books.isEmpty():
             return
-        delta = _pair_counts(new_lines, entries)
-        touched = delta.select("book_id").distinct()
-        current = read_bucketed(self.spark, self.counts_path).join(touched, "book_id", "left_semi")
-        merged = (
-            current.unionByName(delta)
-            .groupBy("book_id", "src", "dst")
-            .agg(F.sum("cnt").cast("long").alias("cnt"))
+        # The new counts are used several times.
+        delta = cut_lineage(_pair_counts(new_lines, entries))
+        buckets, pick = self.tables.touched_buckets(books), broadcast_if_small(books)
+
+        def stored(name: str, columns: str) -> DataFrame:
+            return self.tables.read(name, columns, buckets).join(pick, "book_id", "left_semi")
+
+        counts = stored("pair_counts", self.COUNTS).unionByName(delta).groupBy("book_id", "src", "dst")
+        seen = stored("merged_lines", self.LINES).unionByName(new_lines.select("book_id", "line_id").distinct())
+        self.tables.replace(
+            {"pair_counts": counts.agg(F.sum("cnt").cast("long").alias("cnt")), "merged_lines": seen}, books
         )
-        replace_keys(self.spark, self.counts_path, merged, touched)
-        new_lines.select("line_id").distinct().write.mode("append").parquet(self.ledger_path)
 
     def read(self) -> DataFrame:
-        return read_bucketed(self.spark, self.counts_path)
+        return self.tables.read("pair_counts", self.COUNTS)
 
 
 def pair_counts_upsert(
@@ -160,39 +159,38 @@ def pair_counts_upsert(
     lines = read_text_lines(spark, data_dir)
     entries = read_name_entries(spark, data_dir)
     before = F.col("loaded_at") < _ts(cutoff)
-    table.create(lines.where(before), entries)
-    batch = lines.where(~before)
-    table.merge(batch, entries)
-    table.merge(batch, entries)
+    for batch in (lines.where(before), lines.where(~before), lines.where(~before)):
+        table.merge(batch, entries)
     return table.read()
 
 
 # ---------------------------------------------------------------- name list refresh
 
 
+MENTIONS = "book_id long, line_id long, entity string, n long"
+
+
 def name_list_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: dt.datetime = CUTOFF
 ) -> DataFrame:
     """Store mentions extracted with the entries added before ``cutoff``; then
     re-extract only the books whose name list gained entries, replacing their rows."""
-    path = new_run_dir(spark, "name_list_refresh", out_dir) + "/mentions"
+    tables = VersionedTables(spark, new_run_dir(spark, "name_list_refresh", out_dir))
     lines = read_text_lines(spark, data_dir)
     entries = read_name_entries(spark, data_dir)
-    old_entries = entries.where(F.col("added_at") < _ts(cutoff))
-    write_bucketed(mention_counts(find_matches(lines, old_entries)).select("book_id", "line_id", "entity", "n"), path)
-    changed = entries.where(F.col("added_at") >= _ts(cutoff)).select("book_id").distinct()
-    refresh_mentions(spark, path, lines, entries, changed)
-    return read_bucketed(spark, path).select("book_id", "line_id", "entity", "n")
+    refresh_mentions(tables, lines, entries.where(F.col("added_at") < _ts(cutoff)), lines.select("book_id"))
+    refresh_mentions(tables, lines, entries, entries.where(F.col("added_at") >= _ts(cutoff)).select("book_id"))
+    return tables.read("mentions", MENTIONS).select("book_id", "line_id", "entity", "n")
 
 
-def refresh_mentions(spark: SparkSession, path: str, lines: DataFrame, entries: DataFrame, books: DataFrame) -> None:
+def refresh_mentions(tables: VersionedTables, lines: DataFrame, entries: DataFrame, books: DataFrame) -> None:
     """Recompute the mention rows of ``books`` from all their lines and entries."""
     books = cut_lineage(books.select("book_id").distinct())
     pick = broadcast_if_small(books)
     fresh = mention_counts(
         find_matches(lines.join(pick, "book_id", "left_semi"), entries.join(pick, "book_id", "left_semi"))
     ).select("book_id", "line_id", "entity", "n")
-    replace_keys(spark, path, fresh, books)
+    tables.replace({"mentions": fresh}, books)
 
 
 # ---------------------------------------------------------------- corpus refresh
@@ -203,18 +201,14 @@ class CorpusTables:
 
     ``seen_lines`` and ``seen_entries`` list the rows already built in.  A
     refresh rebuilds every book with an unseen line or entry from *all* of its
-    rows, swaps the books' rows into the tables, and only then records the
-    rows as seen; a stop before that point just repeats the same rebuild.
+    rows and publishes all tables at once; after a stop before that, the same
+    refresh is simply run again.
     """
 
-    TABLES = ("mentions", "edges", "ranking", "communities")
+    SEEN = {"seen_lines": "line_id long, book_id long", "seen_entries": "entry_id long, book_id long"}
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def _p(self, name: str) -> str:
-        return f"{self.path}/{name}"
+        self.tables = VersionedTables(spark, path)
 
     def _build(self, lines: DataFrame, entries: DataFrame) -> dict[str, DataFrame]:
         mention_df = cut_lineage(mention_counts(find_matches(lines, entries)).select("book_id", "line_id", "entity", "n"))
@@ -223,34 +217,26 @@ class CorpusTables:
         labels = B.book_labels(edge_df)
         return {"mentions": mention_df, "edges": edge_df, "ranking": ranking, "communities": labels}
 
-    def create(self, lines: DataFrame, entries: DataFrame) -> None:
-        for name, df in self._build(lines, entries).items():
-            write_bucketed(df, self._p(name))
-        lines.select("line_id", "book_id").distinct().write.parquet(self._p("seen_lines"))
-        entries.select("entry_id", "book_id").distinct().write.parquet(self._p("seen_entries"))
-
     def refresh(self, lines: DataFrame, entries: DataFrame) -> int:
-        """Rebuild the books touched by unseen rows; returns how many."""
-        new_lines = lines.select("line_id", "book_id").join(
-            self.spark.read.parquet(self._p("seen_lines")), ["line_id", "book_id"], "left_anti"
-        )
-        new_entries = entries.select("entry_id", "book_id").join(
-            self.spark.read.parquet(self._p("seen_entries")), ["entry_id", "book_id"], "left_anti"
-        )
-        affected = cut_lineage(new_lines.select("book_id").union(new_entries.select("book_id")).distinct())
+        """Rebuild the books touched by unseen rows; returns how many.  The first refresh builds all."""
+        given = {"seen_lines": lines.select("line_id", "book_id"), "seen_entries": entries.select("entry_id", "book_id")}
+        unseen = [
+            rows.join(self.tables.read(name, self.SEEN[name]), rows.columns, "left_anti").select("book_id")
+            for name, rows in given.items()
+        ]
+        affected = cut_lineage(unseen[0].union(unseen[1]).distinct())
         n_affected = affected.count()
         if n_affected == 0:
             return 0
         pick = broadcast_if_small(affected)
         built = self._build(lines.join(pick, "book_id", "left_semi"), entries.join(pick, "book_id", "left_semi"))
-        for name, df in built.items():
-            replace_keys(self.spark, self._p(name), df, affected)
-        cut_lineage(new_lines.distinct()).write.mode("append").parquet(self._p("seen_lines"))
-        cut_lineage(new_entries.distinct()).write.mode("append").parquet(self._p("seen_entries"))
+        # All rows of an affected book are given, so they are also all that has been seen of it.
+        seen = {name: rows.join(pick, "book_id", "left_semi").distinct() for name, rows in given.items()}
+        self.tables.replace(built | seen, affected)
         return n_affected
 
     def read(self, name: str) -> DataFrame:
-        return read_bucketed(self.spark, self._p(name))
+        return self.tables.read(name)
 
     def book_stats(self) -> DataFrame:
         """Per book with a mention: vertices, edges and paragraphs with a mention."""
@@ -275,7 +261,7 @@ def corpus_refresh_job(
     tables = CorpusTables(spark, new_run_dir(spark, "corpus_refresh_job", out_dir))
     lines = read_text_lines(spark, data_dir)
     entries = read_name_entries(spark, data_dir)
-    tables.create(lines.where(F.col("loaded_at") < _ts(cutoff)), entries.where(F.col("added_at") < _ts(cutoff)))
+    tables.refresh(lines.where(F.col("loaded_at") < _ts(cutoff)), entries.where(F.col("added_at") < _ts(cutoff)))
     tables.refresh(lines, entries)
     tables.refresh(lines, entries)
     return tables.book_stats()

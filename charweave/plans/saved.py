@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from charweave.functions.parsing import to_exact_decimal
 from charweave.operators import graph as G
-from charweave.operators.communities import decimal_weight, label_propagation, label_votes, lpa_step as one_lpa_round, lpa_until_stable as lpa_fixpoint
+from charweave.operators.communities import label_propagation, label_votes, lpa_step as one_lpa_round, lpa_until_stable as lpa_fixpoint, voting_edges
 from charweave.operators.ordering import positions
 from charweave.operators.pagerank import pagerank, pagerank_until_converged as pagerank_fixpoint, rank_sort_keys
-from charweave.session import cut_lineage, new_run_dir
+from charweave.session import broadcast_if_small, cut_lineage, new_run_dir
 from charweave.sources import lines as LN
 from charweave.sources.tables import read_table
 
@@ -96,7 +97,7 @@ def saved_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     parsed = parsed_adjacency(spark, data_dir)
     items = LN.adjacency_edges(parsed, GRAPH)
     edges = items.groupBy(*GRAPH, "src", "dst").agg(
-        F.sum("weight").alias("weight"), F.sum(decimal_weight(F.col("weight_text"))).alias("weight_dec")
+        F.sum("weight").alias("weight"), F.sum(to_exact_decimal(F.col("weight_text"))).alias("weight_dec")
     )
     valid = parsed.where(F.col("reason").isNull())
     vertices = (
@@ -217,7 +218,7 @@ def lpa_init(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_propagation_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five rounds of label propagation per saved graph with exact decimal
-    votes; the labelled graph (incoming lists) is written as text per graph."""
+    votes; the labelled graph (incoming lists) is written as a table of lines."""
     run = new_run_dir(spark, "label_propagation_job", out_dir)
     edges, vertices, bad = saved_graph(spark, data_dir)
     _quarantine(bad, run)
@@ -278,7 +279,7 @@ def rank_state_graph(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     own = state.select(*GRAPH, F.col("vertex").alias("id"), "rank")
     dest_only = edges.select(*GRAPH, F.col("dst").alias("id")).distinct().join(own, [*GRAPH, "id"], "left_anti")
     start = own.unionByName(dest_only.withColumn("rank", F.lit(0.0))).join(
-        per_graph.select(*GRAPH, "n_vertices"), GRAPH
+        broadcast_if_small(per_graph.select(*GRAPH, "n_vertices")), GRAPH
     )
     return edges, start, per_graph.select(*GRAPH, "round")
 
@@ -287,7 +288,7 @@ def _resume_pagerank(spark: SparkSession, data_dir: str, rounds: int) -> tuple[D
     edges, start, saved_round = rank_state_graph(parsed_rank_state(spark, data_dir))
     edges = cut_lineage(edges)
     ranks = pagerank(edges, rounds, GRAPH, initial=start)
-    out = ranks.join(saved_round, GRAPH).select(
+    out = ranks.join(broadcast_if_small(saved_round), GRAPH).select(
         *GRAPH, F.col("id").alias("vertex"), "rank", "n_vertices", (F.col("round") + rounds).alias("round")
     )
     return out, edges
@@ -346,7 +347,7 @@ def label_state_graph(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
         F.col("e.id").alias("src"),
         "dst",
         F.col("e.weight").alias("weight"),
-        decimal_weight(F.col("e.weight_text")).alias("weight_dec"),
+        to_exact_decimal(F.col("e.weight_text")).alias("weight_dec"),
     )
     edges = edges.groupBy(*GRAPH, "src", "dst").agg(F.sum("weight").alias("weight"), F.sum("weight_dec").alias("weight_dec"))
     own = state.select(*GRAPH, F.col("vertex").alias("id"), "label")
@@ -358,7 +359,7 @@ def label_state_graph(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
 
 def lpa_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, start, _ = label_state_graph(parsed_label_state(spark, data_dir))
-    return label_votes(edges, start, GRAPH, weight="weight_dec").select(
+    return label_votes(voting_edges(edges, GRAPH, "weight_dec"), start).select(
         *GRAPH, F.col("id").alias("vertex"), "label", F.col("score").cast("decimal(28,16)").alias("score")
     )
 
@@ -367,8 +368,8 @@ def lpa_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one synchronous round on each saved labelled graph."""
     edges, start, saved_round = label_state_graph(parsed_label_state(spark, data_dir))
     return (
-        one_lpa_round(edges, start, GRAPH, weight="weight_dec")
-        .join(saved_round, GRAPH)
+        one_lpa_round(voting_edges(edges, GRAPH, "weight_dec"), start)
+        .join(broadcast_if_small(saved_round), GRAPH)
         .select(*GRAPH, F.col("id").alias("vertex"), "label", (F.col("round") + 1).alias("round"))
     )
 
@@ -381,7 +382,7 @@ def label_propagation_resume_job(spark: SparkSession, data_dir: str, out_dir: st
     edges = cut_lineage(edges)
     labels = label_propagation(edges, RESUME_ROUNDS, GRAPH, weight="weight_dec", initial=start)
     out = cut_lineage(
-        labels.join(saved_round, GRAPH).select(
+        labels.join(broadcast_if_small(saved_round), GRAPH).select(
             *GRAPH, F.col("id").alias("vertex"), "label", (F.col("round") + RESUME_ROUNDS).alias("round")
         )
     )

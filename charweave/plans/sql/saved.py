@@ -69,7 +69,7 @@ validated AS (
 items AS (
   SELECT graph_id, src, regexp_extract(item, '^(.*),([^,]*)$', 1) AS dst,
          CAST(regexp_extract(item, '^(.*),([^,]*)$', 2) AS DOUBLE) AS weight,
-         CAST(regexp_extract(item, '^(.*),([^,]*)$', 2) AS DECIMAL(28,16)) AS weight_dec
+         CAST(regexp_extract(item, '^(.*),([^,]*)$', 2) AS DECIMAL(38,30)) AS weight_dec
   FROM (SELECT graph_id, src, unnest(raw) AS item FROM validated WHERE reason IS NULL)
 ),
 edges AS (
@@ -138,7 +138,7 @@ state_items AS (
   SELECT graph_id, vertex AS dst, unnest(items) AS item FROM label_state
 ),
 state_edges AS (
-  SELECT graph_id, item.id AS src, dst, sum(CAST(item.weight AS DECIMAL(28,16))) AS weight_dec
+  SELECT graph_id, item.id AS src, dst, sum(CAST(item.weight AS DECIMAL(38,30))) AS weight_dec
   FROM state_items GROUP BY 1, 2, 3
 ),
 state_start AS (

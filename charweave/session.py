@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Session settings read by the library (all optional).
 OUTPUT_DIR_CONF = "charweave.output.dir"
 BROADCAST_BYTES_CONF = "charweave.broadcast.maxBytes"
+SCAN_TASKS_CONF = "charweave.scan.tasks"
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
@@ -18,15 +19,25 @@ def _join(base: str, *parts: str) -> str:
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir")
+    """The SQL warehouse, as the fallback for written tables and checkpoints.
+
+    Unless somebody has set it, the warehouse is a folder of the driver's own disk.
+    Executors on other machines would then write their parts to their disks, where
+    nobody finds them, so this is refused on a cluster.
+    """
+    found = spark.conf.get("spark.sql.warehouse.dir")
+    master = spark.sparkContext.master
+    on_cluster = not master.startswith("local") or master.startswith("local-cluster")
+    if on_cluster and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError(f"on a cluster, set spark.checkpoint.dir and {OUTPUT_DIR_CONF} to folders that all machines share")
+    return found
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage.
 
     The cluster's own ``spark.checkpoint.dir`` (or a directory already set on
-    the context) wins.  Only when nothing is set does the library fall back to a
-    folder inside the SQL warehouse, which is shared storage on a cluster.
+    the context) wins; else it is a folder inside the SQL warehouse.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,7 +62,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = _join(checkpoint_dir(spark), "charweave-tables", uuid.uuid4().hex)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    # Remembered for :func:`discard`.
+    table._charweave_path = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete the files of a table made by :func:`cut_lineage` that nothing reads any more."""
+    path = table.__dict__.pop("_charweave_path", None)
+    if path is not None:
+        sc = table.sparkSession.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def output_root(spark: SparkSession) -> str:
@@ -101,16 +124,12 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     return df
 
 
-def spread_narrow_input(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when it has fewer partitions than the
-    cluster has task slots.
+def spread_rows(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of a scan out to as many tasks as ``charweave.scan.tasks`` says.
 
-    A scan yields one task per file split, and a small file of long rows (a
-    corpus of lines) can give far fewer splits than slots, which leaves CPU-bound
-    per-row work on a few tasks.  A large input already has enough splits and
-    is left alone, so the shuffle is only paid where the input is small.
+    A scan has one task per file split.  A small file of long rows can give far fewer
+    splits than the cluster has slots, which leaves costly work per row on a few tasks.
+    By default, and for large inputs, the splits stay as they are and no row moves.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots, *keys)
-    return df
+    tasks = int(df.sparkSession.conf.get(SCAN_TASKS_CONF, "0"))
+    return df.repartition(tasks, *keys) if tasks else df

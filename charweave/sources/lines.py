@@ -39,7 +39,11 @@ from charweave.functions.parsing import (
 EDGE = "struct<id:string,weight:double>"
 
 
-def write_grouped_lines(lines: DataFrame, path: str, group: str, key: str, text: bool = False) -> None:
+def keys_of(group: str | None) -> list[str]:
+    return [] if group is None else [group]
+
+
+def write_grouped_lines(lines: DataFrame, path: str, group: str | None, key: str, text: bool = False) -> None:
     """Write ``group, key, value`` lines clustered by ``group``.
 
     Rows are range-partitioned on ``(group, key)``: each task writes a
@@ -48,17 +52,23 @@ def write_grouped_lines(lines: DataFrame, path: str, group: str, key: str, text:
     tasks.  By default the lines go to a Parquet table ``group, line`` (the
     shape of the saved-state input tables), whose files readers can prune by
     group; with ``text`` they go to plain text files in one folder per group.
+    Lines of a single graph have no ``group`` and always go to plain text files.
     """
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = lines.repartitionByRange(parts, group, key).sortWithinPartitions(group, key)
-    if text:
+    by = [*keys_of(group), key]
+    clustered = lines.repartitionByRange(parts, *by).sortWithinPartitions(*by)
+    if group is None:
+        clustered.select("value").write.text(path)
+    elif text:
         clustered.select(group, "value").write.partitionBy(group).text(path)
     else:
         clustered.select(F.col(group), F.col("value").alias("line")).write.parquet(path)
 
 
-def read_grouped_lines(spark: SparkSession, path: str, group: str, text: bool = False) -> DataFrame:
+def read_grouped_lines(spark: SparkSession, path: str, group: str | None, text: bool = False) -> DataFrame:
     """Read what :func:`write_grouped_lines` wrote -> ``group, line``."""
+    if group is None:
+        return spark.read.text(path).select(F.col("value").alias("line"))
     if text:
         return spark.read.text(path).select(F.col(group).cast("long").alias(group), F.col("value").alias("line"))
     return spark.read.parquet(path).select(group, "line")
@@ -103,16 +113,25 @@ def format_mention_list(entity: Column, n: Column) -> Column:
     return F.concat(checked, F.lit(","), n.cast("string"), F.lit(";"))
 
 
-def write_mention_lines(mentions: DataFrame, path: str, key: str = "line_id") -> None:
-    """Write ``key, entity, n`` as one ``key⇥name,count;name,count;`` line per key."""
+def write_mention_lines(mentions: DataFrame, path: str, key: str = "line_id", with_key: bool = True) -> None:
+    """Write ``key, entity, n`` as one ``key⇥name,count;name,count;`` line per key,
+    or as ``name,count;name,count;`` without the key."""
     lines = mentions.groupBy(key).agg(
         F.array_join(F.array_sort(F.collect_list(format_mention_list(F.col("entity"), F.col("n")))), "").alias("items")
     )
-    lines.select(F.concat(F.col(key).cast("string"), F.lit("\t"), F.col("items")).alias("value")).write.text(path)
+    start = F.concat(F.col(key).cast("string"), F.lit("\t")) if with_key else F.lit("")
+    lines.select(F.concat(start, "items").alias("value")).write.text(path)
 
 
-def read_mention_lines(spark: SparkSession, path: str, key: str = "line_id") -> tuple[DataFrame, DataFrame]:
-    """Read what :func:`write_mention_lines` wrote -> (``key, entity, n``, quarantine)."""
+def read_mention_lines(
+    spark: SparkSession, path: str, key: str = "line_id", with_key: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Read what :func:`write_mention_lines` wrote -> (``key, entity, n``, quarantine).
+
+    Lines without a key are numbered by their place in the files."""
+    if not with_key:
+        raw = spark.read.text(path).select(F.monotonically_increasing_id().alias(key), F.col("value").alias("line"))
+        return parse_mention_lines(raw, [key])
     raw = spark.read.text(path).select(
         F.substring_index("value", "\t", 1).cast("long").alias(key),
         F.regexp_extract("value", r"^[^\t]*\t(.*)\z", 1).alias("line"),
@@ -133,10 +152,10 @@ def format_pair(src: Column, dst: Column, cnt: Column) -> Column:
     return F.concat(F.lit("<"), s, F.lit(","), dst, F.lit(">\t"), cnt.cast("string"))
 
 
-def write_pair_lines(pairs: DataFrame, path: str, group: str = "book_id") -> None:
+def write_pair_lines(pairs: DataFrame, path: str, group: str | None = "book_id") -> None:
     """Write ``group, src, dst, cnt`` as ``<src,dst>⇥cnt`` text lines, one folder per group value."""
     lines = pairs.select(
-        F.col(group), F.col("src").alias("_key"), format_pair(F.col("src"), F.col("dst"), F.col("cnt")).alias("value")
+        *keys_of(group), F.col("src").alias("_key"), format_pair(F.col("src"), F.col("dst"), F.col("cnt")).alias("value")
     )
     write_grouped_lines(lines, path, group, "_key", text=True)
 
@@ -151,9 +170,8 @@ def parse_pair_lines(df: DataFrame, keys: Sequence[str], line: str = "value") ->
     )
 
 
-def read_pair_lines(spark: SparkSession, path: str, group: str = "book_id") -> DataFrame:
-    raw = spark.read.text(path).withColumn(group, F.col(group).cast("long"))
-    return parse_pair_lines(raw, [group])
+def read_pair_lines(spark: SparkSession, path: str, group: str | None = "book_id") -> DataFrame:
+    return parse_pair_lines(read_grouped_lines(spark, path, group, text=True), keys_of(group), "line")
 
 
 # ---------------------------------------------------------------- adjacency lists
@@ -210,11 +228,14 @@ def adjacency_edges(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def format_weighted_list(items: Column, item_sep: str, pair_sep: str = ",", trailing: bool = False) -> Column:
-    """``array<struct<id, weight>>`` -> ``id,weight<sep>id,weight`` with 16-decimal weights."""
+    """``array<struct<id, weight>>`` -> ``id,weight<sep>id,weight`` with 16-decimal weights.
+
+    Readers split an item at its last comma, so names may hold commas unless these also
+    separate the items."""
     formatted = F.transform(
         items,
         lambda i: F.concat(
-            fail_if(i["id"].contains(item_sep) | i["id"].contains(pair_sep), "name cannot be written in a list", i["id"]),
+            fail_if(i["id"].contains(item_sep), "name cannot be written in a list", i["id"]),
             F.lit(pair_sep),
             F.format_string("%.16f", i["weight"]),
             F.lit(item_sep if trailing else ""),
@@ -223,12 +244,14 @@ def format_weighted_list(items: Column, item_sep: str, pair_sep: str = ",", trai
     return F.array_join(formatted, "" if trailing else item_sep)
 
 
-def write_adjacency_lines(adjacency: DataFrame, path: str, group: str, text: bool = False) -> None:
+def write_adjacency_lines(adjacency: DataFrame, path: str, group: str | None, text: bool = False) -> None:
     """``group, src, neighbors`` -> ``src⇥[dst,w|dst,w]`` lines (see :func:`write_grouped_lines`)."""
+    # The source ends at the first bracket.
+    source = fail_if(F.col("src").contains("["), "name cannot be written in front of an adjacency list", F.col("src"))
     value = F.concat(
-        F.col("src"), F.lit("\t["), format_weighted_list(F.col("neighbors"), "|"), F.lit("]")
+        source, F.lit("\t["), format_weighted_list(F.col("neighbors"), "|"), F.lit("]")
     )
-    write_grouped_lines(adjacency.select(F.col(group), F.col("src").alias("_key"), value.alias("value")), path, group, "_key", text)
+    write_grouped_lines(adjacency.select(*keys_of(group), F.col("src").alias("_key"), value.alias("value")), path, group, "_key", text)
 
 
 # ---------------------------------------------------------------- rank state
@@ -264,14 +287,14 @@ def format_rank_state(vertex: Column, rank: Column, n: Column, neighbors: Column
     )
 
 
-def write_rank_state(state: DataFrame, path: str, group: str, text: bool = False) -> None:
+def write_rank_state(state: DataFrame, path: str, group: str | None, text: bool = False) -> None:
     """``group, vertex, rank, n_vertices, neighbors`` -> rank-state lines (see :func:`write_grouped_lines`)."""
     value = format_rank_state(F.col("vertex"), F.col("rank"), F.col("n_vertices"), F.col("neighbors"))
-    write_grouped_lines(state.select(F.col(group), F.col("vertex").alias("_key"), value.alias("value")), path, group, "_key", text)
+    write_grouped_lines(state.select(*keys_of(group), F.col("vertex").alias("_key"), value.alias("value")), path, group, "_key", text)
 
 
-def read_rank_state(spark: SparkSession, path: str, group: str, text: bool = False) -> DataFrame:
-    return parse_rank_state(read_grouped_lines(spark, path, group, text), [group])
+def read_rank_state(spark: SparkSession, path: str, group: str | None, text: bool = False) -> DataFrame:
+    return parse_rank_state(read_grouped_lines(spark, path, group, text), keys_of(group))
 
 
 # ---------------------------------------------------------------- labelled graph
@@ -306,8 +329,10 @@ def parse_label_state(df: DataFrame, keys: Sequence[str], line: str = "line") ->
 
 
 def format_label_state(vertex: Column, label: Column, incoming: Column) -> Column:
+    # The label starts at the last bracket in front of the first tab.
+    unwritable = vertex.contains("\t") | label.contains("[") | label.contains("\t")
     return F.concat(
-        fail_if(vertex.contains("[") | vertex.contains("\t"), "name cannot be written in a labelled graph", vertex),
+        fail_if(unwritable, "name cannot be written in a labelled graph", vertex),
         F.lit("["),
         label,
         F.lit("]\t"),
@@ -315,38 +340,38 @@ def format_label_state(vertex: Column, label: Column, incoming: Column) -> Colum
     )
 
 
-def write_label_state(state: DataFrame, path: str, group: str, text: bool = False) -> None:
+def write_label_state(state: DataFrame, path: str, group: str | None, text: bool = False) -> None:
     """``group, vertex, label, incoming`` -> labelled-graph lines (see :func:`write_grouped_lines`)."""
     value = format_label_state(F.col("vertex"), F.col("label"), F.col("incoming"))
-    write_grouped_lines(state.select(F.col(group), F.col("vertex").alias("_key"), value.alias("value")), path, group, "_key", text)
+    write_grouped_lines(state.select(*keys_of(group), F.col("vertex").alias("_key"), value.alias("value")), path, group, "_key", text)
 
 
-def read_label_state(spark: SparkSession, path: str, group: str, text: bool = False) -> DataFrame:
-    return parse_label_state(read_grouped_lines(spark, path, group, text), [group])
+def read_label_state(spark: SparkSession, path: str, group: str | None, text: bool = False) -> DataFrame:
+    return parse_label_state(read_grouped_lines(spark, path, group, text), keys_of(group))
 
 
 # ---------------------------------------------------------------- ranking
 
 
-def write_ranking(ranks: DataFrame, path: str, group: str) -> None:
+def write_ranking(ranks: DataFrame, path: str, group: str | None) -> None:
     """Write ``group, vertex, rank, pos`` as ``name⇥rank`` lines: one file per
     group value, lines in ``pos`` order.
 
     The partition count is given explicitly so that adaptive execution keeps
     the groups spread over that many tasks instead of merging small ones into
-    a single task that would create every group's file in turn.
+    a single task that would create every group's file in turn.  A ranking without
+    a group is written by several tasks, as numbered files that follow each other.
     """
     parts = int(ranks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (
-        ranks.repartition(parts, F.col(group))
-        .sortWithinPartitions(group, "pos")
-        .select(F.col(group), F.concat(F.col("vertex"), F.lit("\t"), F.col("rank").cast("string")).alias("value"))
-        .write.partitionBy(group)
-        .text(path)
-    )
+    value = F.concat(F.col("vertex"), F.lit("\t"), F.col("rank").cast("string")).alias("value")
+    if group is None:
+        ranks.repartitionByRange(parts, "pos").sortWithinPartitions("pos").select(value).write.text(path)
+        return
+    ordered = ranks.repartition(parts, F.col(group)).sortWithinPartitions(group, "pos")
+    ordered.select(F.col(group), value).write.partitionBy(group).text(path)
 
 
-def read_ranking(spark: SparkSession, path: str, group: str) -> DataFrame:
+def read_ranking(spark: SparkSession, path: str, group: str | None) -> DataFrame:
     """Read ranking files back: ``group, vertex, rank, pos`` with ``pos`` the
     line's 1-based place within its group's file.
 
@@ -356,9 +381,9 @@ def read_ranking(spark: SparkSession, path: str, group: str) -> DataFrame:
     from charweave.operators.ordering import positions
 
     raw = spark.read.text(path).select(
-        F.col(group).cast("long").alias(group),
+        *[F.col(g).cast("long").alias(g) for g in keys_of(group)],
         F.monotonically_increasing_id().alias("_row"),
         F.regexp_extract("value", r"^(.*)\t([^\t]*)\z", 1).alias("vertex"),
         F.regexp_extract("value", r"^(.*)\t([^\t]*)\z", 2).cast("double").alias("rank"),
     )
-    return positions(raw, [group], [F.col("_row").asc()]).drop("_row")
+    return positions(raw, keys_of(group), [F.col("_row").asc()]).drop("_row")

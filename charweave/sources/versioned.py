@@ -1,0 +1,130 @@
+"""Tables that are updated together, key by key, and survive a stop at any moment.
+
+Rows lie in hash buckets of a key.  An update writes the touched buckets to a new folder
+and then publishes them with one small version file, which is put in place by a rename.
+A reader sees either the tables before an update or all of them after it.  What a stopped
+update has left behind is never read, and running it again gives the same tables.
+
+The version file also holds what must agree with the data: the number of buckets, the
+columns of each table, and the last applied batch.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from charweave.session import broadcast_if_small, cut_lineage
+
+BUCKETS = 64
+BUCKET = "_bucket"
+
+
+@dataclass
+class Version:
+    number: int
+    buckets: int
+    batch: int | None = None
+    # For each table its schema, and for each bucket with rows the folder that holds them.
+    schemas: dict[str, dict] = field(default_factory=dict)
+    folders: dict[str, dict[str, str]] = field(default_factory=dict)
+
+
+class VersionedTables:
+    """Tables under ``path`` that share the column ``key``.
+
+    ``buckets`` counts for new tables only.  An update rewrites whole buckets, so a table
+    with many keys should have many.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str = "book_id", buckets: int = BUCKETS):
+        self.spark, self.path, self.key, self.buckets = spark, path.rstrip("/"), key, buckets
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    # ------------------------------------------------------------ versions
+
+    def version(self) -> Version:
+        """The latest version; number 0, without tables, if there is none."""
+        folder = self._path(self.path + "/versions")
+        files = self._fs.listStatus(folder) if self._fs.exists(folder) else []
+        names = [f.getPath().getName() for f in files]
+        numbers = [int(n.removesuffix(".json")) for n in names if n.endswith(".json") and not n.startswith(".")]
+        if not numbers:
+            return Version(0, self.buckets)
+        text = self.spark.read.text(f"{self.path}/versions/{max(numbers):012}.json", wholetext=True).first()[0]
+        return Version(**json.loads(text))
+
+    def _publish(self, version: Version) -> None:
+        name = f"{version.number:012}.json"
+        draft = self._path(f"{self.path}/versions/.{uuid.uuid4().hex}")
+        out = self._fs.create(draft, False)
+        out.write(json.dumps(version.__dict__).encode())
+        out.close()
+        if not self._fs.rename(draft, self._path(f"{self.path}/versions/{name}")):
+            raise RuntimeError(f"version {version.number} of {self.path} was published by another job")
+
+    # ------------------------------------------------------------ rows
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(buckets)).cast("int")
+
+    def read(self, name: str, columns: str | T.StructType | None = None, buckets: set[int] | None = None) -> DataFrame:
+        """The rows of a table, of some ``buckets`` only if given.  ``columns`` describes a table
+        that may not exist yet."""
+        version = self.version()
+        if name not in version.schemas:
+            if columns is None:
+                raise ValueError(f"{self.path} has no table {name}")
+            return self.spark.createDataFrame([], columns)
+        schema = T.StructType.fromJson(version.schemas[name])
+        paths = [f"{self.path}/{p}" for b, p in version.folders[name].items() if buckets is None or int(b) in buckets]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def touched_buckets(self, keys: DataFrame) -> set[int]:
+        """The numbers of the buckets that hold ``keys``; there are only so many."""
+        return {r[0] for r in keys.select(self._bucket(self.version().buckets)).distinct().collect()}
+
+    def replace(self, tables: dict[str, DataFrame], keys: DataFrame, batch: int | None = None) -> None:
+        """Replace all rows of ``keys`` (a DataFrame with the key column) in all ``tables`` at once.
+
+        Each DataFrame holds the complete new rows of these keys; a key without rows
+        disappears.  Rows of other keys stay as they are.
+        """
+        version = self.version()
+        keys = cut_lineage(keys.select(self.key).distinct())
+        buckets = self.touched_buckets(keys)
+        gone = broadcast_if_small(keys)
+        new = Version(version.number + 1, version.buckets, batch if batch is not None else version.batch)
+        new.schemas, new.folders = dict(version.schemas), {n: dict(f) for n, f in version.folders.items()}
+        for name, rows in tables.items():
+            if name in version.schemas:
+                others = self.read(name, buckets=buckets).join(gone, self.key, "left_anti")
+                rows = others.unionByName(rows.select(others.columns))
+            folder = f"data/{uuid.uuid4().hex}"
+            bucketed = rows.withColumn(BUCKET, self._bucket(version.buckets))
+            bucketed.write.partitionBy(BUCKET).parquet(f"{self.path}/{folder}")
+            new.schemas[name] = rows.schema.jsonValue()
+            kept = {b: f for b, f in new.folders.get(name, {}).items() if int(b) not in buckets}
+            written = [f.getPath().getName() for f in self._fs.listStatus(self._path(f"{self.path}/{folder}"))]
+            found = {n.split("=")[1]: f"{folder}/{n}" for n in written if n.startswith(BUCKET + "=")}
+            new.folders[name] = kept | found
+        self._publish(new)
+
+    def add(self, name: str, amounts: DataFrame, keys: list[str], sums: list[str], batch: int) -> None:
+        """Add ``sums`` into the rows with equal ``keys``, or insert them; every ``batch`` counts once."""
+        last = self.version().batch
+        if last is not None and last >= batch:
+            return
+        amounts = cut_lineage(amounts.select(*keys, *sums))
+        touched = amounts.select(self.key).distinct()
+        stored = self.read(name, amounts.schema, self.touched_buckets(touched))
+        stored = stored.join(broadcast_if_small(touched), self.key, "left_semi")
+        merged = stored.unionByName(amounts).groupBy(*keys).agg(*[F.sum(c).cast("long").alias(c) for c in sums])
+        self.replace({name: merged}, touched, batch)

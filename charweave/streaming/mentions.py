@@ -8,8 +8,8 @@ Plan per micro-batch:
    is set, because no row may be dropped for lateness.
 2. ``foreachBatch``: the new lines of the batch go through the same batch
    matcher as the batch jobs, are summarised (mention totals or pair counts),
-   and the sums are upserted into a bucketed table with
-   :func:`charweave.sources.bucketed.add_into`, exactly once per batch id.
+   and the sums are added into a versioned table
+   (:mod:`charweave.sources.versioned`), exactly once per batch id.
 
 The result table after the stream has drained equals the batch computation
 over the whole table.
@@ -26,8 +26,8 @@ from pyspark.sql.streaming import StreamingQuery
 from charweave.operators import graph as G
 from charweave.operators.matching import build_index, accept_hits, find_hits, mention_counts
 from charweave.session import cut_lineage, new_run_dir
-from charweave.sources.bucketed import APPLIED, add_into, read_bucketed
 from charweave.sources.tables import SCHEMAS, read_name_entries, table_path
+from charweave.sources.versioned import VersionedTables
 
 Summary = Callable[[DataFrame], DataFrame]
 
@@ -59,7 +59,9 @@ def start_running_totals(
     """Start the stream over ``lines`` (a streaming ``text_lines`` DataFrame).
 
     ``entries`` is the static name list; ``table`` receives the running sums;
-    ``checkpoint`` holds the stream's offsets and de-duplication state.
+    ``checkpoint`` holds the stream's offsets and de-duplication state.  That state has
+    every line id; set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB
+    provider to keep it on disk instead of in the executors' memory.
     """
     spark = lines.sparkSession
     summarise, keys, sums = summary
@@ -68,7 +70,7 @@ def start_running_totals(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = cut_lineage(batch.select("line_id", "book_id", "text"))
         mentions = mention_counts(accept_hits(find_hits(fresh, index)))
-        add_into(spark, table, summarise(mentions), keys, sums, batch_id)
+        VersionedTables(spark, table).add("totals", summarise(mentions), keys, sums, batch_id)
 
     deduped = lines.select("line_id", "book_id", "text").dropDuplicates(["line_id"])
     writer = deduped.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -77,10 +79,10 @@ def start_running_totals(
 
 
 def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
-    return read_bucketed(spark, table).drop(APPLIED)
+    return VersionedTables(spark, table).read("totals")
 
 
-def text_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def text_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """``text_lines`` parquet read as a stream with the fixed schema.
 
     ``path`` is a folder that new files arrive in, or a glob pattern.

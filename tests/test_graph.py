@@ -1,12 +1,16 @@
+import os
 import random
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from charweave.functions.parsing import to_exact_decimal
 from charweave.operators import graph as G
-from charweave.operators.communities import label_propagation, lpa_step
-from charweave.operators.pagerank import pagerank
+from charweave.operators.communities import label_propagation, lpa_step, voting_edges
+from charweave.operators.pagerank import pagerank, pagerank_step
+from charweave.operators.rounds import lay_out
+from charweave.session import checkpoint_dir
 from tests import models
 
 MENTIONS = "line_id long, book_id long, entity string, n long"
@@ -103,15 +107,57 @@ def test_label_propagation_ties_go_to_the_smallest_label_with_exact_decimals(spa
     edges = [("u", "a", "0.1"), ("u", "b", "0.2"), ("u", "c", "0.3")]
     labels = [("u", "u"), ("a", "x"), ("b", "x"), ("c", "w")]
     edge_df = spark.createDataFrame(edges, "src string, dst string, w string").select(
-        "src", "dst", F.col("w").cast("decimal(28,16)").alias("weight")
+        "src", "dst", to_exact_decimal(F.col("w")).alias("weight")
     )
     label_df = spark.createDataFrame(labels, "id string, label string")
-    got = {r.id: r.label for r in lpa_step(edge_df, label_df).collect()}
+    got = {r.id: r.label for r in lpa_step(voting_edges(edge_df), label_df).collect()}
     assert got == {"u": "w", "a": "x", "b": "x", "c": "w"}
     exact = {(u, v): Fraction(w) for u, v, w in edges}
     assert models.label_propagation(exact, ["u", "a", "b", "c"], 1, dict(labels))["u"] == "w"
 
 
+def test_weights_that_differ_in_the_last_digit_decide(spark):
+    rows = [("u", "a", "0.49999999999999996"), ("u", "z", "0.50000000000000004"), ("v", "z", "6.25E-4"), ("v", "a", "0.000625")]
+    edge_df = spark.createDataFrame(rows, "src string, dst string, w string").withColumn("weight", to_exact_decimal(F.col("w")))
+    got = {r.id: r.label for r in label_propagation(edge_df, 1).collect()}
+    assert got["u"] == "z" and got["v"] == "a"
+    too_long = edge_df.limit(1).withColumn("weight", to_exact_decimal(F.lit("1e-31")))
+    with pytest.raises(Exception, match="digits after the point"):
+        too_long.collect()
+
+
+def test_hub_edges_are_dealt_out_and_rounds_move_only_states(spark, capsys):
+    edge_df = spark.range(2000).selectExpr("'hub' src", "string(id) dst", "1 / 2000 weight").union(
+        spark.createDataFrame([("1", "hub", 1.0)], "src string, dst string, weight double")
+    )
+    laid = lay_out(edge_df, [], "src", most=100)
+    parts = laid.edges.where("src = 'hub'").select(F.spark_partition_id().alias("p")).distinct().count()
+    assert parts > 3
+    state = spark.createDataFrame([("hub", 0.5, 2001), ("1", 0.5, 2001), ("7", 0.0, 2001)], "id string, rank double, n_vertices long")
+    moved = pagerank_step(laid, state)
+    got = {r.id: r.rank for r in moved.collect()}
+    assert got["hub"] == pytest.approx(0.15 / 2001 + 0.85 * 0.5) and got["7"] == pytest.approx(0.15 / 2001 + 0.85 * 0.5 / 2000)
+    capsys.readouterr()
+    # The tables of this test are small enough to broadcast; large ones are not.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    laid.join(state).explain()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    # Nothing but the in-memory scan lies below the join on the side of the edges.
+    edge_side = plan.split("Join", 1)[1].split("InMemoryTableScan", 1)[0]
+    assert "Exchange" not in edge_side
+    laid.release()
+
+
+def test_rounds_leave_no_folders_behind(spark):
+    folder = checkpoint_dir(spark).removeprefix("file:") + "/charweave-tables"
+    edge_df = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, weight double")
+    before = len(os.listdir(folder)) if os.path.isdir(folder) else 0
+    pagerank(edge_df, 12).collect()
+    assert len(os.listdir(folder)) - before <= 4
+
+
 def test_two_vertices_swap_labels(spark):
     edge_df = spark.createDataFrame([("a", "b", 1), ("b", "a", 1)], "src string, dst string, cnt long")
     for k, want in [(1, {"a": "b", "b": "a"}), (2, {"a": "a", "b": "b"})]:

@@ -1,0 +1,111 @@
+import datetime as dt
+
+import pytest
+
+from charweave.plans.maintenance import CorpusTables, PairCountTable
+from charweave.sources.tables import SCHEMAS
+from charweave.sources.versioned import VersionedTables
+
+ROWS = "book_id long, n long"
+T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+ENTRIES = [(i, book, name, T0) for i, (book, name) in enumerate([(1, "Ada"), (1, "Pip"), (1, "Zed"), (2, "Ben"), (2, "Lee")])]
+LINES = [(1, 1, "Ada met Pip."), (2, 1, "Pip, Ada and Ada"), (3, 2, "Ben! Lee?"), (4, 2, "Nobody"), (5, 1, "Ada, Zed")]
+
+
+class Stopped(Exception):
+    pass
+
+
+def _lines(spark, ids):
+    rows = [(i, b, f"c/b{b}/ch1.txt", i, text, T0) for i, b, text in LINES if i in ids]
+    return spark.createDataFrame(rows, SCHEMAS["text_lines"])
+
+
+def _entries(spark, rows=ENTRIES):
+    return spark.createDataFrame(rows, SCHEMAS["name_entries"])
+
+
+@pytest.fixture()
+def stops(monkeypatch):
+    """Makes the publication of versions fail while set."""
+    state = {"on": False}
+    publish = VersionedTables._publish
+
+    def maybe(self, version):
+        if state["on"]:
+            raise Stopped
+        publish(self, version)
+
+    monkeypatch.setattr(VersionedTables, "_publish", maybe)
+    return state
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_other_keys_and_old_readers_are_left_alone(spark, scratch_dir):
+    tables = VersionedTables(spark, scratch_dir + "/t", buckets=2)
+    tables.replace({"a": spark.createDataFrame([(i, i) for i in range(20)], ROWS)}, spark.range(20).toDF("book_id"))
+    old = tables.read("a")
+    # The number of buckets is the table's own.
+    later = VersionedTables(spark, scratch_dir + "/t", buckets=7)
+    later.replace({"a": spark.createDataFrame([(3, 30), (3, 31)], ROWS)}, spark.createDataFrame([(3,), (4,)], "book_id long"))
+    assert _rows(later.read("a")) == sorted([(i, i) for i in range(20) if i not in (3, 4)] + [(3, 30), (3, 31)])
+    assert _rows(old) == [(i, i) for i in range(20)]
+
+
+def test_empty_tables_are_read_back(spark, scratch_dir):
+    tables = VersionedTables(spark, scratch_dir + "/t")
+    nothing = spark.createDataFrame([], ROWS)
+    tables.add("a", nothing, ["book_id"], ["n"], batch=0)
+    assert tables.read("a").count() == 0
+    tables.add("a", spark.createDataFrame([(1, 2)], ROWS), ["book_id"], ["n"], batch=1)
+    assert _rows(tables.read("a")) == [(1, 2)]
+    with pytest.raises(ValueError):
+        tables.read("b")
+
+
+def test_a_batch_counts_once_whenever_it_stops(spark, scratch_dir, stops):
+    tables = VersionedTables(spark, scratch_dir + "/t")
+    for batch in range(3):
+        amounts = spark.createDataFrame([(1, 1), (batch, 10)], ROWS)
+        stops["on"] = True
+        with pytest.raises(Stopped):
+            tables.add("a", amounts, ["book_id"], ["n"], batch)
+        stops["on"] = False
+        for _ in range(2):
+            tables.add("a", amounts, ["book_id"], ["n"], batch)
+    assert _rows(tables.read("a")) == [(0, 10), (1, 13), (2, 10)]
+
+
+def test_pair_counts_survive_a_stop(spark, scratch_dir, stops):
+    table, whole = PairCountTable(spark, scratch_dir + "/t"), PairCountTable(spark, scratch_dir + "/whole")
+    # The first batch has no pair at all.
+    for ids in ({4}, {1, 3}, {1, 2, 3, 5}):
+        stops["on"] = True
+        with pytest.raises(Stopped):
+            table.merge(_lines(spark, ids), _entries(spark))
+        stops["on"] = False
+        table.merge(_lines(spark, ids), _entries(spark))
+    whole.merge(_lines(spark, {1, 2, 3, 4, 5}), _entries(spark))
+    assert _rows(table.read()) == _rows(whole.read())
+    assert (1, "Ada", "Pip", 6) in _rows(table.read())
+
+
+def test_refresh_survives_a_stop_and_leaves_other_books(spark, scratch_dir, stops):
+    tables = CorpusTables(spark, scratch_dir + "/t")
+    tables.refresh(_lines(spark, {1, 3, 4}), _entries(spark))
+    book_2 = [f for b, f in tables.tables.version().folders["edges"].items()]
+    stops["on"] = True
+    with pytest.raises(Stopped):
+        tables.refresh(_lines(spark, {1, 2, 3, 4, 5}), _entries(spark))
+    stops["on"] = False
+    assert _rows(tables.read("mentions").select("line_id").distinct()) == [(1,), (3,)]
+    assert tables.refresh(_lines(spark, {1, 2, 3, 4, 5}), _entries(spark)) == 1
+    assert tables.refresh(_lines(spark, {1, 2, 3, 4, 5}), _entries(spark)) == 0
+    fresh = CorpusTables(spark, scratch_dir + "/fresh")
+    fresh.refresh(_lines(spark, {1, 2, 3, 4, 5}), _entries(spark))
+    for name in ("mentions", "edges", "communities"):
+        assert _rows(tables.read(name)) == _rows(fresh.read(name))
+    assert set(book_2) & set(tables.tables.version().folders["edges"].values())
