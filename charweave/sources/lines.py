@@ -373,17 +373,17 @@ def write_ranking(ranks: DataFrame, path: str, group: str | None) -> None:
 
 def read_ranking(spark: SparkSession, path: str, group: str | None) -> DataFrame:
     """Read ranking files back: ``group, vertex, rank, pos`` with ``pos`` the
-    line's 1-based place within its group's file.
+    line's 1-based place within its group's files.
 
-    A large file is read as several splits; splits of one file are packed into
-    partitions in offset order, so the partition-major row id follows the file.
+    Spark reads files and their splits in any order, so lines are put in order by file
+    name, split and place within the split.
     """
     from charweave.operators.ordering import positions
 
     raw = spark.read.text(path).select(
         *[F.col(g).cast("long").alias(g) for g in keys_of(group)],
-        F.monotonically_increasing_id().alias("_row"),
+        F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("_place"),
         F.regexp_extract("value", r"^(.*)\t([^\t]*)\z", 1).alias("vertex"),
         F.regexp_extract("value", r"^(.*)\t([^\t]*)\z", 2).cast("double").alias("rank"),
     )
-    return positions(raw, keys_of(group), [F.col("_row").asc()]).drop("_row")
+    return positions(raw, keys_of(group), [F.col("_place").asc()]).drop("_place")
