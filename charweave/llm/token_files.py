@@ -28,6 +28,7 @@ from charweave.sources.tables import read_table
 MAX_BITS = 20
 CHECKPOINT = 128
 BLOCK_IDS = 1 << 17
+COUNTED_IDS = 1 << 20
 END_ID = 0
 BLOCK_SCHEMA = (
     "file int, first long, doc_ids array<long>, lengths array<int>, sizes array<int>, offsets array<int>, data binary"
@@ -113,18 +114,32 @@ class Code:
         return out
 
 
-def _bytes(*groups: bytes) -> np.ndarray:
-    found = np.zeros(256, bool)
-    found[np.frombuffer(b"".join(groups), np.uint8)] = True
-    return found
+# Kinds of bytes in UTF-8 text, as bits.
+SPACE, LINE_END, WHITE_SPACE, LETTER, PUNCTUATION, FIRST_C3, NO_LETTER_AFTER_C3, BEYOND_ASCII = (1 << i for i in range(8))
 
 
-WHITE_SPACE = _bytes(b" \t\n\x0b\x0c\r")
-LETTERS = _bytes(bytes(range(65, 91)), bytes(range(97, 123)))
-# ASCII punctuation without the apostrophe, which can begin an English ending such as 's.
-PUNCTUATION = _bytes(b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')
-# First bytes of characters that may be white space beyond ASCII.
-MAYBE_SPACE = _bytes(b"\xc2\xe1\xe2\xe3")
+def _kinds() -> np.ndarray:
+    kinds = np.zeros(256, np.uint8)
+    groups = {
+        SPACE: b" ",
+        LINE_END: b"\n",
+        WHITE_SPACE: b" \t\n\x0b\x0c\r",
+        LETTER: b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
+        # Without the apostrophe, which can begin an English ending such as 's.
+        PUNCTUATION: b'!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~',
+        FIRST_C3: b"\xc3",
+        # The signs for times and divided by are the only characters from C3 80 on that are no letters.
+        NO_LETTER_AFTER_C3: b"\x97\xb7",
+        BEYOND_ASCII: bytes(range(128, 256)),
+    }
+    for kind, members in groups.items():
+        kinds[np.frombuffer(members, np.uint8)] |= kind
+    # First bytes of characters that may be white space beyond ASCII.
+    kinds[np.frombuffer(b"\xc2\xe1\xe2\xe3", np.uint8)] |= WHITE_SPACE
+    return kinds
+
+
+KINDS = _kinds()
 
 
 def word_starts(data: np.ndarray) -> np.ndarray:
@@ -133,11 +148,18 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     These are the last space before a word, punctuation after a letter, and a letter after
     a single line end.  There are more such places, but these suffice to find most words again.
     """
-    before = np.concatenate([np.zeros(2, np.uint8), data])[:-2], np.concatenate([np.zeros(1, np.uint8), data])[:-1]
-    after = np.append(data[1:], np.uint8(32))
-    letter = LETTERS[before[1]] | ((before[0] == 0xC3) & (before[1] != 0x97) & (before[1] != 0xB7))
-    line = (before[1] == 10) & ~WHITE_SPACE[before[0]] & ~MAYBE_SPACE[before[0]] & (before[0] < 0x80)
-    return ((data == 32) & ~WHITE_SPACE[after] & ~MAYBE_SPACE[after]) | (PUNCTUATION[data] & letter) | (LETTERS[data] & line)
+    kinds = np.zeros(len(data) + 3, np.uint8)
+    np.take(KINDS, data, out=kinds[2:-1])
+    kinds[-1] = WHITE_SPACE
+    before_last, before, here, after = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
+    accented = ((before_last & FIRST_C3) != 0) & ((before & NO_LETTER_AFTER_C3) == 0)
+    after_letter = ((before & LETTER) != 0) | accented
+    after_line = ((before & LINE_END) != 0) & ((before_last & (WHITE_SPACE | BEYOND_ASCII)) == 0)
+    return (
+        (((here & SPACE) != 0) & ((after & WHITE_SPACE) == 0))
+        | (((here & PUNCTUATION) != 0) & after_letter)
+        | (((here & LETTER) != 0) & after_line)
+    )
 
 
 class WordTokenizer(WordCache):
@@ -156,13 +178,15 @@ class WordTokenizer(WordCache):
         """A word of letters only needs the tokenizer's model; others go through all its steps."""
         found: list = [None] * len(words)
         plain = [i for i, w in enumerate(words) if w.removeprefix(" ").isalpha()]
-        if plain:
-            # The tokenizer's own letters for bytes; a line end becomes the one between the words.
-            line_end = self.to_letters.pre_tokenize_str("\n")[0][0]
-            letters = self.to_letters.pre_tokenize_str("\n".join([words[i] for i in plain]))[0][0].split(line_end)
-            model = self.tokenizer.model
-            for i, word in zip(plain, letters, strict=True):
-                found[i] = [t.id for t in model.tokenize(word)]
+        # The tokenizer has a letter of its own for every byte; those of ASCII letters are the same.
+        space, line_end = (self.to_letters.pre_tokenize_str(c)[0][0] for c in " \n")
+        letters = {i: words[i].replace(" ", space) for i in plain if words[i].isascii()}
+        if others := [i for i in plain if i not in letters]:
+            joined = self.to_letters.pre_tokenize_str("\n".join([words[i] for i in others]))[0][0]
+            letters.update(zip(others, joined.split(line_end), strict=True))
+        tokenize = self.tokenizer.model.tokenize
+        for i, word in letters.items():
+            found[i] = [t.id for t in tokenize(word)]
         other = [i for i, ids in enumerate(found) if ids is None]
         for i, encoding in zip(other, self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False), strict=True):
             found[i] = encoding.ids
@@ -208,8 +232,10 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in _ids(batch):
-                part = np.bincount(ids, minlength=len(total))
+            # Counted together: a count per text would fill an array of all ids each time.
+            every = _ids(batch)
+            for start, stop in _groups([len(i) for i in every], COUNTED_IDS):
+                part = np.bincount(np.concatenate(every[start:stop]), minlength=len(total))
                 part[: len(total)] += total
                 total = part
         found = np.flatnonzero(total)
