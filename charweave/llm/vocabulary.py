@@ -29,7 +29,7 @@ def slices(texts: Sequence[str], max_chars: int = SLICE_CHARS) -> Iterator[Seque
 
 
 class WordNumbers:
-    """Numbers words in the order of their first sight.  Starts again before it outgrows ``max_words``."""
+    """Numbers words in the order of their first sight.  Users clear it when it holds more than ``max_words``."""
 
     def __init__(self, max_words: int = 400_000):
         self.max_words = max_words
@@ -40,10 +40,6 @@ class WordNumbers:
         self.number.default_factory = self.number.__len__
         self.known = 0
 
-    def make_room(self) -> None:
-        if len(self.number) > self.max_words:
-            self.clear()
-
     def numbers(self, words: list[str]) -> np.ndarray:
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
