@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 # form feed, carriage return) and the characters . , " ? !
 SEPARATOR_RUN = r'[\s.,"?!]+'
 TRAILING_SEPARATORS = r'[\s.,"?!]+\z'
-# Characters that survive cleaning: ASCII letters and the hyphen.
-NOT_NAME_CHAR = r"[^A-Za-z-]"
 WHITE_SPACE_RUN = r"\s+"
 
 
@@ -30,10 +28,6 @@ def raw_pieces(text: Column) -> Column:
     )
 
 
-def clean_piece(piece: Column) -> Column:
-    return F.regexp_replace(piece, NOT_NAME_CHAR, "")
-
-
 # Marks a piece that cleaning empties; it cannot equal a dictionary word.
 EMPTIED = "\u0001"
 # A whole piece of characters that cleaning deletes (neither a name character nor

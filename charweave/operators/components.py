@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from charweave.session import broadcast_if_small, cut_lineage
+from charweave.session import broadcast_if_small, cut_lineage, discard
 
 # Renaming tables up to this size are broadcast, larger ones are joined by shuffle.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -20,16 +20,18 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 
 def _follow(parents: DataFrame) -> DataFrame:
     """Replace every parent by the end of its chain.  ``parents``: ``vertex``, ``parent`` (smaller)."""
+    before = None
     while True:
         up = parents.select(F.col("vertex").alias("parent"), F.col("parent").alias("above"))
-        parents = cut_lineage(
+        table = cut_lineage(
             parents.join(broadcast_if_small(up, BROADCAST_BYTES), "parent", "left").select(
                 "vertex", F.coalesce("above", "parent").alias("parent"), F.col("above").isNotNull().alias("moved")
             )
         )
-        moved = parents.where("moved").limit(1).count()
-        parents = parents.drop("moved")
-        if not moved:
+        if before is not None:
+            discard(before)
+        before, parents = table, table.drop("moved")
+        if not table.where("moved").limit(1).count():
             return parents
 
 
@@ -68,7 +70,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .unionByName(parents)
             )
             found = cut_lineage(found)
-        edges = cut_lineage(_rename(edges, parents))
+        before, edges = edges, cut_lineage(_rename(edges, parents))
+        discard(before)
     if found is None:
         found = edges.select(F.col("a").alias("vertex"), F.col("b").alias("parent"))
     return found.select("vertex", F.col("parent").alias("component"))
