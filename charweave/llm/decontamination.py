@@ -1,10 +1,11 @@
 """Find passages of benchmark items in a corpus, small edits included.
 
-Benchmark items are cut into overlapping windows.  By the q-gram lemma, a place in a
-document that matches a window of ``w`` characters with at most ``k`` edits shares at
-least ``w + 1 - q * (k + 1)`` character q-grams with it, all on neighbouring diagonals.
-So shared q-grams are counted in overlapping bands of diagonals; only bands that reach
-the bound are aligned, and the alignment decides.
+A passage is a window of a benchmark item, and a window starts at every character.  By
+the q-gram lemma, a place in a document that matches a window of ``w`` characters with at
+most ``k`` edits shares at least ``w + 1 - q * (k + 1)`` character q-grams with it, all on
+neighbouring diagonals.  So shared q-grams are sorted by their place in the item within
+overlapping bands of diagonals; only windows that hold enough of them are aligned, and the
+alignment decides.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ MIN_ITEM = 40
 # Benchmark text searched for in one pass over the corpus; a larger benchmark takes several.
 PASS_CHARS = 20_000_000
 FILTER_BITS = 22
+# Windows aligned at once.
+ALIGNED = 4096
 # Odd numbers without pattern.
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
@@ -65,123 +68,152 @@ def qgrams(codes: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Windows:
-    """Windows of the items, and their q-grams sorted by hash."""
+class Items:
+    """Letters of the items, what their windows need, and their q-grams sorted by hash."""
 
-    item: np.ndarray
+    number: list[int]
     codes: list[np.ndarray]
+    window: np.ndarray
     edits: np.ndarray
     needed: np.ndarray
     grams: np.ndarray
-    window: np.ndarray
+    item: np.ndarray
     place: np.ndarray
     present: np.ndarray
 
 
-def cut_windows(items: list[tuple[int, str]]) -> Windows | None:
-    """Windows of ``WINDOW`` characters, each starting half a window after the last; shorter items whole."""
-    owner, codes = [], []
-    for number, text in items:
-        letters = letters_of(text)
-        last = len(letters) - WINDOW
-        if len(letters) >= MIN_ITEM:
-            for start in sorted({*range(0, max(last, 0) + 1, WINDOW // 2), max(last, 0)}):
-                owner.append(number)
-                codes.append(letters[start : start + WINDOW])
-    if not codes:
+def index_items(items: list[tuple[int, str]]) -> Items | None:
+    """Index items for windows of ``WINDOW`` characters; shorter items are one window."""
+    known = [(number, codes) for number, text in items if len(codes := letters_of(text)) >= MIN_ITEM]
+    if not known:
         return None
-    lengths = np.array([len(c) for c in codes])
-    edits = (EDIT_RATE * lengths).astype(int)
+    codes = [c for _, c in known]
+    window = np.minimum([len(c) for c in codes], WINDOW)
+    edits = (EDIT_RATE * window).astype(int)
     grams = [qgrams(c) for c in codes]
     sizes = np.array([len(g) for g in grams])
     flat = np.concatenate(grams)
     order = np.argsort(flat, kind="stable")
     present = np.zeros(1 << FILTER_BITS, bool)
     present[flat >> np.uint64(64 - FILTER_BITS)] = True
-    return Windows(
-        np.array(owner),
+    return Items(
+        [number for number, _ in known],
         codes,
+        window,
         edits,
-        lengths + 1 - Q * (edits + 1),
+        window + 1 - Q * (edits + 1),
         flat[order],
-        np.repeat(np.arange(len(codes)), sizes)[order],
-        np.concatenate([np.arange(s) for s in sizes])[order],
+        np.repeat(np.arange(len(codes), dtype=np.int32), sizes)[order],
+        np.concatenate([np.arange(s, dtype=np.int32) for s in sizes])[order],
         present,
     )
 
 
-def candidate_bands(grams: np.ndarray, windows: Windows) -> np.ndarray:
-    """Rows of window and first diagonal of the bands that share enough q-grams.
+def candidates(grams: np.ndarray, items: Items, starts: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
+    """Text, item, first diagonal of a band, and the starts of the item's windows that share enough q-grams there.
 
     Bands start every ``k + 1`` diagonals and are twice as wide, so any ``k + 1``
     neighbouring diagonals lie within one of them.
     """
-    at = np.flatnonzero(windows.present[grams >> np.uint64(64 - FILTER_BITS)])
-    first = np.searchsorted(windows.grams, grams[at], "left")
-    times = np.searchsorted(windows.grams, grams[at], "right") - first
+    at = np.flatnonzero(items.present[grams >> np.uint64(64 - FILTER_BITS)])
+    first = np.searchsorted(items.grams, grams[at], "left")
+    times = np.searchsorted(items.grams, grams[at], "right") - first
     at, first, times = at[times > 0], first[times > 0], times[times > 0]
     entry = np.repeat(first - (np.cumsum(times) - times), times) + np.arange(times.sum())
-    window = windows.window[entry]
-    diagonal = np.repeat(at, times) - windows.place[entry] + WINDOW
-    step = windows.edits[window] + 1
-    band = diagonal // step
+    text = np.searchsorted(starts, at, "right") - 1
+    item, place = items.item[entry].astype(np.int64), items.place[entry].astype(np.int64)
+    band = (np.repeat(at - starts[text], times) - place) // (items.edits[item] + 1)
     # Each diagonal is in the band that starts at or before it, and in the one before that.
-    keys = np.concatenate([window << 40 | band, window << 40 | np.maximum(band - 1, 0)])
-    keys, counts = np.unique(keys, return_counts=True)
-    window, band = keys >> 40, keys & ((1 << 40) - 1)
-    enough = counts >= windows.needed[window]
-    window, band = window[enough], band[enough]
-    return np.stack([window, band * (windows.edits[window] + 1) - WINDOW], axis=1)
-
-
-def banded_edits(pattern: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
-    """Fewest edits that turn ``pattern`` into a part of ``text`` that starts at ``low`` to ``high``,
-    and where that part ends; the alignment stays on those diagonals."""
-    width = high - low + 1
-    far = len(pattern) + 1
-    padded = np.concatenate([np.zeros(max(0, -low), text.dtype), text, np.zeros(len(pattern) + width, text.dtype)])
-    base = max(0, -low) + low
+    text, item, place, band = np.tile(np.repeat(text, times), 2), np.tile(item, 2), np.tile(place, 2), np.r_[band, band - 1]
+    order = np.lexsort((place, band, item, text))
+    text, item, place, band = text[order], item[order], place[order], band[order]
+    group = np.cumsum(np.r_[False, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(band) != 0)][: len(text)])
+    left = np.arange(len(text))
+    right = left + items.needed[item] - 1
+    left, right = left[right < len(text)], right[right < len(text)]
+    reach = items.window[item[left]] - Q
+    enough = (group[left] == group[right]) & (place[right] - place[left] <= reach)
+    left, right, reach = left[enough], right[enough], reach[enough]
+    for part in np.split(np.arange(len(left)), np.flatnonzero(np.diff(group[left])) + 1) if len(left) else []:
+        i = int(item[left[part[0]]])
+        low = np.maximum(place[right[part]] - reach[part], 0)
+        high = np.minimum(place[left[part]], len(items.codes[i]) - items.window[i])
+        # How many of the ranges from low to high hold each start.
+        change = np.zeros(high.max() - low.min() + 2, int)
+        np.add.at(change, low - low.min(), 1)
+        np.add.at(change, high + 1 - low.min(), -1)
+        windows = np.flatnonzero(np.cumsum(change)) + low.min()
+        yield int(text[left[part[0]]]), i, int(band[left[part[0]]] * (items.edits[i] + 1)), windows
+
+
+def banded_edits(
+    patterns: np.ndarray, text: np.ndarray, low: int | np.ndarray, high: int | np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ``patterns`` (rows of equal length, or a single one), the fewest edits that turn
+    it into a part of ``text`` that starts at its ``low`` to ``high``, and where that part ends.
+
+    The alignment stays on those diagonals, of which there are as many for every pattern.
+    """
+    patterns, low = np.atleast_2d(patterns), np.atleast_1d(low)
+    length = patterns.shape[1]
+    width = int(np.max(high - low)) + 1
+    far = length + 1
     steps = np.arange(width)
-
-    def inside(row: int) -> np.ndarray:
-        return (steps + low + row >= 0) & (steps + low + row <= len(text))
-
-    costs = np.where(inside(0), 0, far)
-    for row, letter in enumerate(pattern):
-        same = padded[base + row : base + row + width] != letter
-        best = np.minimum(costs + same, np.r_[costs[1:], far] + 1)
+    places = low[:, None] + steps
+    before = max(0, -int(low.min()))
+    after = max(0, int(low.max()) + width + length - len(text))
+    padded = np.concatenate([np.zeros(before, text.dtype), text, np.zeros(after, text.dtype)])
+    costs = np.where((places >= 0) & (places <= len(text)), 0, far)
+    best = np.full_like(costs, far)
+    for row in range(length):
+        # A letter of the pattern is kept or exchanged, or else left out.
+        best[:, :-1] = costs[:, 1:] + 1
+        best[:, -1] = far
+        np.minimum(best, costs + (padded[places + (before + row)] != patterns[:, row, None]), out=best)
         # Letters inserted in the text move right along the row.
-        costs = np.where(inside(row + 1), np.minimum.accumulate(best - steps) + steps, far)
-    end = int(costs.argmin())
-    return int(costs[end]), low + len(pattern) + end
-
-
-def find_windows(codes: np.ndarray, windows: Windows, starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+        costs = np.minimum.accumulate(best - steps, axis=1) + steps
+        costs[(places < -row - 1) | (places > len(text) - row - 1)] = far
+    end = costs.argmin(axis=1)
+    return costs[np.arange(len(costs)), end], low + length + end
+
+
+def verbatim(item: np.ndarray, text: np.ndarray, windows: np.ndarray, length: int, diagonals: range) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``windows`` (places in ``item``) the text holds unchanged, and where they begin in it."""
+    starts, places = [], []
+    for diagonal in diagonals:
+        first = max(int(windows[0]), -diagonal)
+        last = min(int(windows[-1]) + length, len(text) - diagonal)
+        if last - first >= length:
+            other = np.cumsum(np.r_[0, item[first:last] != text[first + diagonal : last + diagonal]])
+            same = np.flatnonzero(other[length:] == other[:-length]) + first
+            starts.append(same)
+            places.append(same + diagonal)
+    return np.concatenate([*starts, []]).astype(int), np.concatenate([*places, []]).astype(int)
+
+
+def find_passages(codes: np.ndarray, items: Items, starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """Matches in joined texts: text, item, first and last place within the text, and edits.
 
     ``starts`` holds where each text begins, and the end of the last.
     """
     found = []
-    for window, diagonal in candidate_bands(qgrams(codes), windows):
-        edits, pattern = int(windows.edits[window]), windows.codes[window]
-        # A band can touch two neighbouring texts.
-        first = max(0, int(np.searchsorted(starts, diagonal, "right")) - 1)
-        last = int(np.searchsorted(starts, diagonal + 2 * edits + 2 + len(pattern), "left"))
-        for text in range(first, min(last, len(starts) - 1)):
-            begin, end = int(starts[text]), int(starts[text + 1]) - 1
-            low = max(int(diagonal), begin - edits)
-            high = min(int(diagonal) + 2 * edits + 1, end)
-            if low > high:
-                continue
-            a, b = max(begin, low), min(end, high + len(pattern) + edits)
-            at = codes[a:b].tobytes().find(pattern.tobytes())
-            if at >= 0 and at % 2 == 0:
-                cost, stop = 0, at // 2 + len(pattern)
-            else:
-                cost, stop = banded_edits(pattern, codes[a:b], low - a, high - a)
-            if cost <= edits:
-                stop = min(stop + a, end) - begin
-                found.append((text, int(windows.item[window]), max(0, stop - len(pattern)), stop, cost))
+    for number, i, diagonal, windows in candidates(qgrams(codes), items, starts):
+        text, item = codes[starts[number] : starts[number + 1] - 1], items.codes[i]
+        length, edits = int(items.window[i]), int(items.edits[i])
+        same, begins = verbatim(item, text, windows, length, range(diagonal, diagonal + 2 * edits + 2))
+        costs, ends = [np.zeros(len(same), int)], [begins + length]
+        if len(same):
+            # Windows between unchanged ones neither widen the passage nor have fewer edits.
+            windows = windows[(windows < same.min()) | (windows > same.max())]
+        for part in range(0, len(windows), ALIGNED):
+            chosen = windows[part : part + ALIGNED]
+            patterns = item[chosen[:, None] + np.arange(length)]
+            cost, end = banded_edits(patterns, text, chosen + diagonal, chosen + diagonal + 2 * edits + 1)
+            costs.append(cost[cost <= edits])
+            ends.append(end[cost <= edits])
+        cost, end = np.concatenate(costs), np.concatenate(ends)
+        if len(cost):
+            found.append((number, items.number[i], max(0, int(end.min()) - length), int(end.max()), int(cost.min())))
     return found
 
 
@@ -210,9 +242,9 @@ def benchmark_matches(
     found = docs.sparkSession.createDataFrame([], schema)
     for part in range(passes):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == part).distinct().collect()
-        windows = cut_windows([(i, r["text"]) for i, r in enumerate(chosen)])
-        if windows is not None:
-            search = _search([r["item"] for r in chosen], docs.sparkSession.sparkContext.broadcast(windows))
+        index = index_items([(i, r["text"]) for i, r in enumerate(chosen)])
+        if index is not None:
+            search = _search([r["item"] for r in chosen], docs.sparkSession.sparkContext.broadcast(index))
             found = found.unionByName(texts.mapInPandas(search, schema))
     return (
         found.groupBy(F.col("id").alias(id_col), "item")
@@ -222,17 +254,17 @@ def benchmark_matches(
 
 def _search(names: list, shared):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        windows = shared.value
+        items = shared.value
         for batch in batches:
             ids, rows, done = batch["id"].tolist(), [], 0
             for texts in slices(batch["text"].tolist()):
                 codes = [letters_of(t) for t in texts]
-                # A zero ends each text, so no q-gram of a window spans two.
+                # A zero ends each text, so no q-gram of an item spans two.
                 starts = np.cumsum([0, *(len(c) + 1 for c in codes)])
                 joined = np.zeros(starts[-1], np.uint16)
                 for c, s in zip(codes, starts, strict=False):
                     joined[s : s + len(c)] = c
-                rows += [(ids[done + t], names[i], a, b, e) for t, i, a, b, e in find_windows(joined, windows, starts)]
+                rows += [(ids[done + t], names[i], a, b, e) for t, i, a, b, e in find_passages(joined, items, starts)]
                 done += len(texts)
             yield pd.DataFrame(rows, columns=["id", "item", "first", "last", "edits"])
 

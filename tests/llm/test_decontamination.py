@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from charweave.llm.decontamination import banded_edits, benchmark_matches
+from charweave.llm.decontamination import banded_edits, benchmark_matches, find_passages, index_items, letters_of
 
 
 def _words(rng, count):
@@ -43,3 +43,24 @@ def test_passages_are_found_with_small_edits(spark):
     assert {r["doc_id"]: r["edits"] > 0 for r in found} == {0: False, 1: False, 2: False, 3: True}
     assert benchmark_matches(table, benchmark.limit(0)).count() == 0
     assert benchmark_matches(table.limit(0), benchmark).count() == 0
+
+
+def _found(items, text):
+    codes = letters_of(text)
+    return find_passages(np.r_[codes, np.uint16(0)], index_items(list(enumerate(items))), np.array([0, len(codes) + 1]))
+
+
+def test_passages_are_found_at_every_offset():
+    rng = random.Random(10)
+    items = [_words(rng, 60) for _ in range(3)]
+    around = _words(rng, 30), _words(rng, 30)
+    for start in range(len(items[1]) - 120):
+        passage = items[1][start : start + 120]
+        # Six edits, the most that are allowed, spread over the passage.
+        slips = "".join("x" if i % 20 == 10 else c for i, c in enumerate(passage))
+        for text, edits in ((passage, 0), (slips, 6)):
+            found = _found(items, f"{around[0]} {text} {around[1]}")
+            assert {item for _, item, *_ in found} == {1} and min(m[4] for m in found) == edits
+            begin = len(around[0]) + 1
+            assert abs(min(m[2] for m in found) - begin) <= 12 and abs(max(m[3] for m in found) - begin - 120) <= 12
+        assert _found(items, passage)
