@@ -5,7 +5,8 @@ the q-gram lemma, a place in a document that matches a window of ``w`` character
 most ``k`` edits shares at least ``w + 1 - q * (k + 1)`` character q-grams with it, all on
 neighbouring diagonals.  So shared q-grams are sorted by their place in the item within
 overlapping bands of diagonals; only windows that hold enough of them are aligned, and the
-alignment decides.
+alignment decides.  The q-grams of short items are shorter where that bound would not be
+above zero.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ Q = 12
 WINDOW = 120
 # Edits allowed, as a share of the window's characters.
 EDIT_RATE = 0.05
-# Items shorter than this have no bound above zero and are left out.
-MIN_ITEM = 40
+# Scripts from this code unit on may write words without spaces (Thai is the first).
+UNSPACED = 0x0E00
 # Benchmark text searched for in one pass over the corpus; a larger benchmark takes several.
 PASS_CHARS = 20_000_000
 FILTER_BITS = 22
@@ -57,20 +58,33 @@ def letters_of(text: str) -> np.ndarray:
     return codes[~(space & np.r_[True, space[:-1]])] if len(codes) else codes
 
 
-def qgrams(codes: np.ndarray) -> np.ndarray:
-    """A hash of the ``Q`` (three times four) characters from each place on."""
-    if len(codes) < Q:
+def qgrams(codes: np.ndarray, q: int = Q) -> np.ndarray:
+    """A hash of the ``q`` (under 16) characters from each place on."""
+    count = len(codes) - q + 1
+    if count <= 0:
         return np.empty(0, np.uint64)
-    one = codes.astype(np.uint64)
-    two = one[:-1] * MULTIPLIERS[0] + one[1:]
-    four = two[:-2] * MULTIPLIERS[1] + two[2:]
-    return ((four[:-8] * MULTIPLIERS[2] + four[4:-4]) * MULTIPLIERS[2] + four[8:]) * MULTIPLIERS[3]
+    power, size, done = codes.astype(np.uint64), 1, 0
+    hashes = np.zeros(count, np.uint64)
+    for multiplier in MULTIPLIERS:
+        if q & size:
+            hashes = hashes * MULTIPLIERS[2] + power[done : done + count]
+            done += size
+        if q < 2 * size:
+            break
+        power = power[:-size] * multiplier + power[size:]
+        size *= 2
+    return hashes * MULTIPLIERS[3]
 
 
 @dataclass
 class Items:
-    """Letters of the items, what their windows need, and their q-grams sorted by hash."""
+    """Letters of the items, what their windows need, and their q-grams sorted by hash.
 
+    Items of fewer than ``Q`` letters are ``words``: each is a single q-gram.
+    """
+
+    q: int
+    words: bool
     number: list[int]
     codes: list[np.ndarray]
     window: np.ndarray
@@ -82,26 +96,41 @@ class Items:
     present: np.ndarray
 
 
-def index_items(items: list[tuple[int, str]]) -> Items | None:
-    """Index items for windows of ``WINDOW`` characters; shorter items are one window."""
-    known = [(number, codes) for number, text in items if len(codes := letters_of(text)) >= MIN_ITEM]
-    if not known:
-        return None
+def index_items(items: list[tuple[int, str]]) -> list[Items]:
+    """Index items for windows of ``WINDOW`` characters; shorter items are one window.
+
+    Items whose q-grams differ in length are indexed apart.
+    """
+    kinds: dict[tuple[int, bool], list[tuple[int, np.ndarray]]] = {}
+    for number, text in items:
+        codes = letters_of(text)
+        codes = codes[:-1] if len(codes) and codes[-1] == ord(" ") else codes
+        if len(codes):
+            window = min(len(codes), WINDOW)
+            # The longest q-grams of which some are left after all edits.
+            q = min(Q, window // (int(EDIT_RATE * window) + 1))
+            kinds.setdefault((q, window < Q), []).append((number, codes))
+    return [_indexed(q, words, known) for (q, words), known in kinds.items()]
+
+
+def _indexed(q: int, words: bool, known: list[tuple[int, np.ndarray]]) -> Items:
     codes = [c for _, c in known]
     window = np.minimum([len(c) for c in codes], WINDOW)
     edits = (EDIT_RATE * window).astype(int)
-    grams = [qgrams(c) for c in codes]
+    grams = [qgrams(c, q) for c in codes]
     sizes = np.array([len(g) for g in grams])
     flat = np.concatenate(grams)
     order = np.argsort(flat, kind="stable")
     present = np.zeros(1 << FILTER_BITS, bool)
     present[flat >> np.uint64(64 - FILTER_BITS)] = True
     return Items(
+        q,
+        words,
         [number for number, _ in known],
         codes,
         window,
         edits,
-        window + 1 - Q * (edits + 1),
+        window + 1 - q * (edits + 1),
         flat[order],
         np.repeat(np.arange(len(codes), dtype=np.int32), sizes)[order],
         np.concatenate([np.arange(s, dtype=np.int32) for s in sizes])[order],
@@ -109,29 +138,34 @@ def index_items(items: list[tuple[int, str]]) -> Items | None:
     )
 
 
+def shared_qgrams(grams: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``grams`` that items share, and the entries of ``items`` they share."""
+    at = np.flatnonzero(items.present[grams >> np.uint64(64 - FILTER_BITS)])
+    first = np.searchsorted(items.grams, grams[at], "left")
+    times = np.searchsorted(items.grams, grams[at], "right") - first
+    at, first, times = at[times > 0], first[times > 0], times[times > 0]
+    return np.repeat(at, times), np.repeat(first - (np.cumsum(times) - times), times) + np.arange(times.sum())
+
+
 def candidates(grams: np.ndarray, items: Items, starts: np.ndarray) -> Iterator[tuple[int, int, int, np.ndarray]]:
     """Text, item, first diagonal of a band, and the starts of the item's windows that share enough q-grams there.
 
     Bands start every ``k + 1`` diagonals and are twice as wide, so any ``k + 1``
     neighbouring diagonals lie within one of them.
     """
-    at = np.flatnonzero(items.present[grams >> np.uint64(64 - FILTER_BITS)])
-    first = np.searchsorted(items.grams, grams[at], "left")
-    times = np.searchsorted(items.grams, grams[at], "right") - first
-    at, first, times = at[times > 0], first[times > 0], times[times > 0]
-    entry = np.repeat(first - (np.cumsum(times) - times), times) + np.arange(times.sum())
+    at, entry = shared_qgrams(grams, items)
     text = np.searchsorted(starts, at, "right") - 1
     item, place = items.item[entry].astype(np.int64), items.place[entry].astype(np.int64)
-    band = (np.repeat(at - starts[text], times) - place) // (items.edits[item] + 1)
+    band = (at - starts[text] - place) // (items.edits[item] + 1)
     # Each diagonal is in the band that starts at or before it, and in the one before that.
-    text, item, place, band = np.tile(np.repeat(text, times), 2), np.tile(item, 2), np.tile(place, 2), np.r_[band, band - 1]
+    text, item, place, band = np.tile(text, 2), np.tile(item, 2), np.tile(place, 2), np.r_[band, band - 1]
     order = np.lexsort((place, band, item, text))
     text, item, place, band = text[order], item[order], place[order], band[order]
     group = np.cumsum(np.r_[False, (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(band) != 0)][: len(text)])
     left = np.arange(len(text))
     right = left + items.needed[item] - 1
     left, right = left[right < len(text)], right[right < len(text)]
-    reach = items.window[item[left]] - Q
+    reach = items.window[item[left]] - items.q
     enough = (group[left] == group[right]) & (place[right] - place[left] <= reach)
     left, right, reach = left[enough], right[enough], reach[enough]
     for part in np.split(np.arange(len(left)), np.flatnonzero(np.diff(group[left])) + 1) if len(left) else []:
@@ -191,13 +225,33 @@ def verbatim(item: np.ndarray, text: np.ndarray, windows: np.ndarray, length: in
     return np.concatenate([*starts, []]).astype(int), np.concatenate([*places, []]).astype(int)
 
 
-def find_passages(codes: np.ndarray, items: Items, starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+def find_words(codes: np.ndarray, items: Items, starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """As ``find_passages``, for items of a few letters: they count only as whole words."""
+    at, entry = shared_qgrams(qgrams(codes, items.q), items)
+
+    def inside_word(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a > ord(" ")) & (a < UNSPACED) & (b > ord(" ")) & (b < UNSPACED)
+
+    end = at + items.q
+    whole = ~inside_word(np.where(at > 0, codes[at - 1], 0), codes[at]) & ~inside_word(codes[end - 1], codes[end])
+    at, item = at[whole], items.item[entry[whole]]
+    text = np.searchsorted(starts, at, "right") - 1
+    places = pd.DataFrame({"text": text, "item": item, "at": at - starts[text]}).groupby(["text", "item"])["at"].agg(["min", "max"])
+    return [(t, items.number[i], a, b + items.q, 0) for (t, i), a, b in places.itertuples()]
+
+
+def find_passages(codes: np.ndarray, indexes: list[Items], starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """Matches in joined texts: text, item, first and last place within the text, and edits.
 
-    ``starts`` holds where each text begins, and the end of the last.
+    ``starts`` holds where each text begins, and the end of the last.  A zero ends each text.
     """
+    return [m for items in indexes for m in (find_words if items.words else find_windows)(codes, items, starts)]
+
+
+def find_windows(codes: np.ndarray, items: Items, starts: np.ndarray) -> list[tuple[int, int, int, int, int]]:
+    """As ``find_passages``, for items of at least ``Q`` letters."""
     found = []
-    for number, i, diagonal, windows in candidates(qgrams(codes), items, starts):
+    for number, i, diagonal, windows in candidates(qgrams(codes, items.q), items, starts):
         text, item = codes[starts[number] : starts[number + 1] - 1], items.codes[i]
         length, edits = int(items.window[i]), int(items.edits[i])
         same, begins = verbatim(item, text, windows, length, range(diagonal, diagonal + 2 * edits + 2))
@@ -230,8 +284,9 @@ def benchmark_matches(
     Columns: the document's id, ``item`` (its id), ``first`` and ``last`` (where the first and
     the last common window begin and end, counted in the letters, digits and single spaces of
     the text) and ``edits`` (of the best window).  Case, punctuation and white space do not
-    matter.  Null and empty texts match nothing, repeated rows give one result, items under
-    40 letters are not searched for, and other columns are ignored.
+    matter.  Items under 120 letters are found as a whole, and those under 12 only where they are
+    whole words.  Null and empty texts match nothing, repeated rows give one result, and other
+    columns are ignored.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -242,9 +297,9 @@ def benchmark_matches(
     found = docs.sparkSession.createDataFrame([], schema)
     for part in range(passes):
         chosen = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == part).distinct().collect()
-        index = index_items([(i, r["text"]) for i, r in enumerate(chosen)])
-        if index is not None:
-            search = _search([r["item"] for r in chosen], docs.sparkSession.sparkContext.broadcast(index))
+        indexes = index_items([(i, r["text"]) for i, r in enumerate(chosen)])
+        if indexes:
+            search = _search([r["item"] for r in chosen], docs.sparkSession.sparkContext.broadcast(indexes))
             found = found.unionByName(texts.mapInPandas(search, schema))
     return (
         found.groupBy(F.col("id").alias(id_col), "item")
@@ -254,7 +309,7 @@ def benchmark_matches(
 
 def _search(names: list, shared):
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        items = shared.value
+        indexes = shared.value
         for batch in batches:
             ids, rows, done = batch["id"].tolist(), [], 0
             for texts in slices(batch["text"].tolist()):
@@ -264,7 +319,7 @@ def _search(names: list, shared):
                 joined = np.zeros(starts[-1], np.uint16)
                 for c, s in zip(codes, starts, strict=False):
                     joined[s : s + len(c)] = c
-                rows += [(ids[done + t], names[i], a, b, e) for t, i, a, b, e in find_passages(joined, items, starts)]
+                rows += [(ids[done + t], names[i], a, b, e) for t, i, a, b, e in find_passages(joined, indexes, starts)]
                 done += len(texts)
             yield pd.DataFrame(rows, columns=["id", "item", "first", "last", "edits"])
 

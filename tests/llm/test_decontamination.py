@@ -64,3 +64,15 @@ def test_passages_are_found_at_every_offset():
             begin = len(around[0]) + 1
             assert abs(min(m[2] for m in found) - begin) <= 12 and abs(max(m[3] for m in found) - begin - 120) <= 12
         assert _found(items, passage)
+
+
+def test_short_items_are_found():
+    rng = random.Random(11)
+    for length in range(1, 60):
+        item = "".join(rng.choice("abcdefghij") for _ in range(length))
+        assert [m[1:] for m in _found([item], f"Xy, {item}! Zz")[:1]] == [(0, 3, 3 + length, 0)]
+        assert _found([item + "?"], item)
+        assert not _found([item], "xyz " * 20)
+        for place in range(length if length >= 20 else 0):
+            assert _found([item], f"xy {item[:place]}x{item[place + 1:]} zz")
+    assert not _found(["art"], "start arts") and _found(["art"], "art") and _found(["\u4e2d\u6587"], "\u5b66\u4e2d\u6587\u597d")
