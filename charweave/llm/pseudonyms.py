@@ -29,9 +29,10 @@ FIRST_DAY, DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - d
 CLASSES = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX_CLASSES = ("0123456789abcdef", "0123456789ABCDEF")
 
+SECRET_NAME = r"(?i:token|secret|password|passwd|api_?key)\s*[=:]"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "secret": r"(?i:token|secret|password|passwd|api_?key)\s*[=:]\s*[\"']?[A-Za-z0-9_+/-]{16,}",
+    "secret": SECRET_NAME + r"\s*[\"']?[A-Za-z0-9_+/-]{16,}",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\d/-])",
     "phone": r"(?<![\w(])(?:\+\d{1,3}[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
@@ -39,7 +40,8 @@ PATTERNS = {
     "card": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)",
 }
 FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
-HINT = re.compile(r"[0-9@]")
+# Every match of the patterns holds one of these.
+HINT = re.compile(r"[0-9@]|" + SECRET_NAME)
 
 
 def permute(value: int, size: int, key: bytes, tweak: str = "", back: bool = False) -> int:

@@ -33,6 +33,14 @@ def test_formats_are_kept_and_values_linked():
     assert not set(lines[1].split()) & {w for w in old[1].split() if any(c.isdigit() for c in w)} - {"+1"}
 
 
+def test_secrets_without_digits_are_replaced_and_linked():
+    # Made-up password.
+    line = "password = correct-horse-battery-staple"
+    new, counts = pseudonymise(line, KEY)
+    assert counts == {"secret": 1} and new != line and pseudonymise(new, KEY, back=True)[0] == line
+    assert pseudonymise(f"see page 2\n{line}\n{line}, page 2", KEY)[0] == f"see page 2\n{new}\n{new}, page 2"
+
+
 def test_numbers_that_are_not_personal_stay():
     text = "Version 2.0.1, order 4539148803436468, 2023-02-30, 300.1.1.1, page 12 and 3.14159"
     assert pseudonymise(text, KEY) == (text, {})
