@@ -1,12 +1,13 @@
 """Quality rules whose cut-offs limit, with proof, how many good documents they reject.
 
 Every document gets a few counts.  A rule rejects documents in which one ratio of
-those counts is high.  Its cut-off comes from documents labelled good: in each
-stratum (a language), the exact binomial tail tells how many of the ``n`` labelled
-good documents may lie above the cut-off so that the true share above it stays
-within the limit.  The cut-off is then an order statistic of the sample, so one
-binomial bound covers every possible cut-off, and the error probability is divided
-by the number of rules and strata tested.
+those counts is unusually high: as high in few documents of the whole corpus.  A
+document's score is the smallest such number over all rules, so a single cut-off
+serves them together.  It comes from documents labelled good: in each stratum (a
+language), the exact binomial tail tells how many of the ``n`` labelled good documents
+may lie below the cut-off so that the true share below it stays within the limit.  The
+cut-off is then an order statistic of the sample, so one binomial bound covers every
+possible cut-off, and the error probability is divided by the number of strata tested.
 """
 
 from __future__ import annotations
@@ -147,33 +148,45 @@ def _ratio_step(expression: str) -> Column:
     return F.least(F.ceil(F.coalesce(F.expr(expression), F.lit(0.0)) * STEPS), F.lit(TOP_STEP)).cast("int")
 
 
-def rule_cutoffs(
-    good: DataFrame, stratum: str, false_rejections: float = 0.05, error: float = 0.05
-) -> DataFrame:
-    """Per stratum and rule, the highest step a document may have: ``stratum``, ``rule``, ``cutoff``.
+def with_ranks(counts: DataFrame) -> DataFrame:
+    """``counts`` with ``ranks``: for each rule, how many documents have a ratio at least as high.
 
-    ``good`` has the counts of documents labelled good.  With probability ``1 - error``,
+    Labels play no part in it.  Documents that fail the base rules are not counted.
+    """
+    ratios = F.create_map(*[x for name, e in RULES.items() for x in (F.lit(name), _ratio_step(e))])
+    # At most TOP_STEP + 1 rows per rule are left for the window.
+    counted = counts.where(~base_failed()).select(F.explode(ratios).alias("rule", "step")).groupBy("rule", "step").agg(F.count("*").alias("n"))
+    above = Window.partitionBy("rule").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
+    ranks = cut_lineage(counted.select("rule", "step", F.sum("n").over(above).alias("rank")))
+    ranked = counts
+    for name, ratio in RULES.items():
+        of_rule = ranks.where(F.col("rule") == name).select(F.col("step").alias("_step"), F.col("rank").alias(f"_{name}"))
+        ranked = ranked.join(F.broadcast(of_rule), _ratio_step(ratio) == F.col("_step"), "left").drop("_step")
+    return ranked.select(*counts.columns, F.struct(*[F.col(f"_{name}").alias(name) for name in RULES]).alias("ranks"))
+
+
+def score_cutoffs(good: DataFrame, stratum: str, false_rejections: float = 0.05, error: float = 0.05) -> DataFrame:
+    """Per stratum, the lowest rank under any rule that a document may have: ``stratum``, ``cutoff``.
+
+    ``good`` has the ``ranks`` of documents labelled good.  With probability ``1 - error``,
     no stratum loses more than the share ``false_rejections`` of its good documents to all
     rules together.  Strata with too few labels to prove that have no row.
     """
-    steps = good.select(
-        F.col(stratum).alias("stratum"),
-        F.explode(F.create_map(*[x for name, e in RULES.items() for x in (F.lit(name), _ratio_step(e))])).alias("rule", "step"),
-    )
-    # At most TOP_STEP + 1 rows per stratum and rule are left for the windows.
-    counted = steps.groupBy("stratum", "rule", "step").agg(F.count("*").alias("n"))
-    above = Window.partitionBy("stratum", "rule").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
-    total = counted.groupBy("stratum", "rule").agg(F.sum("n").alias("total"))
+    score = F.least(*[F.col("ranks")[name] for name in RULES])
+    # Scores are ranks of ratio steps, so their number is limited, too.
+    counted = good.groupBy(F.col(stratum).alias("stratum"), score.alias("score")).agg(F.count("*").alias("n"))
+    before = Window.partitionBy("stratum").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    total = counted.groupBy("stratum").agg(F.sum("n").alias("total"))
     tests = F.count("*").over(Window.partitionBy(F.lit(1)))
     allowed = total.withColumn("tests", tests).withColumn(
-        "allowed", allowed_rejections(F.col("total"), false_rejections / len(RULES), F.lit(error) / F.col("tests"))
+        "allowed", allowed_rejections(F.col("total"), false_rejections, F.lit(error) / F.col("tests"))
     )
     return (
-        counted.withColumn("above", F.coalesce(F.sum("n").over(above), F.lit(0)))
-        .join(F.broadcast(allowed), ["stratum", "rule"])
-        .where("above <= allowed")
-        .groupBy("stratum", "rule")
-        .agg(F.min("step").alias("cutoff"))
+        counted.withColumn("below", F.coalesce(F.sum("n").over(before), F.lit(0)))
+        .join(F.broadcast(allowed), "stratum")
+        .where("below <= allowed")
+        .groupBy("stratum")
+        .agg(F.max("score").alias("cutoff"))
     )
 
 
@@ -194,23 +207,18 @@ def judge_quality(
     name = F.coalesce(F.col(stratum).cast("string"), F.lit(""))
     counts = cut_lineage(document_counts(docs.select(F.struct("doc_id", name.alias("stratum")).alias("doc"), "text"), "doc"))
     counts = counts.select("doc.*", *counts.columns[1:])
+    ranked = with_ranks(counts)
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
-    cutoffs = rule_cutoffs(
-        counts.where(~base_failed()).join(good, "doc_id", "left_semi"), "stratum", false_rejections, error
-    )
-    by_stratum = cutoffs.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-    failed = F.filter(
-        F.array(
-            *[F.when(_ratio_step(e) > F.coalesce(F.try_element_at("cutoffs", F.lit(r)), F.lit(TOP_STEP)), r) for r, e in RULES.items()]
-        ),
-        lambda r: r.isNotNull(),
+    cutoffs = score_cutoffs(
+        ranked.where(~base_failed()).join(good, "doc_id", "left_semi"), "stratum", false_rejections, error
     )
+    failed = F.filter(F.array(*[F.when(F.col("ranks")[r] < F.col("cutoff"), r) for r in RULES]), lambda r: r.isNotNull())
     return (
-        counts.join(broadcast_if_small(by_stratum), "stratum", "left")
+        ranked.join(broadcast_if_small(cutoffs), "stratum", "left")
         .withColumn("base_failed", base_failed())
         .withColumn("failed_rules", F.when(F.col("base_failed"), F.array().cast("array<string>")).otherwise(failed))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .drop("cutoffs", "stratum")
+        .drop("cutoff", "ranks", "stratum")
     )
 
 

@@ -70,3 +70,13 @@ def test_rules_drop_symbols_and_keep_good_documents(spark):
     assert rows[3000]["kept"] and rows[3001]["base_failed"]
     assert judge_quality(docs, labels.limit(0)).where("kept").count() == 1551
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_a_hundred_labels_are_enough_for_a_language(spark):
+    rng = random.Random(3)
+    good = [(i, _sentence(rng), "en" if i < 400 else "de") for i in range(500)]
+    bad = [(1000 + i, _sentence(rng).replace(" ", "### "), "de") for i in range(10)]
+    docs = spark.createDataFrame([*good, *bad], "doc_id long, text string, lang string")
+    rows = {r["doc_id"]: r for r in judge_quality(docs, docs.select("doc_id", (F.col("doc_id") < 1000).cast("int").alias("quality"))).collect()}
+    assert not any(rows[i]["kept"] for i, *_ in bad) and all("symbols" in rows[i]["failed_rules"] for i, *_ in bad)
+    assert sum(rows[i]["kept"] for i, *_ in good[400:]) >= 95
