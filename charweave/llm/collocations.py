@@ -10,9 +10,9 @@ prefix, and ranges are chosen to be of equal size, so a frequent first word spre
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Sequence
-from itertools import count, islice
+from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +35,9 @@ TOP = 2000
 NO_LANGUAGE = "und"
 
 # Entries of one container before it bursts, and of all containers of a task before some are spilled.
-CONTAINER_ENTRIES = 1 << 15
+CONTAINER_ENTRIES = 1 << 17
 TRIE_ENTRIES = 1 << 20
+# Different words that a task holds.  If more are frequent, phrases of all words are counted.
 MAX_WORDS = 1 << 20
 # Hashes of frequent phrases that tasks may hold, 8 bytes each.  If there are more, longer phrases are all counted.
 FILTER_HASHES = 8_000_000
@@ -57,41 +58,62 @@ def _letters() -> bytes:
 LETTERS = _letters()
 
 
+def split_words(text: str) -> list[bytes]:
+    """The lower-case words of a text, with a line end after each piece and empty strings between some."""
+    return (text.encode().translate(LETTERS).replace(b"\n", b" \n ") + b" \n").split(b" ")
+
+
 class Words:
-    """Numbers the words of each language from 1 on.  0 stands between pieces, and for words outside ``frequent``."""
+    """Numbers the words of each language from 1 on: those of the ``vocabulary``, or without one every word it meets.
 
-    def __init__(self, frequent: np.ndarray | None):
-        self.frequent = frequent
+    0 stands between pieces, and for words outside the vocabulary.
+    """
+
+    def __init__(self, vocabulary: dict[str, list[bytes]] | None):
+        self.vocabulary = vocabulary
         self.clear()
 
     def clear(self) -> None:
-        self.next, self.languages, self.of = count(1), [], {}
+        self.next, self.languages, self.of, self.sizes = count(1), [], {}, {}
         self.text: list[bytes | None] = [None]
         self.language = [0]
-        self.hashes, self.use = np.zeros(1, np.uint64), np.zeros(1, np.int64)
+        self.hashes = np.zeros(1, np.uint64)
+        for language, words in (self.vocabulary or {}).items():
+            deque(map(self._known(language).__getitem__, words), 0)
+        self._learn()
 
-    def numbers(self, language: str, words: list[bytes]) -> np.ndarray:
+    def _known(self, language: str) -> defaultdict[bytes, int]:
         if language not in self.of:
-            known: defaultdict[bytes, int] = defaultdict(self.next.__next__)
-            known[b"\n"], known[b""] = 0, -1
-            self.of[language] = known
+            self.of[language] = defaultdict(self.next.__next__, {b"\n": 0, b"": -1})
+            self.sizes[language] = 2
             self.languages.append(language)
-        known = self.of[language]
-        size = len(known)
-        found = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
-        if len(known) > size:
-            self._learn(language, list(islice(known, size, None)))
-        return self.use[found[found >= 0]]
-
-    def _learn(self, language: str, new: list[bytes]) -> None:
-        first = len(self.text)
-        self.text += new
-        self.language += [self.languages.index(language)] * len(new)
-        seed = xxhash.xxh64_intdigest(language.encode(), SEED)
-        hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in new], np.uint64)
-        self.hashes = np.concatenate([self.hashes, hashes])
-        numbers = np.arange(first, first + len(new))
-        self.use = np.concatenate([self.use, numbers if self.frequent is None else np.where(contains(self.frequent, hashes), numbers, 0)])
+        return self.of[language]
+
+    def numbers(self, languages: Sequence[str], texts: Sequence[str]) -> np.ndarray:
+        """The words of all ``texts``, one text after the other."""
+        found = []
+        for language, text in zip(languages, texts, strict=True):
+            known, words = self._known(language), split_words(text)
+            numbers = map(known.__getitem__, words) if self.vocabulary is None else map(known.get, words, repeat(0))
+            found.append(np.fromiter(numbers, np.int64, len(words)))
+        self._learn()
+        every = np.concatenate(found)
+        return every[every >= 0]
+
+    def _learn(self) -> None:
+        """Note text and hash of the words that were numbered since the last call."""
+        new: dict[int, tuple[bytes, int, int]] = {}
+        for place, language in enumerate(self.languages):
+            known, size = self.of[language], self.sizes[language]
+            if len(known) > size:
+                seed = xxhash.xxh64_intdigest(language.encode(), SEED)
+                new.update((i, (word, place, xxhash.xxh64_intdigest(word, seed))) for word, i in islice(known.items(), size, None))
+                self.sizes[language] = len(known)
+        if new:
+            words, languages, hashes = zip(*(new[i] for i in range(len(self.text), len(self.text) + len(new))), strict=True)
+            self.text += words
+            self.language += languages
+            self.hashes = np.concatenate([self.hashes, np.array(hashes, np.uint64)])
 
 
 def contains(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -175,7 +197,7 @@ def phrase_rows(numbers: np.ndarray, lengths: Sequence[int], words: Words, pairs
         together[near] = contains(pairs, pair_hashes(words.hashes[numbers[near]], words.hashes[numbers[near + 1]]))
     found = []
     for length in lengths:
-        starts = np.flatnonzero(numbers) if length == 1 else np.arange(max(0, len(numbers) - length + 1))
+        starts = np.arange(max(0, len(numbers) - length + 1))
         for i in range(length - 1):
             starts = starts[together[starts + i]]
         rows = np.zeros((len(starts), LONGEST), np.int64)
@@ -188,13 +210,15 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first * MIX) ^ second
 
 
-def count_phrases(docs: DataFrame, lengths: Sequence[int], frequent: np.ndarray | None = None, pairs: np.ndarray | None = None) -> DataFrame:
+def count_phrases(
+    docs: DataFrame, lengths: Sequence[int], vocabulary: dict[str, list[bytes]] | None = None, pairs: np.ndarray | None = None
+) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` as sorted runs; a phrase has several rows, whose ``n`` add up to its count.
 
-    ``docs`` has ``lang`` and ``text``.  Phrases with a word outside the sorted hashes ``frequent`` or a pair of
-    neighbours outside ``pairs`` may be left out.
+    ``docs`` has ``lang`` and ``text``.  Phrases with a word outside the ``vocabulary`` of their language or
+    a pair of neighbours outside the sorted hashes ``pairs`` are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, pairs))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, pairs))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, known_pairs = shared.value
@@ -203,21 +227,41 @@ def count_phrases(docs: DataFrame, lengths: Sequence[int], frequent: np.ndarray
             texts, at = [t or "" for t in batch["text"].to_pylist()], 0
             languages = batch["lang"].to_pylist()
             for some in slices(texts):
-                if len(words.text) > MAX_WORDS:
+                if known is None and len(words.text) > MAX_WORDS:
                     yield from (_run(c, words) for c in trie.spill(0))
                     words.clear()
-                numbers = []
-                for language, text in zip(languages[at : at + len(some)], some, strict=True):
-                    cut = text.encode().translate(LETTERS).replace(b"\n", b" \n ")
-                    numbers += [words.numbers(language, cut.split(b" ")), np.zeros(1, np.int64)]
+                numbers = words.numbers(languages[at : at + len(some)], some)
                 at += len(some)
-                trie.add(phrase_rows(np.concatenate(numbers), lengths, words, known_pairs))
+                trie.add(phrase_rows(numbers, lengths, words, known_pairs))
                 yield from (_run(c, words) for c in trie.spill(TRIE_ENTRIES))
         yield from (_run(c, words) for c in trie.spill(0))
 
     return docs.select("lang", "text").mapInArrow(runs, "lang string, phrase string, n long")
 
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """``lang``, ``phrase`` and ``n`` of single words, as from :func:`count_phrases`."""
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: defaultdict[str, Counter] = defaultdict(Counter)
+
+        def spill() -> Iterator[pa.RecordBatch]:
+            for language, found in counts.items():
+                words = [w for w in sorted(found) if w not in (b"", b"\n")]
+                columns = [pa.repeat(language, len(words)), pa.array(words, pa.binary()).cast(pa.string()), pa.array([found[w] for w in words], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "n"])
+            counts.clear()
+
+        for batch in batches:
+            for language, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                counts[language].update(split_words(text or ""))
+                if sum(map(len, counts.values())) > MAX_WORDS:
+                    yield from spill()
+        yield from spill()
+
+    return docs.select("lang", "text").mapInArrow(runs, "lang string, phrase string, n long")
+
+
 def merge_runs(runs: DataFrame) -> DataFrame:
     """Add up the runs.  Phrases are dealt out by ranges of equal size, each merged by one task."""
     tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -225,31 +269,42 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     return ordered.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _hashes(phrases: DataFrame, length: int) -> np.ndarray | None:
-    """Sorted hashes of words or pairs of words, or None if there are too many for the tasks to hold."""
+def _vocabulary(words: DataFrame) -> dict[str, list[bytes]] | None:
+    """The words of each language, or None if there are too many for the tasks to hold."""
+    if words.count() > MAX_WORDS:
+        return None
+    found = defaultdict(list)
+    for r in words.select("lang", "phrase").collect():
+        found[r["lang"]].append(r["phrase"].encode())
+    return dict(found)
+
+
+def _pairs(phrases: DataFrame) -> np.ndarray | None:
+    """Sorted hashes of pairs of words, or None if there are too many for the tasks to hold."""
     if phrases.count() > FILTER_HASHES:
         return None
     words = F.split("phrase", " ")
-    rows = phrases.select(*(F.xxhash64("lang", words[i]).alias(f"h{i}") for i in range(length))).toPandas()
-    hashes = [rows[c].to_numpy(np.int64).view(np.uint64) for c in rows]
-    return np.unique(hashes[0] if length == 1 else pair_hashes(*hashes))
+    rows = phrases.select(F.xxhash64("lang", words[0]).alias("a"), F.xxhash64("lang", words[1]).alias("b")).toPandas()
+    return np.unique(pair_hashes(*(rows[c].to_numpy(np.int64).view(np.uint64) for c in "ab")))
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``LONGEST`` words that occur ``min_count`` times (``lang, phrase, words, f``), and the
     number of words in each language (``lang, n``)."""
-    found, totals, filters = None, None, []
-    for lengths in ((1,), (2,), tuple(range(3, LONGEST + 1))):
-        runs = cut_lineage(count_phrases(docs, lengths, *filters))
-        if totals is None:
-            totals = cut_lineage(runs.groupBy("lang").agg(F.sum("n").alias("n")))
-        merged = merge_runs(runs).where(F.col("n") >= min_count)
-        merged = cut_lineage(merged.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), F.col("n").alias("f")))
+
+    def merged(runs: DataFrame) -> DataFrame:
+        frequent = merge_runs(runs).where(F.col("n") >= min_count)
+        table = cut_lineage(frequent.select("lang", "phrase", F.size(F.split("phrase", " ")).alias("words"), F.col("n").alias("f")))
         discard(runs)
-        found = merged if found is None else found.unionByName(merged)
-        if len(lengths) == 1:
-            filters.append(_hashes(merged, lengths[0]))
-    return found, totals
+        return table
+
+    runs = cut_lineage(count_words(docs))
+    totals = cut_lineage(runs.groupBy("lang").agg(F.sum("n").alias("n")))
+    words = merged(runs)
+    vocabulary = _vocabulary(words)
+    pairs = merged(cut_lineage(count_phrases(docs, [2], vocabulary)))
+    longer = merged(cut_lineage(count_phrases(docs, range(3, LONGEST + 1), vocabulary, _pairs(pairs))))
+    return words.unionByName(pairs).unionByName(longer), totals
 
 
 def _part(first, size):

@@ -54,8 +54,9 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
     got = C.collocations(docs, min_count=5, top=20)
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, got.collect())) == _model(rows, 5, 20)
-    # Without hashes of frequent phrases, all are counted.
+    # With too many frequent words and pairs, all phrases are counted.
     monkeypatch.setattr(C, "FILTER_HASHES", 0)
+    monkeypatch.setattr(C, "MAX_WORDS", 5)
     assert sorted(map(tuple, C.collocations(docs, min_count=5, top=20).collect())) == _model(rows, 5, 20)
     assert C.collocations(docs.limit(0)).count() == 0
 
