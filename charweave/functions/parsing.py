@@ -55,15 +55,3 @@ def fail_if(cond: Column, message: str, value: Column) -> Column:
     """``value``, or a job failure when ``cond`` holds for the row."""
     return F.when(cond, F.raise_error(F.lit(message))).otherwise(value)
 
-
-# Digits after the point that exact sums keep.
-EXACT_DIGITS = 30
-
-
-def to_exact_decimal(number: Column) -> Column:
-    """A number's text as a decimal that holds all of its digits; one with more than 30 digits
-    after the point fails the job, as no sum could be exact."""
-    fraction = F.length(F.regexp_extract(number, r"\.([0-9]*)", 1))
-    exponent = F.coalesce(F.regexp_extract(number, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("int"), F.lit(0))
-    checked = fail_if(fraction - exponent > EXACT_DIGITS, f"weight with more than {EXACT_DIGITS} digits after the point", number)
-    return checked.cast(f"decimal(38,{EXACT_DIGITS})")

@@ -8,8 +8,7 @@ vertices linked only to each other swap labels every round; that is the
 synchronous rule, not an error.
 
 Scores must be summed exactly for ties to be found: pass integer counts, or
-decimal weights (see :func:`charweave.functions.parsing.to_exact_decimal`),
-never raw doubles.
+weights of any size cut by :class:`charweave.functions.exact.Digits`, never raw doubles.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from charweave.functions.exact import comparable_sum, descending
 from charweave.operators.graph import graph_vertices
 from charweave.operators.rounds import LaidOutEdges, lay_out, run_rounds, run_until_still
 
@@ -30,18 +30,15 @@ def initial_labels(vertices: DataFrame, group: Sequence[str] = ()) -> DataFrame:
 def label_votes(edges: LaidOutEdges, labels: DataFrame) -> DataFrame:
     """``group, id, label, score``: the summed ``weight`` of u's out-edges into
     neighbours carrying each label.  The edges are laid out by ``dst``."""
-    return (
-        edges.join(labels.select(*edges.keys, "id", "label"))
-        .groupBy(*edges.keys, F.col("src").alias("id"), "label")
-        .agg(F.sum("weight").alias("score"))
-    )
+    sent = edges.join(labels.select(*edges.keys, "id", "label"))
+    return sent.groupBy(*edges.keys, F.col("src").alias("id"), "label").agg(comparable_sum(sent, "weight").alias("score"))
 
 
 def best_labels(votes: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Arg-max per vertex: highest score, ties to the smallest label."""
     return (
         votes.groupBy(*group, "id")
-        .agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("label"))).alias("best"))
+        .agg(F.min(F.struct(descending(votes, "score").alias("neg"), F.col("label"))).alias("best"))
         .select(*group, "id", F.col("best.label").alias("new_label"))
     )
 

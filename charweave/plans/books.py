@@ -374,6 +374,13 @@ def labelled_graph_from_edges(edge_df: DataFrame, labels: DataFrame) -> DataFram
     )
 
 
+def write_labelled_graph(state: DataFrame, run_dir: str, group: str) -> None:
+    """Write a table of lines, and what these cannot hold as a table of its own: no name stops a job."""
+    writable, rest = LN.set_aside_unwritable(state, group)
+    LN.write_label_state(writable, run_dir + "/labelled_graph", group)
+    rest.write.parquet(run_dir + "/not_in_labelled_graph")
+
+
 def book_communities_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five rounds of label propagation per book; the labelled graph (label plus
     incoming edges per character) is written as a table of lines."""
@@ -383,7 +390,7 @@ def book_communities_job(spark: SparkSession, data_dir: str, out_dir: str | None
     state = labelled_graph_from_edges(edge_df, labels).select(
         "book_id", F.col("entity").alias("vertex"), "label", "incoming"
     )
-    LN.write_label_state(state, run + "/labelled_graph", "book_id")
+    write_labelled_graph(state, run, "book_id")
     return labels
 
 

@@ -6,15 +6,18 @@ with their record id and left out of the computation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from charweave.functions.parsing import to_exact_decimal
+from charweave.functions.exact import Digits, sum_groups
 from charweave.operators import graph as G
-from charweave.operators.communities import label_propagation, label_votes, lpa_step as one_lpa_round, lpa_until_stable as lpa_fixpoint, voting_edges
+from charweave.operators.communities import label_propagation, label_votes, lpa_until_stable as lpa_fixpoint, voting_edges
 from charweave.operators.ordering import positions
 from charweave.operators.pagerank import pagerank, pagerank_until_converged as pagerank_fixpoint, rank_sort_keys
-from charweave.session import broadcast_if_small, cut_lineage, new_run_dir
+from charweave.plans.books import write_labelled_graph
+from charweave.session import broadcast_if_small, cut_lineage, discard, new_run_dir
 from charweave.sources import lines as LN
 from charweave.sources.tables import read_table
 
@@ -88,25 +91,31 @@ def validate_adjacency_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """-> (edges ``graph_id, src, dst, weight, weight_dec``, vertices ``graph_id, id``,
-    quarantine ``rec_id, graph_id, reason``).
+    """-> (edges ``graph_id, src, dst, weight``, vertices ``graph_id, id``, quarantine ``rec_id, graph_id, reason``).
 
     Weights of a repeated (source, destination) add; vertices are the sources
     of valid lines (an empty list included) and all destinations.
     """
     parsed = parsed_adjacency(spark, data_dir)
     items = LN.adjacency_edges(parsed, GRAPH)
-    edges = items.groupBy(*GRAPH, "src", "dst").agg(
-        F.sum("weight").alias("weight"), F.sum(to_exact_decimal(F.col("weight_text"))).alias("weight_dec")
-    )
-    valid = parsed.where(F.col("reason").isNull())
-    vertices = (
-        valid.select(*GRAPH, F.col("src").alias("id"))
-        .unionByName(items.select(*GRAPH, F.col("dst").alias("id")))
-        .distinct()
-    )
+    edges = items.groupBy(*GRAPH, "src", "dst").agg(F.sum("weight").alias("weight"))
     bad = parsed.where(F.col("reason").isNotNull()).select("rec_id", "graph_id", "reason")
-    return edges, vertices, bad
+    return edges, LN.adjacency_vertices(parsed, GRAPH), bad
+
+
+def with_votes(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Written edges ``keys, src, dst, weight, votes`` from items with ``weight_text``; ``votes`` are exact whatever the weights."""
+    items = cut_lineage(items.select(*keys, "src", "dst", "weight", "weight_text"))
+    cut = items.withColumn("votes", Digits.of(items, "weight_text").cut(F.col("weight_text")))
+    edges = cut_lineage(cut.groupBy(*keys, "src", "dst").agg(F.sum("weight").alias("weight"), sum_groups(cut, "votes").alias("votes")))
+    discard(items)
+    return edges
+
+
+def saved_voting_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """As :func:`saved_graph`, the edges with exact ``votes``."""
+    _, vertices, bad = saved_graph(spark, data_dir)
+    return with_votes(LN.adjacency_edges(parsed_adjacency(spark, data_dir), GRAPH), GRAPH), vertices, bad
 
 
 def read_adjacency_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -220,16 +229,15 @@ def label_propagation_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Five rounds of label propagation per saved graph with exact decimal
     votes; the labelled graph (incoming lists) is written as a table of lines."""
     run = new_run_dir(spark, "label_propagation_job", out_dir)
-    edges, vertices, bad = saved_graph(spark, data_dir)
+    edges, vertices, bad = saved_voting_graph(spark, data_dir)
     _quarantine(bad, run)
-    edges = cut_lineage(edges)
-    labels = cut_lineage(label_propagation(edges, ROUNDS, GRAPH, weight="weight_dec", vertices=vertices))
+    labels = cut_lineage(label_propagation(edges, ROUNDS, GRAPH, weight="votes", vertices=vertices))
     incoming = G.incoming_lists(edges.select(*GRAPH, "src", "dst", "weight"), GRAPH)
     state = labels.select(*GRAPH, F.col("id").alias("vertex"), "label").join(incoming, [*GRAPH, "vertex"], "left")
     state = state.select(
         *GRAPH, "vertex", "label", F.coalesce("incoming", F.array().cast(EDGE_LIST)).alias("incoming")
     )
-    LN.write_label_state(state, run + "/labelled_graph", "graph_id")
+    write_labelled_graph(state, run, "graph_id")
     return labels.select(*GRAPH, F.col("id").alias("vertex"), "label")
 
 
@@ -238,18 +246,16 @@ def saved_graph_community_sizes(spark: SparkSession, data_dir: str) -> DataFrame
     (as in :func:`label_propagation_job`): ``graph_id, label, size, smallest``
     with the member count and the smallest member name.  Members are counted,
     not listed, because one community of a large graph can hold most of it."""
-    edges, vertices, _ = saved_graph(spark, data_dir)
-    edges = cut_lineage(edges)
-    labels = label_propagation(edges, ROUNDS, GRAPH, weight="weight_dec", vertices=vertices)
+    edges, vertices, _ = saved_voting_graph(spark, data_dir)
+    labels = label_propagation(edges, ROUNDS, GRAPH, weight="votes", vertices=vertices)
     return labels.groupBy(*GRAPH, "label").agg(
         F.count(F.lit(1)).alias("size"), F.min("id").alias("smallest")
     )
 
 
 def lpa_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges, vertices, _ = saved_graph(spark, data_dir)
-    edges = cut_lineage(edges)
-    return lpa_fixpoint(edges, GRAPH, weight="weight_dec", vertices=vertices).select(
+    edges, vertices, _ = saved_voting_graph(spark, data_dir)
+    return lpa_fixpoint(edges, GRAPH, weight="votes", vertices=vertices).select(
         *GRAPH, F.col("id").alias("vertex"), "label", "rounds"
     )
 
@@ -336,41 +342,42 @@ def read_label_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_label_state(spark, data_dir).select("rec_id", "graph_id", "round", "vertex", "label", "incoming")
 
 
-def label_state_graph(state: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parsed labelled graph -> (edges with exact weights, start labels, saved round per graph).
+def label_state_graph(state: DataFrame, keys: Sequence[str] = GRAPH) -> tuple[DataFrame, DataFrame]:
+    """Parsed labelled graph -> (edges with exact ``votes``, start labels).
 
     An item ``src,w`` on v's line is the edge src -> v.  Sources without a line
     of their own start labelled with their own name.
     """
-    edges = state.select(*GRAPH, F.col("vertex").alias("dst"), F.explode("incoming_text").alias("e")).select(
-        *GRAPH,
-        F.col("e.id").alias("src"),
-        "dst",
-        F.col("e.weight").alias("weight"),
-        to_exact_decimal(F.col("e.weight_text")).alias("weight_dec"),
+    items = state.select(*keys, F.col("vertex").alias("dst"), F.explode("incoming_text").alias("e")).select(
+        *keys, F.col("e.id").alias("src"), "dst", F.col("e.weight").alias("weight"), F.col("e.weight_text").alias("weight_text")
     )
-    edges = edges.groupBy(*GRAPH, "src", "dst").agg(F.sum("weight").alias("weight"), F.sum("weight_dec").alias("weight_dec"))
-    own = state.select(*GRAPH, F.col("vertex").alias("id"), "label")
-    src_only = edges.select(*GRAPH, F.col("src").alias("id")).distinct().join(own, [*GRAPH, "id"], "left_anti")
-    start = own.unionByName(src_only.withColumn("label", F.col("id")))
-    saved_round = state.groupBy(*GRAPH).agg(F.max("round").alias("round"))
-    return edges, start, saved_round
+    edges = with_votes(items, keys)
+    own = state.select(*keys, F.col("vertex").alias("id"), "label")
+    src_only = edges.select(*keys, F.col("src").alias("id")).distinct().join(own, [*keys, "id"], "left_anti")
+    return edges, own.unionByName(src_only.withColumn("label", F.col("id")))
+
+
+def _saved_round(state: DataFrame) -> DataFrame:
+    return broadcast_if_small(state.groupBy(*GRAPH).agg(F.max("round").alias("round")))
 
 
 def lpa_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    edges, start, _ = label_state_graph(parsed_label_state(spark, data_dir))
-    return label_votes(voting_edges(edges, GRAPH, "weight_dec"), start).select(
-        *GRAPH, F.col("id").alias("vertex"), "label", F.col("score").cast("decimal(28,16)").alias("score")
-    )
+    items = parsed_label_state(spark, data_dir)
+    edges, start = label_state_graph(items)
+    digits = Digits.of(items.select(F.explode("incoming_text.weight_text").alias("weight_text")), "weight_text")
+    laid = voting_edges(edges, GRAPH, "votes")
+    votes = cut_lineage(label_votes(laid, start))
+    laid.release()
+    return votes.select(*GRAPH, F.col("id").alias("vertex"), "label", digits.to_decimal(F.col("score"), "decimal(28,16)").alias("score"))
 
 
 def lpa_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one synchronous round on each saved labelled graph."""
-    edges, start, saved_round = label_state_graph(parsed_label_state(spark, data_dir))
-    return (
-        one_lpa_round(voting_edges(edges, GRAPH, "weight_dec"), start)
-        .join(broadcast_if_small(saved_round), GRAPH)
-        .select(*GRAPH, F.col("id").alias("vertex"), "label", (F.col("round") + 1).alias("round"))
+    state = parsed_label_state(spark, data_dir)
+    edges, start = label_state_graph(state)
+    labels = label_propagation(edges, 1, GRAPH, weight="votes", initial=start)
+    return labels.join(_saved_round(state), GRAPH).select(
+        *GRAPH, F.col("id").alias("vertex"), "label", (F.col("round") + 1).alias("round")
     )
 
 
@@ -378,11 +385,11 @@ def label_propagation_resume_job(spark: SparkSession, data_dir: str, out_dir: st
     """Three more rounds from a saved labelled graph; the new labelled graph is
     written so the run can be resumed again."""
     run = new_run_dir(spark, "label_propagation_resume_job", out_dir)
-    edges, start, saved_round = label_state_graph(parsed_label_state(spark, data_dir))
-    edges = cut_lineage(edges)
-    labels = label_propagation(edges, RESUME_ROUNDS, GRAPH, weight="weight_dec", initial=start)
+    saved_state = parsed_label_state(spark, data_dir)
+    edges, start = label_state_graph(saved_state)
+    labels = label_propagation(edges, RESUME_ROUNDS, GRAPH, weight="votes", initial=start)
     out = cut_lineage(
-        labels.join(broadcast_if_small(saved_round), GRAPH).select(
+        labels.join(_saved_round(saved_state), GRAPH).select(
             *GRAPH, F.col("id").alias("vertex"), "label", (F.col("round") + RESUME_ROUNDS).alias("round")
         )
     )
@@ -390,5 +397,5 @@ def label_propagation_resume_job(spark: SparkSession, data_dir: str, out_dir: st
     state = out.join(incoming, [*GRAPH, "vertex"], "left").select(
         *GRAPH, "vertex", "label", F.coalesce("incoming", F.array().cast(EDGE_LIST)).alias("incoming")
     )
-    LN.write_label_state(state, run + "/labelled_graph", "graph_id")
+    write_labelled_graph(state, run, "graph_id")
     return out

@@ -227,8 +227,15 @@ def adjacency_edges(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def format_weighted_list(items: Column, item_sep: str, pair_sep: str = ",", trailing: bool = False) -> Column:
-    """``array<struct<id, weight>>`` -> ``id,weight<sep>id,weight`` with 16-decimal weights.
+def adjacency_vertices(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys, id``: the sources of valid parsed adjacency lines, an empty list included, and all destinations."""
+    valid = parsed.where(F.col("reason").isNull())
+    destinations = valid.select(*keys, F.explode("items.id").alias("id"))
+    return valid.select(*keys, F.col("src").alias("id")).unionByName(destinations).distinct()
+
+
+def format_weighted_list(items: Column, item_sep: str, pair_sep: str = ",", trailing: bool = False, exact: bool = False) -> Column:
+    """``array<struct<id, weight>>`` -> ``id,weight<sep>id,weight`` with 16-decimal weights, or ``exact`` ones.
 
     Readers split an item at its last comma, so names may hold commas unless these also
     separate the items."""
@@ -237,7 +244,7 @@ def format_weighted_list(items: Column, item_sep: str, pair_sep: str = ",", trai
         lambda i: F.concat(
             fail_if(i["id"].contains(item_sep), "name cannot be written in a list", i["id"]),
             F.lit(pair_sep),
-            F.format_string("%.16f", i["weight"]),
+            i["weight"].cast("string") if exact else F.format_string("%.16f", i["weight"]),
             F.lit(item_sep if trailing else ""),
         ),
     )
@@ -275,7 +282,7 @@ def parse_rank_state(df: DataFrame, keys: Sequence[str], line: str = "line") ->
     )
 
 
-def format_rank_state(vertex: Column, rank: Column, n: Column, neighbors: Column) -> Column:
+def format_rank_state(vertex: Column, rank: Column, n: Column, neighbors: Column, exact: bool = False) -> Column:
     return F.concat(
         vertex,
         F.lit("\t;"),
@@ -283,13 +290,13 @@ def format_rank_state(vertex: Column, rank: Column, n: Column, neighbors: Column
         F.lit(";"),
         n.cast("string"),
         F.lit(";"),
-        F.coalesce(format_weighted_list(neighbors, ",", ",", trailing=True), F.lit("")),
+        F.coalesce(format_weighted_list(neighbors, ",", ",", trailing=True, exact=exact), F.lit("")),
     )
 
 
-def write_rank_state(state: DataFrame, path: str, group: str | None, text: bool = False) -> None:
+def write_rank_state(state: DataFrame, path: str, group: str | None, text: bool = False, exact: bool = False) -> None:
     """``group, vertex, rank, n_vertices, neighbors`` -> rank-state lines (see :func:`write_grouped_lines`)."""
-    value = format_rank_state(F.col("vertex"), F.col("rank"), F.col("n_vertices"), F.col("neighbors"))
+    value = format_rank_state(F.col("vertex"), F.col("rank"), F.col("n_vertices"), F.col("neighbors"), exact)
     write_grouped_lines(state.select(*keys_of(group), F.col("vertex").alias("_key"), value.alias("value")), path, group, "_key", text)
 
 
@@ -328,24 +335,39 @@ def parse_label_state(df: DataFrame, keys: Sequence[str], line: str = "line") ->
     )
 
 
-def format_label_state(vertex: Column, label: Column, incoming: Column) -> Column:
+def _unwritable_head(vertex: Column, label: Column) -> Column:
     # The label starts at the last bracket in front of the first tab.
-    unwritable = vertex.contains("\t") | label.contains("[") | label.contains("\t")
+    return vertex.contains("\t") | label.contains("[") | label.contains("\t")
+
+
+def format_label_state(vertex: Column, label: Column, incoming: Column, exact: bool = False) -> Column:
     return F.concat(
-        fail_if(unwritable, "name cannot be written in a labelled graph", vertex),
+        fail_if(_unwritable_head(vertex, label), "name cannot be written in a labelled graph", vertex),
         F.lit("["),
         label,
         F.lit("]\t"),
-        F.coalesce(format_weighted_list(incoming, ";", ",", trailing=True), F.lit("")),
+        F.coalesce(format_weighted_list(incoming, ";", ",", trailing=True, exact=exact), F.lit("")),
     )
 
 
-def write_label_state(state: DataFrame, path: str, group: str | None, text: bool = False) -> None:
+def write_label_state(state: DataFrame, path: str, group: str | None, text: bool = False, exact: bool = False) -> None:
     """``group, vertex, label, incoming`` -> labelled-graph lines (see :func:`write_grouped_lines`)."""
-    value = format_label_state(F.col("vertex"), F.col("label"), F.col("incoming"))
+    value = format_label_state(F.col("vertex"), F.col("label"), F.col("incoming"), exact)
     write_grouped_lines(state.select(*keys_of(group), F.col("vertex").alias("_key"), value.alias("value")), path, group, "_key", text)
 
 
+def set_aside_unwritable(state: DataFrame, group: str | None) -> tuple[DataFrame, DataFrame]:
+    """-> (the part of a labelled graph that its line format can hold, ``group, vertex, label, sources`` of the rest).
+
+    A vertex whose name or label cannot be written has no line.  Otherwise only the edges from
+    ``sources`` are missing from its line.
+    """
+    unwritable = _unwritable_head(F.col("vertex"), F.col("label"))
+    lost = F.transform(F.filter("incoming", lambda i: i["id"].contains(";")), lambda i: i["id"])
+    rest = state.where(unwritable | (F.size(lost) > 0)).select(*keys_of(group), "vertex", "label", lost.alias("sources"))
+    return state.where(~unwritable).withColumn("incoming", F.filter("incoming", lambda i: ~i["id"].contains(";"))), rest
+
+
 def read_label_state(spark: SparkSession, path: str, group: str | None, text: bool = False) -> DataFrame:
     return parse_label_state(read_grouped_lines(spark, path, group, text), keys_of(group))
 

@@ -1,9 +1,11 @@
 import os
+from fractions import Fraction
 
 import pytest
 
-from charweave.plans.folders import analyse_folder, story_worlds
+from charweave.plans.folders import analyse_folder, continue_graph_run, graph_folder_job, read_graph_run, start_graph_run, story_worlds
 from charweave.sources import lines as LN
+from tests import models
 
 # Made-up text and names.
 TEXTS = {
@@ -63,3 +65,46 @@ def test_names_with_separators_go_there_and_back(spark, scratch_dir):
     bad = lists.selectExpr("'A[b' src", "neighbors")
     with pytest.raises(Exception, match="cannot be written"):
         LN.write_adjacency_lines(bad, scratch_dir + "/bad", None)
+
+
+# A made-up graph with weights that only exact sums tell apart, a source on two lines, and lines to set aside.
+GRAPH = {
+    "one.txt": "Ada\t[Pip,0.1|Ben,0.2|Cal,0.3]\r\nPip\t[Ada,1.2345678901234567E-16|Zed,0.5]\rBen   [Ada,250000000]\n",
+    "more/two.txt": "Ada\t[Zed,.4]\n\nCal\t[Ben,1|Ada,1]\nKim\t[Odd;Name,1]\nKim\t[Ada,x]\n\t[Ada,1]\nZed\t[]\nLone\t[]",
+}
+EDGES = {
+    ("Ada", "Pip"): "0.1", ("Ada", "Ben"): "0.2", ("Ada", "Cal"): "0.3", ("Ada", "Zed"): "0.4", ("Pip", "Ada"): "1.2345678901234567E-16",
+    ("Pip", "Zed"): "0.5", ("Ben", "Ada"): "250000000", ("Cal", "Ben"): "1", ("Cal", "Ada"): "1",
+}
+
+
+@pytest.fixture()
+def graph(scratch_dir):
+    os.makedirs(scratch_dir + "/graph/more")
+    for name, text in GRAPH.items():
+        with open(f"{scratch_dir}/graph/{name}", "w", newline="") as f:
+            f.write(text)
+    return scratch_dir + "/graph"
+
+
+def test_graph_files_are_ranked_and_grouped_in_two_runs(spark, graph, scratch_dir):
+    rows = {r["vertex"]: r for r in graph_folder_job(spark, graph, out_dir=scratch_dir + "/out").collect()}
+    vertices = ["Ada", "Pip", "Ben", "Cal", "Zed", "Lone"]
+    assert sorted(rows) == sorted(vertices)
+    for rounds in (3, 5):
+        ranks = models.pagerank({e: float(w) for e, w in EDGES.items()}, vertices, rounds)
+        labels = models.label_propagation({e: Fraction(w) for e, w in EDGES.items()}, vertices, rounds)
+        for v in vertices:
+            assert rows[v][f"rank_{rounds}"] == pytest.approx(ranks[v], rel=1e-12) and rows[v][f"label_{rounds}"] == labels[v]
+
+
+def test_graph_run_without_a_round_can_go_on(spark, graph, scratch_dir):
+    run = start_graph_run(spark, graph, 0, scratch_dir)
+    assert {r["rank"] for r in read_graph_run(spark, run).collect()} == {1 / 6}
+    assert all(r["label"] == r["vertex"] for r in read_graph_run(spark, run).collect())
+    refused = spark.read.parquet(run + "/quarantine").collect()
+    assert sorted(r["reason"] for r in refused) == ["bad_item", "bad_name", "bad_name", "empty"]
+    later, whole = continue_graph_run(spark, run, 2, scratch_dir), start_graph_run(spark, graph, 2, scratch_dir)
+    assert sorted(read_graph_run(spark, later).collect()) == sorted(read_graph_run(spark, whole).collect())
+    ranking = [r["rank"] for r in LN.read_ranking(spark, later + "/ranking", None).orderBy("pos").collect()]
+    assert ranking == sorted(ranking, reverse=True)

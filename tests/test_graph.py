@@ -1,11 +1,12 @@
 import os
 import random
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from charweave.functions.parsing import to_exact_decimal
+from charweave.functions.exact import Digits, comparable_sum
 from charweave.operators import graph as G
 from charweave.operators.communities import label_propagation, lpa_step, voting_edges
 from charweave.operators.pagerank import pagerank, pagerank_step
@@ -106,9 +107,7 @@ def test_label_propagation_ties_go_to_the_smallest_label_with_exact_decimals(spa
     # 0.1 + 0.2 versus 0.3: equal as decimals, not as doubles.
     edges = [("u", "a", "0.1"), ("u", "b", "0.2"), ("u", "c", "0.3")]
     labels = [("u", "u"), ("a", "x"), ("b", "x"), ("c", "w")]
-    edge_df = spark.createDataFrame(edges, "src string, dst string, w string").select(
-        "src", "dst", to_exact_decimal(F.col("w")).alias("weight")
-    )
+    edge_df = _cut(spark.createDataFrame(edges, "src string, dst string, w string"))
     label_df = spark.createDataFrame(labels, "id string, label string")
     got = {r.id: r.label for r in lpa_step(voting_edges(edge_df), label_df).collect()}
     assert got == {"u": "w", "a": "x", "b": "x", "c": "w"}
@@ -116,14 +115,35 @@ def test_label_propagation_ties_go_to_the_smallest_label_with_exact_decimals(spa
     assert models.label_propagation(exact, ["u", "a", "b", "c"], 1, dict(labels))["u"] == "w"
 
 
+def _cut(edge_df):
+    return edge_df.withColumn("weight", Digits.of(edge_df, "w").cut(F.col("w")))
+
+
 def test_weights_that_differ_in_the_last_digit_decide(spark):
-    rows = [("u", "a", "0.49999999999999996"), ("u", "z", "0.50000000000000004"), ("v", "z", "6.25E-4"), ("v", "a", "0.000625")]
-    edge_df = spark.createDataFrame(rows, "src string, dst string, w string").withColumn("weight", to_exact_decimal(F.col("w")))
-    got = {r.id: r.label for r in label_propagation(edge_df, 1).collect()}
-    assert got["u"] == "z" and got["v"] == "a"
-    too_long = edge_df.limit(1).withColumn("weight", to_exact_decimal(F.lit("1e-31")))
-    with pytest.raises(Exception, match="digits after the point"):
-        too_long.collect()
+    rows = [
+        ("u", "a", "0.49999999999999996"), ("u", "z", "0.50000000000000004"), ("v", "z", "6.25E-4"), ("v", "a", "0.000625"),
+        ("w", "a", "250000000"), ("w", "z", "250000000.00000000000000000000000000000000000000000000001"),
+        ("x", "a", "1.2345678901234567E-16"), ("x", "z", "1.2345678901234568e-16"), ("y", "a", "-1e40"), ("y", "z", "-0.5"),
+    ]
+    got = {r.id: r.label for r in label_propagation(_cut(spark.createDataFrame(rows, "src string, dst string, w string")), 1).collect()}
+    assert [got[v] for v in "uvwxy"] == ["z", "a", "z", "z", "z"]
+
+
+def test_exact_sums_equal_fractions(spark):
+    rng = random.Random(12)
+    rows = [
+        (g, f"{rng.choice(['', '-', '+'])}{rng.choice(['', '0', '00'])}{rng.randrange(10**12)}.{rng.randrange(10**9)}e{rng.randrange(-30, 30)}")
+        for g in range(200)
+        for _ in range(rng.randrange(1, 6))
+    ] + [(300, ".5"), (300, "-1."), (301, "0"), (302, None)]
+    numbers = spark.createDataFrame(rows, "g long, w string")
+    digits = Digits.of(numbers, "w")
+    cut = numbers.withColumn("weight", digits.cut(F.col("w")))
+    sums = cut.groupBy("g").agg(comparable_sum(cut, "weight").alias("total"))
+    got = sums.select("g", "total", digits.to_decimal(F.col("total"), "decimal(38, 10)").alias("d")).where("g < 302").collect()
+    exact = {g: sum(Fraction(w) for h, w in rows if h == g) for g in {r.g for r in got}}
+    assert sorted(exact, key=lambda g: (exact[g], g)) == [r.g for r in sorted(got, key=lambda r: (r.total, r.g))]
+    assert {r.g: r.d for r in got if r.g >= 300} == {300: Decimal("-0.5"), 301: 0}
 
 
 def test_hub_edges_are_dealt_out_and_rounds_move_only_states(spark, capsys):
