@@ -70,7 +70,7 @@ def alias_candidates(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def match_index(lexicon: DataFrame, candidates: DataFrame) -> DataFrame:
+def match_index(lexicon: DataFrame, candidates: DataFrame, every_word: bool = False) -> DataFrame:
     """Lookup table keyed by ``(book_id, first word)`` for the matcher.
 
     One row per matchable entry: full names of one to three words (``w2`` and
@@ -78,9 +78,10 @@ def match_index(lexicon: DataFrame, candidates: DataFrame) -> DataFrame:
     entries starting at one position: longest full name first, alias last.
     ``entity`` is the credited full name, known up front except for aliases
     with several candidates.  Entries with a word that no cleaned token can
-    equal are left out, as they can never match.
+    equal are left out, as they can never match, unless ``every_word`` is asked for.
     """
-    full = lexicon.where(~F.col("is_alias") & (F.col("n_words") <= 3) & F.forall("words", is_name_word)).select(
+    can_match = (lambda word: F.lit(True)) if every_word else is_name_word
+    full = lexicon.where(~F.col("is_alias") & (F.col("n_words") <= 3) & F.forall("words", can_match)).select(
         BOOK,
         F.col("words")[0].alias("first"),
         F.get("words", 1).alias("w2"),
@@ -92,7 +93,7 @@ def match_index(lexicon: DataFrame, candidates: DataFrame) -> DataFrame:
         F.lit(None).cast("array<string>").alias("candidates"),
         F.lit(0).alias("n_candidates"),
     )
-    alias = candidates.where(is_name_word(F.col("alias"))).select(
+    alias = candidates.where(can_match(F.col("alias"))).select(
         BOOK,
         F.col("alias").alias("first"),
         F.lit(None).cast("string").alias("w2"),

@@ -35,10 +35,10 @@ from charweave.session import broadcast_limit, cut_lineage, estimated_bytes, spr
 PARAGRAPH = ["line_id", "book_id"]
 
 
-def build_index(entries: DataFrame) -> DataFrame:
+def build_index(entries: DataFrame, every_word: bool = False) -> DataFrame:
     """Dictionary index from raw ``book_id, name`` entries."""
     lexicon = classify_names(clean_names(entries))
-    return match_index(lexicon, alias_candidates(lexicon))
+    return match_index(lexicon, alias_candidates(lexicon), every_word)
 
 
 def token_table(lines: DataFrame) -> DataFrame:
@@ -50,8 +50,10 @@ def find_hits(lines: DataFrame, index: DataFrame) -> DataFrame:
     """Every dictionary entry that matches at some token position.
 
     Rows of repeated line copies give repeated hits; :func:`accept_hits`
-    removes them.
+    removes them.  Where ``lines`` has an array ``corrected``, its tokens replace the text's.
     """
+    found = match_tokens(F.col("text"))
+    pieces = F.coalesce("corrected", found) if "corrected" in lines.columns else found
     # Each token row carries only the two tokens after it, so a row's size does
     # not grow with the length of its line.
     toks = F.col("toks")
@@ -59,8 +61,8 @@ def find_hits(lines: DataFrame, index: DataFrame) -> DataFrame:
         toks.alias("token"), F.slice(toks, 2, F.size(toks)).alias("next1"), F.slice(toks, 3, F.size(toks)).alias("next2")
     )
     exploded = (
-        spread_rows(lines.select(*PARAGRAPH, "text"), "line_id")
-        .select(*PARAGRAPH, match_tokens(F.col("text")).alias("toks"))
+        spread_rows(lines.select(*PARAGRAPH, "text", *({"corrected"} & {*lines.columns})), "line_id")
+        .select(*PARAGRAPH, pieces.alias("toks"))
         .select(*PARAGRAPH, F.posexplode(windows).alias("pos", "t"))
         .select(*PARAGRAPH, "pos", "t.token", "t.next1", "t.next2")
     )
@@ -175,7 +177,8 @@ def find_matches(lines: DataFrame, entries: DataFrame) -> DataFrame:
     The dictionary index is materialised once, so measuring it for the
     broadcast decision and probing it do not build it twice.
     """
-    return accept_hits(find_hits(lines, cut_lineage(build_index(entries))))
+    # Corrected tokens may be any word of a name.
+    return accept_hits(find_hits(lines, cut_lineage(build_index(entries, "corrected" in lines.columns))))
 
 
 def mention_counts(matches: DataFrame) -> DataFrame:

@@ -108,6 +108,26 @@ def pagerank(
     return ranks
 
 
+def personal_ranks(edges: DataFrame, iterations: int, group: Sequence[str] = (), damping: float = DAMPING) -> DataFrame:
+    """PageRank from every vertex's point of view: ``group, viewpoint, id, rank``.
+
+    All rank starts at the viewpoint, and what is not passed along edges returns to it.  Only vertices
+    that the viewpoint reaches within ``iterations`` edges have a row.
+    """
+    keys = list(group)
+    laid = lay_out(_weighted(edges, keys), keys, "src")
+    start = cut_lineage(graph_vertices(edges, keys).select(*keys, F.col("id").alias("viewpoint"), "id", F.lit(1.0).alias("rank")))
+    returned = start.withColumn("rank", F.lit(_teleport(damping)))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        sent = laid.join(ranks).select(*keys, "viewpoint", F.col("dst").alias("id"), (F.lit(damping) * F.col("rank") * F.col("weight")).alias("rank"))
+        return sent.unionByName(returned).groupBy(*keys, "viewpoint", "id").agg(F.sum("rank").alias("rank"))
+
+    ranks = run_rounds(start, iterations, step)
+    laid.release()
+    return ranks
+
+
 def pagerank_until_converged(
     edges: DataFrame,
     group: Sequence[str] = (),
