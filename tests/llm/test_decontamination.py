@@ -1,4 +1,6 @@
 import random
+import time
+import tracemalloc
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -76,3 +78,46 @@ def test_short_items_are_found():
         for place in range(length if length >= 20 else 0):
             assert _found([item], f"xy {item[:place]}x{item[place + 1:]} zz")
     assert not _found(["art"], "start arts") and _found(["art"], "art") and _found(["\u4e2d\u6587"], "\u5b66\u4e2d\u6587\u597d")
+
+
+def test_results_equal_comparing_all_windows():
+    rng = random.Random(12)
+    hits = 0
+    for _ in range(60):
+        # Few letters, so that there are many chance matches and repeats.
+        items = ["".join(rng.choice("ab c") for _ in range(rng.choice([30, 45, 130]))) for _ in range(3)]
+        text = "".join(rng.choice("ab c") for _ in range(150))
+        source = rng.choice(items)
+        slips = "".join("c" if rng.random() < 0.04 else c for c in source)
+        text = text[:60] + slips + text[60:]
+        found = {}
+        for _, item, _, _, edits in _found(items, text):
+            found[item] = min(edits, found.get(item, 99))
+        expected = {}
+        letters = letters_of(text).tolist()
+        for i, item in enumerate(items):
+            codes = letters_of(item.strip() + " ").tolist()[:-1]
+            window = min(len(codes), 120)
+            best = min(_edits(codes[a : a + window], letters) for a in range(len(codes) - window + 1))
+            if best <= int(0.05 * window):
+                expected[i] = best
+        assert found == expected
+        hits += len(expected)
+    assert hits > 20
+
+
+def test_shared_openings_and_repetition_take_little():
+    rng = random.Random(13)
+    opening = "which of the following statements is correct about the "
+    items = [opening + _words(rng, 30) for _ in range(400)]
+    text = " ".join(opening + _words(rng, 25) for _ in range(480))[:100_000]
+    start = time.time()
+    assert not _found(items, text)
+    assert {m[1] for m in _found(items, text + items[7])} == {7}
+    assert time.time() - start < 60
+    tracemalloc.start()
+    assert {m[1:] for m in _found(["ha " * 2700], "ha " * 27_000)} == {(0, 0, 81_000, 0)}
+    # Nearly the same, but no window is unchanged.
+    assert _found([("ha " * 30 + "hi ") * 20], ("ha " * 30 + "ho ") * 60)
+    assert tracemalloc.get_traced_memory()[1] < 500e6
+    tracemalloc.stop()
