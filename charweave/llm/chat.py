@@ -31,11 +31,20 @@ def unescape(text: str) -> str:
     return ESCAPED.sub(r"<\1|", text)
 
 
+def escape_role(role: str) -> str:
+    """As :func:`escape`, on a single line."""
+    return escape(role).replace("\\", "\\\\").replace("\n", "\\n")
+
+
+def unescape_role(role: str) -> str:
+    return unescape(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], role))
+
+
 def render(messages: Iterable[tuple[str, str]]) -> tuple[str, list[int], list[int]]:
     """Messages (role, text) as one text, and where the parts to learn from start and end in it."""
     parts, starts, ends, size = [], [], [], 0
     for role, text in messages:
-        head, body = f"{START}{escape(role).replace(chr(10), ' ')}\n", escape(text)
+        head, body = f"{START}{escape_role(role)}\n", escape(text)
         if role == LEARNED_ROLE:
             starts.append(size + len(head))
             ends.append(size + len(head) + len(body))
@@ -46,7 +55,7 @@ def render(messages: Iterable[tuple[str, str]]) -> tuple[str, list[int], list[in
 
 def parse(formatted: str) -> list[tuple[str, str]]:
     """The messages in a rendered text."""
-    return [(unescape(role), unescape(text)) for role, text in MESSAGE.findall(formatted)]
+    return [(unescape_role(role), unescape(text)) for role, text in MESSAGE.findall(formatted)]
 
 
 def fold(events: Iterable[tuple[str, str | None, str | None, int | None, int | None]]) -> tuple[str, str]:

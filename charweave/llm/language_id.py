@@ -10,6 +10,7 @@ the scores are calibrated and a cut-off is set below which a prediction is rejec
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 from charweave.llm.vocabulary import WordNumbers, slices
 from charweave.sources.tables import read_table
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs such as fractions and Roman numerals count as word characters, but are no letters.
+SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{SIGNS}]+")
 SUBWORD_LENGTHS = (2, 3, 4)
 BUCKET_BITS = 15
 DIMENSIONS = 16

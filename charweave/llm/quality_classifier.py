@@ -87,16 +87,22 @@ def normal_equations(labelled: DataFrame, mean: np.ndarray, deviation: np.ndarra
 
 
 def isotonic(raw: np.ndarray, good: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rising probabilities closest to ``good / total`` over ascending ``raw``: neighbours that fall are pooled."""
-    pools: list[list[float]] = []
-    for x, g, n in zip(raw, good, total, strict=True):
-        pools.append([x * n, g, n])
-        while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
-            last = pools.pop()
-            pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
-    x, g, n = np.array(pools).T
-    # One more of each label keeps certainty out of small pools.
-    return x / n, (g + 0.5) / (n + 1)
+    """Rising probabilities close to ``good / total`` over ascending ``raw``: neighbours that fall are pooled."""
+
+    def pooled(raw: np.ndarray, good: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        pools: list[list[float]] = []
+        for x, g, n in zip(raw, good, total, strict=True):
+            pools.append([x * n, g, n])
+            while len(pools) > 1 and pools[-2][1] * pools[-1][2] >= pools[-1][1] * pools[-2][2]:
+                last = pools.pop()
+                pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
+        x, g, n = np.array(pools).T
+        return x / n, g, n
+
+    x, g, n = pooled(raw, good, total)
+    # Half a document more of each label keeps certainty out of small pools.  These may fall then, and are pooled again.
+    x, g, n = pooled(x, n * (g + 0.5) / (n + 1), n)
+    return x, g / n
 
 
 def train_quality_model(labelled: DataFrame, id_col: str = "doc_id") -> QualityModel | None:

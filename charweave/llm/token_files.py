@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -169,11 +170,18 @@ class WordTokenizer(WordCache):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
-        # The strings of special tokens are ordinary text in a document.
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.to_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         super().__init__(word_starts, self.new_words)
 
+    def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
+        # Tokens that were added to the vocabulary may span words, so texts that hold one are encoded whole.
+        whole = {i: t for i, t in enumerate(texts) if any(a in t for a in self.added)}
+        found = super().encode(["" if i in whole else t for i, t in enumerate(texts)])
+        for i, encoding in zip(whole, self.tokenizer.encode_batch_fast([*whole.values()], add_special_tokens=False), strict=True):
+            found[i] = np.array(encoding.ids, np.int32)
+        return found
+
     def new_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A word of letters only needs the tokenizer's model; others go through all its steps."""
         found: list = [None] * len(words)
@@ -339,7 +347,15 @@ def decode_block(code: Code, lengths: np.ndarray, sizes: np.ndarray, offsets: np
     return code.decode(np.frombuffer(data, np.uint8), starts, run_lengths)
 
 
-def read_token_files(spark: SparkSession, path: str, code: Code) -> DataFrame:
+def read_code(spark: SparkSession, path: str) -> Code:
+    """The code with which the token files in ``path`` were written."""
+    rows = spark.read.parquet(path + "/code").toPandas()
+    lengths = np.zeros(int(rows["id"].max()) + 1, np.uint8)
+    lengths[rows["id"]] = rows["bits"]
+    return Code(lengths)
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents in the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
     and ``ids_crc32`` of the ids as little-endian 32-bit integers."""
 
@@ -363,7 +379,8 @@ def read_token_files(spark: SparkSession, path: str, code: Code) -> DataFrame:
                     names=["doc_id", "file", "start", "n_tokens", "ids_crc32"],
                 )
 
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    code = read_code(spark, path)
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path + "/blocks")
     docs = blocks.mapInArrow(decode, "doc_id long, file int, start long, n_tokens long, ids_crc32 long")
     # One row per file, to find how many ids lie in the files before it.
     per_file = blocks.groupBy("file").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
@@ -380,19 +397,22 @@ def tokenizer_definition(path: str | None = None) -> str:
         return file.read()
 
 
-def save_corpus(docs: DataFrame, definition: str, path: str) -> Code:
-    """Encode ``doc_id`` and ``text`` of ``docs``, write the files, and return the code that reads them.
+def save_corpus(docs: DataFrame, definition: str, path: str) -> None:
+    """Encode ``doc_id`` and ``text`` of ``docs``, and write the files with the code that reads them.
 
     Null texts are empty: only the end id is written.  Repeated rows are written once each.
     """
     encoded = cut_lineage(encode_ids(docs, definition))
     code = Code(code_lengths(count_ids(encoded)))
-    write_token_files(encoded, code, path)
-    return code
+    # One row per id that occurs.
+    bits = pd.DataFrame({"id": np.arange(len(code.lengths)), "bits": code.lengths.astype(int)})
+    kept = bits[(bits["bits"] > 0) | (bits["id"] == 0)]
+    docs.sparkSession.createDataFrame(kept, "id int, bits int").coalesce(1).write.parquet(path + "/code")
+    write_token_files(encoded, code, path + "/blocks")
 
 
 def corpus_token_index(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Write the token files of all documents and list what they hold."""
     path = new_run_dir(spark, "token_files")
-    code = save_corpus(read_table(spark, data_dir, "documents"), tokenizer_definition(tokenizer), path)
-    return read_token_files(spark, path, code)
+    save_corpus(read_table(spark, data_dir, "documents"), tokenizer_definition(tokenizer), path)
+    return read_token_files(spark, path)

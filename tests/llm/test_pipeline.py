@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -19,6 +20,7 @@ def corpus(spark, scratch_dir):
     texts += [texts[0], texts[0].upper(), _text(rng) + " " + item + " " + _text(rng), "", "123", None]
     rows = [(i, t, "en", "web", len(t or "")) for i, t in enumerate(texts)] + [(2, texts[2], "en", "web", len(texts[2]))]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    docs = docs.withColumn("replaced", F.lit("kept"))
     docs.write.parquet(scratch_dir + "/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(scratch_dir + "/benchmark.parquet")
     return scratch_dir, texts
@@ -30,7 +32,7 @@ def test_pipeline(spark, corpus):
     assert sorted(rows) == list(range(40))
     assert all(r["decoded"] == r["text"] and r["piece_ids"] for r in rows.values())
     assert [i for i, r in rows.items() if r["text"] != texts[i]] == [1]
-    assert "bob.ray" not in rows[1]["text"]
+    assert "bob.ray" not in rows[1]["text"] and rows[1]["replaced"] == "kept"
 
 
 def test_empty_table(spark, corpus):

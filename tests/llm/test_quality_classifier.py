@@ -11,6 +11,12 @@ def test_isotonic_rises_and_pools():
     assert x.tolist() == [1, 2.5, 4] and np.allclose(p, [0.1, 0.5, 0.9])
 
 
+def test_isotonic_rises_after_smoothing():
+    for good, total in (([0.0, 1], [1.0, 100]), ([990.0, 1], [1000.0, 1])):
+        _, p = isotonic(np.array([1.0, 2]), np.array(good), np.array(total))
+        assert (np.diff(p) >= 0).all()
+
+
 def test_held_out_documents_are_ranked(spark):
     rng = random.Random(7)
 

@@ -13,9 +13,7 @@ TEXTS = ["", "a b", None, "  two  spaces \n x\t", "<|endoftext|> it's 12", "日
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_str(tokenizer_definition())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_str(tokenizer_definition())
 
 
 def test_words_are_encoded_as_in_their_text(tokenizer):
@@ -50,16 +48,16 @@ def test_round_trip(spark, scratch_dir, tokenizer):
     order = list(range(len(TEXTS)))
     random.Random(12).shuffle(order)
     docs = spark.createDataFrame([(10 * i - 30, TEXTS[i], i) for i in order], "doc_id long, text string, length int").repartition(3)
-    code = save_corpus(docs, tokenizer_definition(), scratch_dir + "/files")
+    save_corpus(docs, tokenizer_definition(), scratch_dir + "/files")
     start, want = 0, []
     for i, text in enumerate(TEXTS):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         want.append((10 * i - 30, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
-    assert sorted(map(tuple, read_token_files(spark, scratch_dir + "/files", code).collect())) == want
+    assert sorted(map(tuple, read_token_files(spark, scratch_dir + "/files").collect())) == want
 
 
 def test_empty_corpus(spark, scratch_dir):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    code = save_corpus(docs, tokenizer_definition(), scratch_dir + "/files")
-    assert read_token_files(spark, scratch_dir + "/files", code).count() == 0
+    save_corpus(docs, tokenizer_definition(), scratch_dir + "/files")
+    assert read_token_files(spark, scratch_dir + "/files").count() == 0
