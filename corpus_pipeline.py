@@ -48,7 +48,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms in their texts."""
-    return pseudonyms.pseudonymise_documents(docs, pseudonyms.EXAMPLE_KEY).select(docs.columns)
+    return docs.withColumn("text", pseudonyms.pseudonymised(F.col("text"), pseudonyms.EXAMPLE_KEY)["text"])
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
