@@ -10,7 +10,6 @@ the scores are calibrated and a cut-off is set below which a prediction is rejec
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,15 +21,22 @@ from pyspark.sql import functions as F
 from charweave.llm.vocabulary import WordNumbers, slices
 from charweave.sources.tables import read_table
 
-# Signs such as fractions and Roman numerals count as word characters, but are no letters.
-SIGNS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if c.isalnum() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 SUBWORD_LENGTHS = (2, 3, 4)
 BUCKET_BITS = 15
 DIMENSIONS = 16
 UNDETERMINED = "und"
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-case words of a text, runs of letters."""
+    found = WORD.findall(text.lower())
+    if "".join(found).isalpha():
+        return found
+    # The pattern also finds signs such as fractions and Roman numerals, which are no letters.
+    return [part for w in found for part in "".join(c if c.isalpha() else " " for c in w).split()]
+
+
 def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For every subword: the place of its word in ``words``, and its bucket."""
     codes = np.frombuffer("".join(f"<{w}>" for w in words).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -75,7 +81,7 @@ def bucket_counts(labelled: DataFrame, label_col: str, text_col: str) -> DataFra
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, text in zip(batch["label"], batch["text"], strict=True):
-                words, times = np.unique(WORD.findall(text.lower()), return_counts=True)
+                words, times = np.unique(words_of(text), return_counts=True)
                 if len(words):
                     owner, bucket = subwords(words.tolist())
                     counts = np.bincount(bucket, times[owner])
@@ -168,7 +174,7 @@ def predict_language(text: Column, model: LanguageModel | None) -> Column:
                 if numbers.known > numbers.max_words:
                     numbers.clear()
                     logits = None
-                words = [numbers.numbers(WORD.findall(t.lower())) for t in texts]
+                words = [numbers.numbers(words_of(t)) for t in texts]
                 if new := numbers.new_words():
                     more = model.word_logits(new)
                     logits = more if logits is None else np.concatenate([logits, more])

@@ -2,7 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from charweave.llm.language_id import WORD, predict_language, train_language_model
+from charweave.llm.language_id import predict_language, train_language_model, words_of
 
 # Made-up syllables of three invented languages.
 SYLLABLES = {"aa": ["tion", "the", "ing", "er"], "bb": ["ung", "ein", "sch", "keit"], "cc": ["eau", "que", "oi", "é"]}
@@ -38,4 +38,4 @@ def test_texts_without_letters_and_tables_without_labels(spark):
 
 
 def test_only_letters_make_words():
-    assert WORD.findall("\u00bd \u2461 x\u00b2y \u2167 3 _ \u00e9t\u00e9 \u65e5") == ["x", "y", "\u00e9t\u00e9", "\u65e5"]
+    assert words_of("\u00bd \u2461 x\u00b2y \u2167 3 _ \u00e9t\u00e9 \u65e5") == ["x", "y", "\u00e9t\u00e9", "\u65e5"]
