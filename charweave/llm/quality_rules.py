@@ -29,26 +29,23 @@ RULES = {
     "repeated_lines": "try_divide(n_dup_lines, n_lines)",
     "repeated_words": "try_divide(n_repeat_words, n_words)",
 }
-# Ratios are compared in steps of 1/100, up to 100.
-STEPS, TOP_STEP = 100, 10_000
+# Ratios that differ by less than about a thousandth of their size count as equal.  Ratios of
+# counts lie between 2^-31 and 2^31, so a rule has at most 43,000 steps.
+STEPS = 1000
 
 
 def _removed(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _repeated_places(keys: Column, bits: Column) -> Column:
-    """Places, ascending, of the windows whose hash occurs twice.
-
-    ``keys`` is sorted; each holds the window's hash above ``bits`` low bits with its place.
-    """
+def _repeated_places(keys: Column) -> Column:
+    """Places, ascending, of the windows whose hash occurs twice; ``keys`` are sorted pairs of hash and place."""
 
     def same(x: Column, other: Column) -> Column:
-        return F.coalesce(F.call_function("shiftright", x.bitwiseXOR(other), bits) == 0, F.lit(False))
+        return F.coalesce(x["hash"] == other["hash"], F.lit(False))
 
     found = F.filter(keys, lambda x, i: same(x, F.get(keys, i - 1)) | same(x, F.get(keys, i + 1)))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(mask)))
+    return F.sort_array(F.transform(found, lambda x: x["place"]))
 
 
 def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -59,8 +56,8 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     three-word windows that the text holds more than once.  Everything is computed within
     the row, so no word is ever shuffled.  Null texts have no words.
 
-    The hash of a window keeps 64 bits less those that number the text's words, so a false
-    repeat is expected about once in 10^11 texts of 600 words.
+    Windows are compared by 64-bit hashes: even in a text of ten million words, a false repeat
+    is expected once in several hundred thousand such texts.
     """
     text = F.btrim(F.coalesce(F.col(text_col), F.lit("")), F.lit(SPACES))
     lines = F.filter(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
@@ -84,21 +81,18 @@ def document_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines"]
     hashes = F.col("hashes")
-    bits = F.length(F.bin(F.col("n_words").cast("long"))).cast("int")
 
     def key(x: Column, i: Column) -> Column:
-        h = F.xxhash64(x, F.get(hashes, i + 1), F.get(hashes, i + 2))
-        return F.call_function("shiftleft", F.call_function("shiftright", h, bits), bits).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(x, F.get(hashes, i + 1), F.get(hashes, i + 2)).alias("hash"), i.alias("place"))
 
     step = step.select(
         id_col,
         *counts,
-        bits.alias("bits"),
         F.sort_array(F.transform(F.slice(hashes, 1, F.greatest(F.col("n_words") - 2, F.lit(0))), key)).alias("keys"),
     )
-    step = step.select(id_col, *counts, _repeated_places(F.col("keys"), F.col("bits")).alias("places"))
+    step = step.select(id_col, *counts, _repeated_places(F.col("keys")).alias("places"))
     places = F.col("places")
-    covered = F.transform(places, lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(places, i + 1) - p, F.lit(3).cast("long"))))
+    covered = F.transform(places, lambda p, i: F.least(F.lit(3), F.coalesce(F.get(places, i + 1) - p, F.lit(3))).cast("long"))
     return step.select(
         id_col,
         *[F.col(c).cast("long").alias(c) for c in counts],
@@ -144,8 +138,8 @@ def allowed_rejections(n: Column, limit: float, error: Column) -> Column:
 
 
 def _ratio_step(expression: str) -> Column:
-    """The ratio in whole steps, rounded up."""
-    return F.least(F.ceil(F.coalesce(F.expr(expression), F.lit(0.0)) * STEPS), F.lit(TOP_STEP)).cast("int")
+    """The ratio's logarithm in whole steps; zero and missing ratios are the lowest."""
+    return F.coalesce(F.floor(F.ln(F.expr(expression)) * STEPS), F.lit(-(2**31))).cast("int")
 
 
 def with_ranks(counts: DataFrame) -> DataFrame:
@@ -154,7 +148,7 @@ def with_ranks(counts: DataFrame) -> DataFrame:
     Labels play no part in it.  Documents that fail the base rules are not counted.
     """
     ratios = F.create_map(*[x for name, e in RULES.items() for x in (F.lit(name), _ratio_step(e))])
-    # At most TOP_STEP + 1 rows per rule are left for the window.
+    # Only one row per rule and step is left for the window.
     counted = counts.where(~base_failed()).select(F.explode(ratios).alias("rule", "step")).groupBy("rule", "step").agg(F.count("*").alias("n"))
     above = Window.partitionBy("rule").orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, 0)
     ranks = cut_lineage(counted.select("rule", "step", F.sum("n").over(above).alias("rank")))

@@ -5,7 +5,7 @@ from math import comb
 
 from pyspark.sql import functions as F
 
-from charweave.llm.quality_rules import allowed_rejections, document_counts, judge_quality
+from charweave.llm.quality_rules import allowed_rejections, document_counts, judge_quality, with_ranks
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words"]
 
@@ -72,6 +72,16 @@ def test_rules_drop_symbols_and_keep_good_documents(spark):
     assert judge_quality(docs.limit(0), labels).count() == 0
 
 
+def test_large_ratios_are_told_apart(spark):
+    columns = "doc_id long, n_words long, word_chars long, n_symbols long, n_capitals long, n_lines long, n_dup_lines long, n_repeat_words long"
+    # Average word lengths of 120, 5,000 and 5,010 letters, and shares of symbols far below a hundredth.
+    rows = [(0, 100, 12_000, 0, 0, 1, 0, 0), (1, 100, 500_000, 0, 0, 1, 0, 0), (2, 100, 501_000, 0, 0, 1, 0, 0)]
+    rows += [(3, 10**6, 10**6, 1, 0, 1, 0, 0), (4, 10**6, 10**6, 2, 0, 1, 0, 0)]
+    ranks = {r["doc_id"]: r["ranks"] for r in with_ranks(spark.createDataFrame(rows, columns)).collect()}
+    assert [ranks[i]["word_length"] for i in range(5)] == [3, 2, 1, 5, 5]
+    assert [ranks[i]["symbols"] for i in range(5)] == [5, 5, 5, 2, 1]
+
+
 def test_a_hundred_labels_are_enough_for_a_language(spark):
     rng = random.Random(3)
     good = [(i, _sentence(rng), "en" if i < 400 else "de") for i in range(500)]
