@@ -1,8 +1,8 @@
 """Load checks and incremental maintenance of the written tables.
 
-The incremental jobs write to versioned tables (:mod:`charweave.sources.versioned`),
-so running a refresh twice, or again after a stop, gives the same tables as running
-it once.
+The incremental jobs publish each update of their tables as a whole
+(:mod:`charweave.sources.updates`), so running a refresh twice, or again after a stop,
+gives the same tables as running it once.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from charweave.operators import graph as G
 from charweave.operators.matching import find_matches, mention_counts
 from charweave.operators.repeats import without_repeats
 from charweave.plans import books as B
-from charweave.session import broadcast_if_small, cut_lineage, new_run_dir
+from charweave.session import broadcast_if_small, cut_lineage, new_run_dir, passing_tables
 from charweave.sources.tables import read_books, read_name_entries, read_text_lines
-from charweave.sources.versioned import VersionedTables
+from charweave.sources.updates import UpdatedTables
 
 # Default cut-off between the stored state and the rows that arrive later.
 CUTOFF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
@@ -59,34 +59,34 @@ def line_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_text_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write clean lines and rejected lines (with their status) to two tables."""
+    """Write clean lines and rejected lines (with their status) to two tables.
+
+    Each text is written once, straight from the scan.
+    """
     run = new_run_dir(spark, "quarantine_text_lines", out_dir)
-    checked = cut_lineage(line_status(spark, data_dir))
-    checked.where(F.col("status") == "ok").drop("status", "copies").write.parquet(run + "/clean")
-    checked.where(F.col("status") != "ok").select("line_id", "book_id", "status", "copies", "text").write.parquet(
-        run + "/quarantine"
-    )
-    return checked.select("line_id", "book_id", "status", "copies")
+    checked = line_status(spark, data_dir)
+    report = ["line_id", "book_id", "status", "copies"]
+    checked.where(F.col("status") == "ok").write.parquet(run + "/clean")
+    checked.where(F.col("status") != "ok").select(*report, "text").write.parquet(run + "/quarantine")
+    written = [spark.read.parquet(f"{run}/{table}").select(report) for table in ("clean", "quarantine")]
+    return written[0].unionByName(written[1])
 
 
 def late_lines(spark: SparkSession, data_dir: str, block: int = LATE_BLOCK) -> DataFrame:
     """Lines loaded earlier than some line with a smaller ``line_id``.
 
-    The running maximum of ``loaded_at`` in ``line_id`` order is split in two:
-    within blocks of ``block`` consecutive ids (a window per block, so no task
-    holds more than ``block`` lines) and across blocks (a prefix maximum over the
-    small table of block maxima).
+    The running maximum of ``loaded_at`` in ``line_id`` order is split in two: within
+    ranges of about ``block`` lines each, however their ids are spread, and across
+    ranges (a prefix maximum over the small table of their maxima).
     """
-    lines = (
-        read_text_lines(spark, data_dir)
-        .select("line_id", "book_id", "loaded_at")
-        .withColumn("blk", F.floor(F.col("line_id") / F.lit(block)))
-        .repartition("blk")
-        .dropDuplicates(["blk", "line_id"])
-    )
-    within = Window.partitionBy("blk").orderBy("line_id").rowsBetween(Window.unboundedPreceding, -1)
-    lines = lines.withColumn("prev_in_block", F.max("loaded_at").over(within))
+    lines = read_text_lines(spark, data_dir).select("line_id", "book_id", "loaded_at")
+    ranges = max(1, -(-lines.count() // block))
+    # The bounds of ranges come from a sample, so they are fixed by writing the ranges down.
+    lines = cut_lineage(lines.repartitionByRange(ranges, "line_id").withColumn("blk", F.spark_partition_id()))
+    # Copies of a line lie in one range and are not before each other.
+    within = Window.partitionBy("blk").orderBy("line_id").rangeBetween(Window.unboundedPreceding, -1)
     block_max = lines.groupBy("blk").agg(F.max("loaded_at").alias("bmax"))
+    lines = lines.withColumn("prev_in_block", F.max("loaded_at").over(within))
     earlier_blocks = Window.orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("blk", F.max("bmax").over(earlier_blocks).alias("prev_blocks"))
     latest = F.greatest(F.col("prev_in_block"), F.col("prev_blocks"))
@@ -94,6 +94,7 @@ def late_lines(spark: SparkSession, data_dir: str, block: int = LATE_BLOCK) -> D
         lines.join(prefix, "blk")
         .withColumn("latest", latest)
         .where(F.col("loaded_at") < F.col("latest"))
+        .dropDuplicates(["line_id"])
         .select(
             "line_id",
             "book_id",
@@ -113,41 +114,31 @@ def _pair_counts(lines: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 class PairCountTable:
-    """A per-book pair-count table kept current by upserts.
+    """A per-book pair-count table kept current by adding the counts of new lines.
 
     ``merged_lines`` records every line whose counts are in the table.  It is published
     together with the counts, so merging the same lines again adds nothing, even after
     a stop.
     """
 
-    COUNTS = "book_id long, src string, dst string, cnt long"
-    LINES = "book_id long, line_id long"
+    SCHEMAS = {"pair_counts": "book_id long, src string, dst string, cnt long", "merged_lines": "book_id long, line_id long"}
 
     def __init__(self, spark: SparkSession, path: str):
-        self.tables = VersionedTables(spark, path)
+        self.tables = UpdatedTables(spark, path, self.SCHEMAS, sums={"pair_counts": ["cnt"]})
 
     def merge(self, lines: DataFrame, entries: DataFrame) -> None:
-        """Add the counts of the lines not merged yet; insert new pairs."""
-        merged = self.tables.read("merged_lines", self.LINES)
-        new_lines = cut_lineage(lines.select("line_id", "book_id", "text").join(merged, ["book_id", "line_id"], "left_anti"))
-        books = new_lines.select("book_id").distinct()
-        if books.isEmpty():
-            return
-        # The new counts are used several times.
-        delta = cut_lineage(_pair_counts(new_lines, entries))
-        buckets, pick = self.tables.touched_buckets(books), broadcast_if_small(books)
-
-        def stored(name: str, columns: str) -> DataFrame:
-            return self.tables.read(name, columns, buckets).join(pick, "book_id", "left_semi")
-
-        counts = stored("pair_counts", self.COUNTS).unionByName(delta).groupBy("book_id", "src", "dst")
-        seen = stored("merged_lines", self.LINES).unionByName(new_lines.select("book_id", "line_id").distinct())
-        self.tables.replace(
-            {"pair_counts": counts.agg(F.sum("cnt").cast("long").alias("cnt")), "merged_lines": seen}, books
-        )
+        """Add the counts of the lines not merged yet.  Of the stored tables, only line ids of the same books are read."""
+        with passing_tables():
+            ids = lines.select("book_id", "line_id").distinct()
+            new = cut_lineage(ids.join(self.tables.read("merged_lines", ids), ids.columns, "left_anti"))
+            if new.isEmpty():
+                return
+            # Texts stay where they are unless the new ids are too many to broadcast.
+            fresh = lines.select("line_id", "book_id", "text").join(broadcast_if_small(new), new.columns, "left_semi")
+            self.tables.update({"pair_counts": _pair_counts(fresh, entries), "merged_lines": new})
 
     def read(self) -> DataFrame:
-        return self.tables.read("pair_counts", self.COUNTS)
+        return self.tables.read("pair_counts")
 
 
 def pair_counts_upsert(
@@ -167,7 +158,7 @@ def pair_counts_upsert(
 # ---------------------------------------------------------------- name list refresh
 
 
-MENTIONS = "book_id long, line_id long, entity string, n long"
+MENTIONS = {"mentions": "book_id long, line_id long, entity string, n long"}
 
 
 def name_list_refresh(
@@ -175,22 +166,23 @@ def name_list_refresh(
 ) -> DataFrame:
     """Store mentions extracted with the entries added before ``cutoff``; then
     re-extract only the books whose name list gained entries, replacing their rows."""
-    tables = VersionedTables(spark, new_run_dir(spark, "name_list_refresh", out_dir))
+    tables = UpdatedTables(spark, new_run_dir(spark, "name_list_refresh", out_dir), MENTIONS)
     lines = read_text_lines(spark, data_dir)
     entries = read_name_entries(spark, data_dir)
     refresh_mentions(tables, lines, entries.where(F.col("added_at") < _ts(cutoff)), lines.select("book_id"))
     refresh_mentions(tables, lines, entries, entries.where(F.col("added_at") >= _ts(cutoff)).select("book_id"))
-    return tables.read("mentions", MENTIONS).select("book_id", "line_id", "entity", "n")
+    return tables.read("mentions")
 
 
-def refresh_mentions(tables: VersionedTables, lines: DataFrame, entries: DataFrame, books: DataFrame) -> None:
+def refresh_mentions(tables: UpdatedTables, lines: DataFrame, entries: DataFrame, books: DataFrame) -> None:
     """Recompute the mention rows of ``books`` from all their lines and entries."""
-    books = cut_lineage(books.select("book_id").distinct())
-    pick = broadcast_if_small(books)
-    fresh = mention_counts(
-        find_matches(lines.join(pick, "book_id", "left_semi"), entries.join(pick, "book_id", "left_semi"))
-    ).select("book_id", "line_id", "entity", "n")
-    tables.replace({"mentions": fresh}, books)
+    with passing_tables():
+        books = cut_lineage(books.select("book_id").distinct())
+        pick = broadcast_if_small(books)
+        fresh = mention_counts(
+            find_matches(lines.join(pick, "book_id", "left_semi"), entries.join(pick, "book_id", "left_semi"))
+        )
+        tables.update({"mentions": fresh}, replaced=books)
 
 
 # ---------------------------------------------------------------- corpus refresh
@@ -205,10 +197,16 @@ class CorpusTables:
     refresh is simply run again.
     """
 
-    SEEN = {"seen_lines": "line_id long, book_id long", "seen_entries": "entry_id long, book_id long"}
+    SCHEMAS = MENTIONS | {
+        "edges": "book_id long, src string, dst string, cnt long, weight double",
+        "ranking": "book_id long, entity string, rank double, pos long",
+        "communities": "book_id long, entity string, label string",
+        "seen_lines": "line_id long, book_id long",
+        "seen_entries": "entry_id long, book_id long",
+    }
 
     def __init__(self, spark: SparkSession, path: str):
-        self.tables = VersionedTables(spark, path)
+        self.tables = UpdatedTables(spark, path, self.SCHEMAS)
 
     def _build(self, lines: DataFrame, entries: DataFrame) -> dict[str, DataFrame]:
         mention_df = cut_lineage(mention_counts(find_matches(lines, entries)).select("book_id", "line_id", "entity", "n"))
@@ -219,21 +217,22 @@ class CorpusTables:
 
     def refresh(self, lines: DataFrame, entries: DataFrame) -> int:
         """Rebuild the books touched by unseen rows; returns how many.  The first refresh builds all."""
-        given = {"seen_lines": lines.select("line_id", "book_id"), "seen_entries": entries.select("entry_id", "book_id")}
-        unseen = [
-            rows.join(self.tables.read(name, self.SEEN[name]), rows.columns, "left_anti").select("book_id")
-            for name, rows in given.items()
-        ]
-        affected = cut_lineage(unseen[0].union(unseen[1]).distinct())
-        n_affected = affected.count()
-        if n_affected == 0:
-            return 0
-        pick = broadcast_if_small(affected)
-        built = self._build(lines.join(pick, "book_id", "left_semi"), entries.join(pick, "book_id", "left_semi"))
-        # All rows of an affected book are given, so they are also all that has been seen of it.
-        seen = {name: rows.join(pick, "book_id", "left_semi").distinct() for name, rows in given.items()}
-        self.tables.replace(built | seen, affected)
-        return n_affected
+        with passing_tables():
+            given = {"seen_lines": lines.select("line_id", "book_id"), "seen_entries": entries.select("entry_id", "book_id")}
+            unseen = [
+                rows.join(self.tables.read(name), rows.columns, "left_anti").select("book_id")
+                for name, rows in given.items()
+            ]
+            affected = cut_lineage(unseen[0].union(unseen[1]).distinct())
+            n_affected = affected.count()
+            if n_affected == 0:
+                return 0
+            pick = broadcast_if_small(affected)
+            built = self._build(lines.join(pick, "book_id", "left_semi"), entries.join(pick, "book_id", "left_semi"))
+            # All rows of an affected book are given, so they are also all that has been seen of it.
+            seen = {name: rows.join(pick, "book_id", "left_semi").distinct() for name, rows in given.items()}
+            self.tables.update(built | seen, replaced=affected)
+            return n_affected
 
     def read(self, name: str) -> DataFrame:
         return self.tables.read(name)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,9 @@ BROADCAST_BYTES_CONF = "charweave.broadcast.maxBytes"
 SCAN_TASKS_CONF = "charweave.scan.tasks"
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Per thread, the tables made inside :func:`passing_tables`.
+_passing = threading.local()
+
 
 def _join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
@@ -65,16 +71,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     table = spark.read.schema(df.schema).parquet(path)
     # Remembered for :func:`discard`.
     table._charweave_path = path
+    if getattr(_passing, "tables", None) is not None:
+        _passing.tables.append(table)
     return table
 
 
+@contextmanager
+def passing_tables() -> Iterator[None]:
+    """Delete the files of all :func:`cut_lineage` tables made inside, once their results are written."""
+    outer, _passing.tables = getattr(_passing, "tables", None), []
+    try:
+        yield
+    finally:
+        made, _passing.tables = _passing.tables, outer
+        for table in made:
+            discard(table)
+
+
 def discard(table: DataFrame) -> None:
     """Delete the files of a table made by :func:`cut_lineage` that nothing reads any more."""
     path = table.__dict__.pop("_charweave_path", None)
     if path is not None:
-        sc = table.sparkSession.sparkContext
-        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
+        delete_folder(table.sparkSession, path)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    sc = spark.sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def output_root(spark: SparkSession) -> str:

@@ -8,8 +8,8 @@ Plan per micro-batch:
    is set, because no row may be dropped for lateness.
 2. ``foreachBatch``: the new lines of the batch go through the same batch
    matcher as the batch jobs, are summarised (mention totals or pair counts),
-   and the sums are added into a versioned table
-   (:mod:`charweave.sources.versioned`), exactly once per batch id.
+   and the sums are added to a table of totals
+   (:mod:`charweave.sources.updates`), exactly once per batch id.
 
 The result table after the stream has drained equals the batch computation
 over the whole table.
@@ -25,11 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from charweave.operators import graph as G
 from charweave.operators.matching import build_index, accept_hits, find_hits, mention_counts
-from charweave.session import cut_lineage, new_run_dir
+from charweave.session import cut_lineage, new_run_dir, passing_tables
 from charweave.sources.tables import SCHEMAS, read_name_entries, table_path
-from charweave.sources.versioned import VersionedTables
+from charweave.sources.updates import UpdatedTables
 
-Summary = Callable[[DataFrame], DataFrame]
+# How mentions are summarised, the table's columns, and which of them are sums.
+Summary = tuple[Callable[[DataFrame], DataFrame], str, list[str]]
 
 
 def mention_totals(mentions: DataFrame) -> DataFrame:
@@ -44,8 +45,12 @@ def pair_counts(mentions: DataFrame) -> DataFrame:
     return G.cooccurrence_counts(mentions, ["line_id", "book_id"], ["book_id"])
 
 
-TOTALS = (mention_totals, ["book_id", "entity"], ["mentions", "paragraphs"])
-PAIRS = (pair_counts, ["book_id", "src", "dst"], ["cnt"])
+TOTALS = (mention_totals, "book_id long, entity string, mentions long, paragraphs long", ["mentions", "paragraphs"])
+PAIRS = (pair_counts, "book_id long, src string, dst string, cnt long", ["cnt"])
+
+
+def _totals(spark: SparkSession, table: str, summary: Summary) -> UpdatedTables:
+    return UpdatedTables(spark, table, {"totals": summary[1]}, sums={"totals": summary[2]})
 
 
 def start_running_totals(
@@ -53,7 +58,7 @@ def start_running_totals(
     entries: DataFrame,
     table: str,
     checkpoint: str,
-    summary: tuple[Summary, list[str], list[str]] = TOTALS,
+    summary: Summary = TOTALS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over ``lines`` (a streaming ``text_lines`` DataFrame).
@@ -64,13 +69,17 @@ def start_running_totals(
     provider to keep it on disk instead of in the executors' memory.
     """
     spark = lines.sparkSession
-    summarise, keys, sums = summary
+    totals = _totals(spark, table, summary)
     index = cut_lineage(build_index(entries))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = cut_lineage(batch.select("line_id", "book_id", "text"))
-        mentions = mention_counts(accept_hits(find_hits(fresh, index)))
-        VersionedTables(spark, table).add("totals", summarise(mentions), keys, sums, batch_id)
+        last = totals.last_batch()
+        if last is not None and last >= batch_id:
+            return
+        with passing_tables():
+            fresh = cut_lineage(batch.select("line_id", "book_id", "text"))
+            mentions = mention_counts(accept_hits(find_hits(fresh, index)))
+            totals.update({"totals": summary[0](mentions)}, batch=batch_id)
 
     deduped = lines.select("line_id", "book_id", "text").dropDuplicates(["line_id"])
     writer = deduped.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
@@ -78,8 +87,8 @@ def start_running_totals(
     return writer.start()
 
 
-def read_running_totals(spark: SparkSession, table: str) -> DataFrame:
-    return VersionedTables(spark, table).read("totals")
+def read_running_totals(spark: SparkSession, table: str, summary: Summary = TOTALS) -> DataFrame:
+    return _totals(spark, table, summary).read("totals")
 
 
 def text_line_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
@@ -101,7 +110,7 @@ def _run(spark: SparkSession, data_dir: str, job: str, summary, out_dir: str | N
     stream = text_line_stream(spark, table_path(data_dir, "[t]ext_lines"))
     query = start_running_totals(stream, read_name_entries(spark, data_dir), run + "/table", run + "/checkpoint", summary)
     query.awaitTermination()
-    return read_running_totals(spark, run + "/table")
+    return read_running_totals(spark, run + "/table", summary)
 
 
 def streaming_mention_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -61,5 +61,5 @@ def test_running_pair_counts_equal_the_batch_counts(spark, scratch_dir):
     folder, table, ckpt = (os.path.join(run, x) for x in ("in", "table", "ckpt"))
     _write_files(spark, folder, BATCHES + LATER, 0)
     _run(spark, folder, table, ckpt, PAIRS)
-    got = sorted(tuple(r) for r in read_running_totals(spark, table).select("book_id", "src", "dst", "cnt").collect())
+    got = sorted(tuple(r) for r in read_running_totals(spark, table, PAIRS).select("book_id", "src", "dst", "cnt").collect())
     assert got == _batch_answer(spark, BATCHES + LATER, pair_counts)
