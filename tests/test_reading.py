@@ -86,6 +86,17 @@ def test_load_checks(spark, data):
         assert late == [(5, 120)]
 
 
+def test_late_lines_with_sparse_ids(spark, tmp_path):
+    # Every id is far from the next; minutes say when a line was loaded.
+    minutes = [0, 9, 3, 4, 12, 11, 13, 1]
+    rows = [(i * 10**15 - 3 * 10**15, 1, "f", i, "x", T0 + dt.timedelta(minutes=m)) for i, m in enumerate(minutes)]
+    spark.createDataFrame(rows + rows[2:4], SCHEMAS["text_lines"]).write.parquet(f"{tmp_path}/text_lines.parquet")
+    want = sorted((rows[i][0], 60 * (max(minutes[:i]) - m)) for i, m in enumerate(minutes) if i and m < max(minutes[:i]))
+    for block in (1, 3, 100):
+        found = maintenance.late_lines(spark, str(tmp_path), block=block).select("line_id", "lag_seconds")
+        assert sorted(map(tuple, found.collect())) == want
+
+
 def test_estimates_are_close_to_exact_counts(spark, data):
     exact = {(r["book_id"], r["entity"]): r["mentions"] for r in books.book_mention_totals(spark, data).collect()}
     top = books.approx_top_characters(spark, data).collect()
