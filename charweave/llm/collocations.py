@@ -210,18 +210,17 @@ def pair_hashes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first * MIX) ^ second
 
 
-def count_phrases(
-    docs: DataFrame, lengths: Sequence[int], vocabulary: dict[str, list[bytes]] | None = None, pairs: np.ndarray | None = None
-) -> DataFrame:
+def count_phrases(docs: DataFrame, lengths: Sequence[int], vocabulary: pa.Table | None = None, pairs: np.ndarray | None = None) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` as sorted runs; a phrase has several rows, whose ``n`` add up to its count.
 
-    ``docs`` has ``lang`` and ``text``.  Phrases with a word outside the ``vocabulary`` of their language or
+    ``docs`` has ``lang`` and ``text``.  Phrases with a word outside the ``vocabulary`` (``lang, phrase``) or
     a pair of neighbours outside the sorted hashes ``pairs`` are left out.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, pairs))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, known_pairs = shared.value
+        table, known_pairs = shared.value
+        known = None if table is None else _by_language(table)
         words, trie = Words(known), PhraseTrie()
         for batch in batches:
             texts, at = [t or "" for t in batch["text"].to_pylist()], 0
@@ -269,23 +268,34 @@ def merge_runs(runs: DataFrame) -> DataFrame:
     return ordered.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
-def _vocabulary(words: DataFrame) -> dict[str, list[bytes]] | None:
-    """The words of each language, or None if there are too many for the tasks to hold."""
-    if words.count() > MAX_WORDS:
-        return None
+def _by_language(words: pa.Table) -> dict[str, list[bytes]]:
     found = defaultdict(list)
-    for r in words.select("lang", "phrase").collect():
-        found[r["lang"]].append(r["phrase"].encode())
+    for batch in words.to_batches(max_chunksize=1 << 16):
+        for language, word in zip(batch["lang"].to_pylist(), batch["phrase"].cast(pa.binary()).to_pylist(), strict=True):
+            found[language].append(word)
     return dict(found)
 
 
+def _vocabulary(words: DataFrame) -> pa.Table | None:
+    """``lang, phrase`` of all words, or None if there are too many for the tasks to hold."""
+    return None if words.count() > MAX_WORDS else words.select("lang", "phrase").toArrow()
+
+
 def _pairs(phrases: DataFrame) -> np.ndarray | None:
     """Sorted hashes of pairs of words, or None if there are too many for the tasks to hold."""
     if phrases.count() > FILTER_HASHES:
         return None
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pairs = pair_hashes(*(batch[c].to_numpy().view(np.uint64) for c in "ab"))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64))], names=["pair"])
+
     words = F.split("phrase", " ")
-    rows = phrases.select(F.xxhash64("lang", words[0]).alias("a"), F.xxhash64("lang", words[1]).alias("b")).toPandas()
-    return np.unique(pair_hashes(*(rows[c].to_numpy(np.int64).view(np.uint64) for c in "ab")))
+    ends = phrases.select(F.xxhash64("lang", words[0]).alias("a"), F.xxhash64("lang", words[1]).alias("b"))
+    # One number per pair leaves the tasks, and none becomes a Python object.
+    found = ends.mapInArrow(hashes, "pair long").toArrow()["pair"].to_numpy().view(np.uint64)
+    return np.sort(found)
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:

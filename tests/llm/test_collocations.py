@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -61,6 +62,18 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
     assert C.collocations(docs.limit(0)).count() == 0
 
 
+def test_frequent_words_and_pairs_are_held_compactly(spark):
+    rows = spark.range(200_000).selectExpr("'en' lang", "concat('a', id) word", "concat('a', id, ' b') pair")
+    for read, column in ((C._vocabulary, "word"), (C._pairs, "pair")):
+        tracemalloc.start()
+        found = read(rows.select("lang", F.col(column).alias("phrase")))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == 200_000
+        # A Python object per row would take over 100 bytes each.
+        assert peak < 60 * 200_000
+
+
 def test_full_containers_burst_and_spill(monkeypatch):
     monkeypatch.setattr(C, "CONTAINER_ENTRIES", 50)
     rng = np.random.default_rng(4)
