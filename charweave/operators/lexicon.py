@@ -56,28 +56,34 @@ def classify_names(names: DataFrame) -> DataFrame:
     )
 
 
-def alias_candidates(lexicon: DataFrame) -> DataFrame:
-    """One row per alias: the sorted distinct full names having it as a word."""
+def _names_of_aliases(lexicon: DataFrame) -> DataFrame:
+    """``book_id, alias, name``: every full name that has the alias as a word."""
     aliases = lexicon.where("is_alias").select(BOOK, F.col("name").alias("alias"))
     full_words = lexicon.where(~F.col("is_alias")).select(
         BOOK, "name", F.explode(F.array_distinct("words")).alias("alias")
     )
+    return aliases.join(full_words, [BOOK, "alias"])
+
+
+def alias_candidates(lexicon: DataFrame) -> DataFrame:
+    """One row per alias: the sorted distinct full names having it as a word."""
     return (
-        aliases.join(full_words, [BOOK, "alias"])
+        _names_of_aliases(lexicon)
         .groupBy(BOOK, "alias")
         .agg(F.array_sort(F.collect_set("name")).alias("candidates"))
         .withColumn("n_candidates", F.size("candidates"))
     )
 
 
-def match_index(lexicon: DataFrame, candidates: DataFrame, every_word: bool = False) -> DataFrame:
+def match_index(lexicon: DataFrame, every_word: bool = False) -> DataFrame:
     """Lookup table keyed by ``(book_id, first word)`` for the matcher.
 
     One row per matchable entry: full names of one to three words (``w2`` and
     ``w3`` are the following words, or null) and aliases.  ``prio`` orders the
     entries starting at one position: longest full name first, alias last.
     ``entity`` is the credited full name, known up front except for aliases
-    with several candidates.  Entries with a word that no cleaned token can
+    with several candidates, of which only the number is kept: in a long list, thousands
+    of names may share a word.  Entries with a word that no cleaned token can
     equal are left out, as they can never match, unless ``every_word`` is asked for.
     """
     can_match = (lambda word: F.lit(True)) if every_word else is_name_word
@@ -90,10 +96,10 @@ def match_index(lexicon: DataFrame, candidates: DataFrame, every_word: bool = Fa
         (F.lit(3) - F.col("n_words")).alias("prio"),
         F.lit("full").alias("kind"),
         F.col("name").alias("entity"),
-        F.lit(None).cast("array<string>").alias("candidates"),
         F.lit(0).alias("n_candidates"),
     )
-    alias = candidates.where(can_match(F.col("alias"))).select(
+    candidates = _names_of_aliases(lexicon).where(can_match(F.col("alias"))).groupBy(BOOK, "alias")
+    alias = candidates.agg(F.count(F.lit(1)).cast("int").alias("n_candidates"), F.min("name").alias("name")).select(
         BOOK,
         F.col("alias").alias("first"),
         F.lit(None).cast("string").alias("w2"),
@@ -101,8 +107,7 @@ def match_index(lexicon: DataFrame, candidates: DataFrame, every_word: bool = Fa
         F.lit(1).alias("len"),
         F.lit(3).alias("prio"),
         F.lit("alias").alias("kind"),
-        F.when(F.col("n_candidates") == 1, F.col("candidates")[0]).alias("entity"),
-        "candidates",
+        F.when(F.col("n_candidates") == 1, F.col("name")).alias("entity"),
         "n_candidates",
     )
     return full.unionByName(alias)

@@ -16,8 +16,8 @@ Plan, chosen so that the text itself is never shuffled:
 2. Only the resulting *hits* are shuffled, grouped by paragraph.  Collecting
    them as a set also removes the hits of repeated copies of a line.
 3. Per paragraph, a fold over the hits sorted by (position, priority) applies
-   the greedy scan; alias settlement is an array intersection with the
-   entities credited in the paragraph.
+   the greedy scan; an alias is settled by looking for its word in the names
+   credited in the paragraph, so hits need not carry their candidates.
 
 A paragraph's hits are bounded by its length, so no group grows with the
 corpus.
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from charweave.functions.text import match_tokens, tokens
-from charweave.operators.lexicon import alias_candidates, classify_names, clean_names, match_index
+from charweave.operators.lexicon import classify_names, clean_names, match_index
 from charweave.session import broadcast_limit, cut_lineage, estimated_bytes, spread_rows
 
 PARAGRAPH = ["line_id", "book_id"]
@@ -37,8 +37,7 @@ PARAGRAPH = ["line_id", "book_id"]
 
 def build_index(entries: DataFrame, every_word: bool = False) -> DataFrame:
     """Dictionary index from raw ``book_id, name`` entries."""
-    lexicon = classify_names(clean_names(entries))
-    return match_index(lexicon, alias_candidates(lexicon), every_word)
+    return match_index(classify_names(clean_names(entries)), every_word)
 
 
 def token_table(lines: DataFrame) -> DataFrame:
@@ -84,7 +83,6 @@ def find_hits(lines: DataFrame, index: DataFrame) -> DataFrame:
             F.col("kind"),
             F.col("token").alias("word"),
             F.col("entity"),
-            F.col("candidates"),
             F.col("n_candidates"),
         ).alias("hit"),
     )
@@ -154,7 +152,8 @@ def accept_hits(hits: DataFrame) -> DataFrame:
     )
 
     def settle(h):
-        present = F.filter(h["candidates"], lambda c: F.array_contains(F.col("credited"), c))
+        # The candidates of an alias are the full names that have it as a word.
+        present = F.filter("credited", lambda name: F.array_contains(F.split(name, " "), h["word"]))
         ambiguous = (h["kind"] == "alias") & (h["n_candidates"] > 1)
         return F.struct(
             h["pos"].alias("pos"),

@@ -107,3 +107,13 @@ def test_random_paragraphs_match_the_model(spark):
         for e, n in models.mentions(text, books[book]).items():
             expected[(line_id, e)] = n
     assert _mentions(spark, lines, entries) == expected
+
+
+def test_hits_do_not_grow_with_the_names_that_share_a_word(spark):
+    entries = [(1, f"N{'abcdefghij'[i // 100]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i % 10]} Stone") for i in range(500)] + [(1, "Stone")]
+    lines = spark.createDataFrame([(1, 1, "Naab Stone met Stone"), (2, 1, "Stone"), (3, 1, "Naaa Stone, Naab Stone, Stone")], LINES)
+    entries = spark.createDataFrame(entries, ENTRIES)
+    hits = M.find_hits(lines, M.build_index(entries)).select(F.length(F.to_json("hit")).alias("size")).collect()
+    assert max(r.size for r in hits) < 200
+    found = {r.line_id: (r.entity, r.n_candidates, r.present) for r in M.find_matches(lines, entries).where("kind = 'alias'").collect()}
+    assert found == {1: ("Naab Stone", 500, 1), 2: (None, 500, 0), 3: (None, 500, 2)}
