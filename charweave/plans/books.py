@@ -68,7 +68,8 @@ def edges_from_mentions(mention_df: DataFrame) -> DataFrame:
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """``book_id, src, dst, cnt, weight``: each book's weighted co-occurrence graph."""
-    return edges_from_mentions(mentions(spark, data_dir))
+    # Pairs join the mentions with themselves: written first, these are found only once.
+    return edges_from_mentions(cut_lineage(mentions(spark, data_dir)))
 
 
 def _book_vertices(edge_df: DataFrame) -> DataFrame:
@@ -280,13 +281,13 @@ def adjacency_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def paragraph_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return G.paragraph_pairs(mentions(spark, data_dir), PARAGRAPH, BOOK).select(
+    return G.paragraph_pairs(cut_lineage(mentions(spark, data_dir)), PARAGRAPH, BOOK).select(
         "line_id", "book_id", "src", "dst", "cnt"
     )
 
 
 def out_strength(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = G.cooccurrence_counts(mentions(spark, data_dir), PARAGRAPH, BOOK)
+    counts = G.cooccurrence_counts(cut_lineage(mentions(spark, data_dir)), PARAGRAPH, BOOK)
     return G.out_strength(counts, BOOK)
 
 

@@ -11,7 +11,7 @@ from charweave.operators import graph as G
 from charweave.operators.communities import label_propagation, lpa_step, voting_edges
 from charweave.operators.pagerank import pagerank, pagerank_step
 from charweave.operators.rounds import lay_out
-from charweave.session import checkpoint_dir
+from charweave.session import checkpoint_dir, cut_lineage
 from tests import models
 
 MENTIONS = "line_id long, book_id long, entity string, n long"
@@ -170,6 +170,40 @@ def test_hub_edges_are_dealt_out_and_rounds_move_only_states(spark, capsys):
     laid.release()
 
 
+def test_edges_of_a_graph_lie_together_and_stay_there(spark, capsys):
+    numbers = range(8)
+    rows = [(g, f"v{a}", f"v{b}", 1 / 7) for g in range(20) for a in numbers for b in numbers if a != b]
+    edge_df = spark.createDataFrame(rows, "g long, src string, dst string, weight double")
+    laid = lay_out(edge_df, ["g"], "src")
+    assert laid.edges.select("g", F.spark_partition_id().alias("p")).distinct().count() == 20
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.requireAllClusterKeysForCoPartition": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    state = cut_lineage(edge_df.select("g", F.col("src").alias("id"), F.lit(0.125).alias("rank")).distinct())
+    capsys.readouterr()
+    laid.join(state).groupBy("g", "dst").agg(F.sum("rank")).explain()
+    plan = capsys.readouterr().out.split("InMemoryTableScan", 1)[0]
+    for name, value in before.items():
+        spark.conf.set(name, value)
+    # Neither the edges, which the plan lists first, nor what is sent along them is shuffled.
+    assert "Exchange" not in plan
+    laid.release()
+
+
+def test_large_graphs_are_dealt_out_in_parts(spark):
+    rng = random.Random(9)
+    pairs = {(g, rng.randrange(30), rng.randrange(30)) for g in (1, 1, 1, 2) for _ in range(150)} | {(1, 0, v) for v in range(1, 30)}
+    edge_df = spark.createDataFrame([(g, str(a), str(b)) for g, a, b in pairs], "g long, src string, dst string")
+    state = edge_df.select("g", F.col("src").alias("id")).distinct().withColumn("sent", F.concat("g", F.lit(":"), "id"))
+    for most in (20, 100, 1000):
+        laid = lay_out(edge_df, ["g"], "src", most=most)
+        got = sorted((r.g, int(r.src), int(r.dst)) for r in laid.join(state).where("sent = concat(g, ':', src)").collect())
+        assert got == sorted(pairs)
+        assert (laid.large is None) == (most == 1000)
+        laid.release()
+
+
 def test_rounds_leave_no_folders_behind(spark):
     folder = checkpoint_dir(spark).removeprefix("file:") + "/charweave-tables"
     edge_df = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0)], "src string, dst string, weight double")
