@@ -11,6 +11,7 @@ from charweave.operators.pagerank import pagerank, personal_ranks
 from charweave.operators.paths import betweenness, separation
 from charweave.operators.spelling import likely_words
 from charweave.plans import reading
+from charweave.session import cut_lineage
 
 
 def _ties(rng, vertices, count):
@@ -127,3 +128,20 @@ def test_misspelt_names_are_read_as_the_words_they_mean(spark, scratch_dir):
     mentions = {(r["line_id"], r["entity"]): r["n"] for r in spark.read.parquet(path).collect()}
     # "Adas stone Stonne" is read as "Ada stone Stone": a short name and one that is not listed alone.
     assert mentions == {(1, "Ada Stone"): 1, (2, "Ada Stone"): 1, (3, "Marla"): 1, (3, "Marle"): 1, (4, "Pip Zoë"): 1}
+
+
+def test_searches_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.requireAllClusterKeysForCoPartition"
+    before, seen = spark.conf.get(setting), []
+
+    class Watched:
+        sparkSession = spark
+
+        @property
+        def write(self):
+            seen.append(spark.conf.get(setting))
+            raise ValueError("stopped")
+
+    with pytest.raises(ValueError, match="stopped"):
+        cut_lineage(Watched(), in_place=True)
+    assert seen == ["false"] and spark.conf.get(setting) == before
