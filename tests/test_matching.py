@@ -1,4 +1,5 @@
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -117,3 +118,22 @@ def test_hits_do_not_grow_with_the_names_that_share_a_word(spark):
     assert max(r.size for r in hits) < 200
     found = {r.line_id: (r.entity, r.n_candidates, r.present) for r in M.find_matches(lines, entries).where("kind = 'alias'").collect()}
     assert found == {1: ("Naab Stone", 500, 1), 2: (None, 500, 0), 3: (None, 500, 2)}
+
+
+def test_tokens_are_looked_up_as_whole_phrases(spark, capsys):
+    # Comparing every name that begins with a word would take longer with each further name.
+    entries = spark.createDataFrame([(1, "Ada Stone"), (1, "Ada Mary Stone"), (1, "Ada")], ENTRIES)
+    lines = spark.createDataFrame([(1, 1, "Ada Stone, Ada Mary Stone, Ada Mary")], LINES)
+    hits = M.find_hits(lines, M.build_index(entries))
+    found = sorted((r.hit.pos, r.hit.len, r.hit.kind, r.hit.word, r.hit.entity) for r in hits.collect())
+    aliases = [(pos, 1, "alias", "Ada", None) for pos in (0, 2, 5)]
+    assert found == sorted([*aliases, (0, 2, "full", "Ada", "Ada Stone"), (2, 3, "full", "Ada", "Ada Mary Stone")])
+    hits.explain()
+    assert "[book_id, phrase]" in re.sub(r"#\d+L?", "", capsys.readouterr().out)
+
+
+def test_long_lines_of_hits_equal_plain_python(spark):
+    names = ["Ada Stone", "Stone Ada Ben", "Ada", "Ben", "Ben Ada"]
+    rng = random.Random(5)
+    text = " ".join(rng.choice(["Ada", "Ben", "Stone"]) for _ in range(3 * M.ONE_RUN))
+    assert _mentions(spark, [(1, 1, text)], [(1, n) for n in names]) == {(1, e): n for e, n in models.mentions(text, names).items()}
