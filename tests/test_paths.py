@@ -9,7 +9,7 @@ import pytest
 
 from charweave.operators.pagerank import pagerank, personal_ranks
 from charweave.operators.paths import betweenness, separation
-from charweave.operators.spelling import likely_words
+from charweave.operators.spelling import _probes, likely_words
 from charweave.plans import reading
 from charweave.session import cut_lineage
 
@@ -108,6 +108,12 @@ def test_likely_words_equal_comparing_all(spark):
     assert {tuple(r) for r in got.collect()} == expected and len(expected) > 50
 
 
+def test_spellings_are_looked_up_in_few_places(spark):
+    # Three, four, five, four and three segments for words of 10 to 14 letters.
+    spelling = spark.createDataFrame([(1, "abcdefghijkl")], "book_id long, spelling string")
+    assert _probes(spelling, "book_id").count() == 19
+
+
 def test_misspelt_names_are_read_as_the_words_they_mean(spark, scratch_dir):
     # Made-up names and lines; the second line was loaded twice.
     names = [(1, 1, "Ada Stone"), (2, 1, "Ada"), (3, 1, "Marla"), (4, 1, "Marle"), (5, 2, "Pip Zoë")]
