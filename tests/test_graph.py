@@ -279,3 +279,10 @@ def test_many_rounds_keep_planning_cheap(spark):
     for v, r in expected.items():
         assert got[v] == pytest.approx(r, abs=1e-14)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
+
+
+def test_pairs_are_summed_once_for_both_directions(spark):
+    mentions = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "a", 1), (2, "b", 1), (2, "c", 1)], "p long, entity string, n long")
+    paired = G.cooccurrence_counts(mentions, ["p"])
+    want = {("a", "b"): 6, ("a", "c"): 2, ("b", "c"): 2}
+    assert {(r["src"], r["dst"]): r["cnt"] for r in paired.collect()} == want | {(b, a): n for (a, b), n in want.items()}
