@@ -286,3 +286,5 @@ def test_pairs_are_summed_once_for_both_directions(spark):
     paired = G.cooccurrence_counts(mentions, ["p"])
     want = {("a", "b"): 6, ("a", "c"): 2, ("b", "c"): 2}
     assert {(r["src"], r["dst"]): r["cnt"] for r in paired.collect()} == want | {(b, a): n for (a, b), n in want.items()}
+    edges = {tuple(r) for r in G.normalize_edges(paired, merged=True).collect()}
+    assert edges == {tuple(r) for r in G.normalize_edges(paired).collect()} and len(edges) == 6
