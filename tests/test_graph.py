@@ -11,7 +11,7 @@ from charweave.operators import graph as G
 from charweave.operators.communities import label_propagation, lpa_step, voting_edges
 from charweave.operators.pagerank import pagerank, pagerank_step
 from charweave.operators.rounds import lay_out
-from charweave.session import checkpoint_dir, cut_lineage
+from charweave.session import BROADCAST_BYTES_CONF, checkpoint_dir, cut_lineage
 from tests import models
 
 MENTIONS = "line_id long, book_id long, entity string, n long"
@@ -281,6 +281,27 @@ def test_many_rounds_keep_planning_cheap(spark):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-12)
 
 
+def test_small_states_are_sent_to_where_messages_arrive(spark):
+    rng = random.Random(3)
+    pairs = {(rng.randrange(40), rng.randrange(40)) for _ in range(300)}
+    edge_df = spark.createDataFrame([(a, b, 1 + (a * b) % 7) for a, b in sorted(pairs) if a != b], "src long, dst long, cnt long")
+    edge_df = G.normalize_edges(edge_df)
+
+    def results():
+        laid = lay_out(edge_df, [], "src", small_state=True)
+        laid.release()
+        ranks = {r["id"]: round(r["rank"], 12) for r in pagerank(edge_df, 3).collect()}
+        return laid.at_receiver, ranks, {tuple(r) for r in label_propagation(edge_df, 3, weight="cnt").collect()}
+
+    small = results()
+    spark.conf.set(BROADCAST_BYTES_CONF, "0")
+    try:
+        large = results()
+    finally:
+        spark.conf.unset(BROADCAST_BYTES_CONF)
+    assert (small[0], large[0]) == (True, False) and small[1:] == large[1:]
+
+
 def test_pairs_are_summed_once_for_both_directions(spark):
     mentions = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "a", 1), (2, "b", 1), (2, "c", 1)], "p long, entity string, n long")
     paired = G.cooccurrence_counts(mentions, ["p"])
