@@ -1,6 +1,9 @@
 """Reports on books, compared with results written by hand."""
 
 import datetime as dt
+import random
+import re
+from collections import defaultdict
 
 import pytest
 
@@ -67,6 +70,30 @@ def test_community_quality(spark, data):
     assert rows[0]["modularity"] == pytest.approx(-(6**2 + 6**2 + 4**2) / 16**2)
 
 
+def test_edges_are_looked_up_once_for_all_rounds(spark, data, capsys):
+    # Looking each edge up in every round moves a row per edge and round.
+    reading.community_quality(spark, data).explain()
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert "[book_id, dst]" in plan and "dst, round]" not in plan
+
+
+def test_counts_of_labels_equal_adding_up_all_edges(spark):
+    rng = random.Random(3)
+    counts = {(b, *sorted(rng.sample("abcdefg", 2))): 2 * rng.randint(1, 9) for b in (1, 2) for _ in range(12)}
+    edges = [e for (b, x, y), n in counts.items() for e in ((b, x, y, n), (b, y, x, n))]
+    labels = {(b, v, r): rng.choice("xyz") for b, v in {e[:2] for e in edges} for r in range(3)}
+    expected = defaultdict(lambda: [0, 0])
+    for b, x, y, n in edges:
+        for r in range(3):
+            expected[b, r, labels[b, x, r]][0] += n
+            expected[b, r, labels[b, x, r]][1] += n * (labels[b, x, r] == labels[b, y, r])
+    got = reading._label_counts(
+        spark.createDataFrame(edges, "book_id long, src string, dst string, cnt long"),
+        spark.createDataFrame([(*k, label) for k, label in labels.items()], "book_id long, id string, round int, label string"),
+    )
+    assert {tuple(r)[:3]: list(r)[3:] for r in got.collect()} == expected
+
+
 def test_line_reports(spark, data):
     assert _rows(books.chapter_mentions(spark, data).where("entity = 'Pip'")) == [(1, "f1", "Pip", 2, 1), (1, "f2", "Pip", 1, 4)]
     days = books.daily_mentions(spark, data).where("entity = 'Pip'").collect()
